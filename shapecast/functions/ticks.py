@@ -63,8 +63,10 @@ def with_tick_fields(df: DataFrame, text: str) -> DataFrame:
 
     New columns: ``stock_id`` (the ``StockID`` when a JSON string, exact and
     untrimmed, else null), ``price`` (the usable double value, null unless the
-    payload has a non-empty string id) and ``reason`` (the first reject reason,
-    null for a usable tick). The payload is parsed once, in its own projection.
+    payload has a non-empty string id), ``is_object`` (the payload is one JSON
+    object), ``number`` (the usable price whatever the id), ``has_price`` (the
+    payload is an object with a non-empty ``price`` field) and ``reason`` (the
+    first reject reason, null for a usable tick). The payload is parsed once, in its own projection.
     """
     parsed = df.select("*", json_object(F.col(text)).alias("_obj"))
     obj = F.col("_obj")
@@ -83,8 +85,16 @@ def with_tick_fields(df: DataFrame, text: str) -> DataFrame:
         .when(~has_id, F.lit(NO_STOCK_ID))
         .when(number.isNull(), F.lit(BAD_PRICE))
     )
-    out = staged.select("*", F.when(has_id, number).alias("price"), reason.alias("reason"))
-    return out.drop("_obj", "_raw_price", "_price_text")
+    out = staged.select(
+        "*",
+        obj.isNotNull().alias("is_object"),
+        (price_text == "").alias("_empty_price"),
+        number.alias("number"),
+        F.when(has_id, number).alias("price"),
+        reason.alias("reason"),
+    )
+    out = out.withColumn("has_price", F.col("is_object") & F.col("_raw_price").isNotNull() & ~F.coalesce(F.col("_empty_price"), F.lit(False)))
+    return out.drop("_obj", "_raw_price", "_price_text", "_empty_price")
 
 
 def strip_line_marks(line: Column) -> Column:

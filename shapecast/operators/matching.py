@@ -104,6 +104,12 @@ def correlate(
         F.explode(F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array().cast("array<long>"))).alias("_blk"),
     )
 
+    # Each input row fans out into about max_history pairs, so size the join by
+    # the session's shuffle width rather than by its small input, which adaptive
+    # execution would otherwise merge into a few tasks.
+    width = int(firings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fired = fired.repartition(width, *group, "_blk")
+    cands = cands.repartition(width, *group, "_blk")
     f, c = fired.alias("f"), cands.alias("c")
     cond = [F.col(f"f.{k}") == F.col(f"c.{k}") for k in [*group, "_blk"]]
     cond.append(F.col("c.cand_end") <= F.col("f.pos") - (horizon + 1))

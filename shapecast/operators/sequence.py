@@ -188,3 +188,29 @@ def sliding_history(
     boxed = F.collect_list(F.struct(F.col(value).alias("v"))).over(frame)
     out = spread.select(*group, pos, *carry, "_blk", F.transform(boxed, lambda s: s["v"]).alias("history"))
     return out.filter(F.col("_blk") == home).drop("_blk")
+
+
+def running_max(
+    df: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    bucket: Sequence[Column],
+    value: str,
+    out: str,
+    inclusive: bool = True,
+) -> DataFrame:
+    """Adds the largest ``value`` over the rows of the group up to this one.
+
+    With ``inclusive=False`` only strictly earlier rows count (null when none).
+    Like ``number_rows``, it takes maxima per bucket, carries them forward over the
+    small table of buckets, and finishes inside each bucket only.
+    """
+    bcols = [f"_bucket{i}" for i in range(len(bucket))]
+    tagged = df.select("*", *[b.alias(n) for b, n in zip(bucket, bcols)])
+    keys = [*group, *bcols]
+    maxima = tagged.groupBy(*keys).agg(F.max(value).alias("_bmax"))
+    before = Window.partitionBy(*group).orderBy(*bcols).rowsBetween(Window.unboundedPreceding, -1)
+    carried = maxima.select(*keys, F.max("_bmax").over(before).alias("_carry"))
+    inside = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+    joined = tagged.join(carried, on=keys)
+    return joined.select(*df.columns, F.greatest(F.col("_carry"), F.max(value).over(inside)).alias(out))

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shapecast.functions.ticks import with_tick_fields
+from shapecast.plans.staging import materialize
 from shapecast.operators.matching import check_params, correlate, summarize
 from shapecast.operators.sequence import DEFAULT_BUCKET, DEFAULT_BLOCK, number_rows, subsequences
 
@@ -53,15 +54,24 @@ def parse_tick_topic(raw: DataFrame) -> DataFrame:
     return with_tick_fields(records, "value")
 
 
+def typed_ticks(raw: DataFrame) -> DataFrame:
+    """The parsed topic without payload text, written once and reused.
+
+    Filters on parsed fields would otherwise be pushed below the parse and make
+    Spark parse each payload once per condition.
+    """
+    return materialize(parse_tick_topic(raw).select("partition", "offset", "ts", "stock_id", "price", "is_object", "reason"))
+
+
 def number_ticks(raw: DataFrame, bucket: int = DEFAULT_BUCKET) -> DataFrame:
     """The ticks of each instrument with ``slot`` (tick rank) and ``pos`` (usable-price rank).
 
     A tick is a record whose payload is a JSON object with a non-empty string
     ``StockID``. ``pos`` counts the usable prices up to and including the tick.
     """
-    ticks = parse_tick_topic(raw).filter(F.col("stock_id").isNotNull() & (F.col("stock_id") != ""))
+    ticks = typed_ticks(raw).filter(F.col("stock_id").isNotNull() & (F.col("stock_id") != ""))
     ticks = ticks.select("stock_id", "partition", "offset", "price")
-    return number_rows(
+    numbered = number_rows(
         ticks,
         group=["stock_id"],
         order=["partition", "offset"],
@@ -69,6 +79,7 @@ def number_ticks(raw: DataFrame, bucket: int = DEFAULT_BUCKET) -> DataFrame:
         rank="slot",
         counters={"pos": F.col("price").isNotNull()},
     )
+    return materialize(numbered)
 
 
 def usable_prices(numbered: DataFrame) -> DataFrame:
@@ -90,7 +101,7 @@ def tick_patterns(numbered: DataFrame, cfg: ForecastConfig, block: int = DEFAULT
         lag_carry=["slot"],
         block=block,
     )
-    return pats.withColumn("first_pos", F.col("pos") - (cfg.pattern - 1))
+    return materialize(pats.withColumn("first_pos", F.col("pos") - (cfg.pattern - 1)))
 
 
 def live_firings(numbered: DataFrame, cfg: ForecastConfig) -> DataFrame:
@@ -225,7 +236,7 @@ def forecast_threshold_sweep(raw: DataFrame, thresholds=(0.5, 0.7, 0.9, 0.95), c
 
 def instruments(raw: DataFrame) -> DataFrame:
     """Distinct instruments with at least one tick."""
-    ticks = parse_tick_topic(raw).filter(F.col("stock_id").isNotNull() & (F.col("stock_id") != ""))
+    ticks = typed_ticks(raw).filter(F.col("stock_id").isNotNull() & (F.col("stock_id") != ""))
     return ticks.select("stock_id").distinct()
 
 
