@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shapecast.plans import files, forecast, messages, reports, text, ticks, timewindows
 from shapecast.plans.forecast import ForecastConfig
-from shapecast.sources.topics import PRICE_CHUNK_SCHEMA, TICK_FILE_SCHEMA, read_table, read_topic_table
+from shapecast.sources.topics import PRICE_CHUNK_SCHEMA, TICK_FILE_SCHEMA, read_table, read_topic_table, stream_table, stream_topic_table
+from shapecast.streaming import jobs
 
 # The backup time of a run is passed in by the caller; this fixed value keeps runs comparable.
 BACKUP_TIME = dt.datetime(2026, 3, 9, 0, 0, 0)
@@ -220,3 +221,38 @@ def message_backups(spark, d):
 def export_backups_json(spark, d):
     backups = messages.backup_messages(messages.ingest_messages(read_topic_table(spark, d, "message_feed")), BACKUP_TIME)
     return messages.export_backups_json(backups)
+
+
+def stream_count_window(spark, d):
+    stream = jobs.stream_count_window(stream_topic_table(spark, d, "tick_feed"), 2000, 1)
+    return jobs.run_available(stream, jobs.scratch_location(spark, "count-window"))
+
+
+def live_forecast_stream(spark, d):
+    stream = jobs.live_forecast_stream(stream_topic_table(spark, d, "tick_feed"), ForecastConfig())
+    return jobs.run_available(stream, jobs.scratch_location(spark, "live-forecast"))
+
+
+def text_passthrough_stream(spark, d):
+    stream = jobs.text_passthrough_stream(stream_topic_table(spark, d, "text_feed"))
+    return jobs.run_available(stream, jobs.scratch_location(spark, "text-passthrough"))
+
+
+def tick_length_trace_stream(spark, d):
+    stream = jobs.tick_length_trace_stream(stream_topic_table(spark, d, "tick_feed"))
+    return jobs.run_updates(stream, jobs.scratch_location(spark, "length-trace"), ["stock_id", "window_start"])
+
+
+def text_window_concat_stream(spark, d):
+    stream = jobs.text_window_concat_stream(stream_topic_table(spark, d, "text_feed"))
+    return jobs.run_updates(stream, jobs.scratch_location(spark, "text-concat"), ["window_start"])
+
+
+def message_backup_stream(spark, d):
+    stream = jobs.message_backup_stream(stream_topic_table(spark, d, "message_feed"), BACKUP_TIME)
+    return jobs.run_updates(stream, jobs.scratch_location(spark, "message-backup"), ["window_start"])
+
+
+def tick_file_report_stream(spark, d):
+    files_stream = stream_table(spark, d, "tick_files", TICK_FILE_SCHEMA)
+    return jobs.tick_file_reports(files_stream, jobs.scratch_location(spark, "file-reports"), ForecastConfig(history=200))

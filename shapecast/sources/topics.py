@@ -69,12 +69,31 @@ def read_topic_table(spark: SparkSession, tables_dir: str, name: str) -> DataFra
     return read_table(spark, tables_dir, name, TOPIC_SCHEMA)
 
 
-def stream_topic_table(spark: SparkSession, tables_dir: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
-    """A stored topic read as a stream of its files, with an explicit schema."""
-    reader = spark.readStream.schema(TOPIC_SCHEMA)
+def _is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.isDirectory(hpath)
+
+
+def stream_table(spark: SparkSession, tables_dir: str, name: str, schema: StructType, files_per_trigger: int | None = None) -> DataFrame:
+    """A stored table read as a stream of its files, with an explicit schema.
+
+    A table stored as a folder is watched as it is; a table stored as one file is
+    picked out of its folder by name, so new files landing beside it are not read.
+    """
+    reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(table_path(tables_dir, name))
+    path = table_path(tables_dir, name)
+    if _is_directory(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
+
+
+def stream_topic_table(spark: SparkSession, tables_dir: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
+    """A stored topic read as a stream, with the Kafka source's explicit schema."""
+    return stream_table(spark, tables_dir, name, TOPIC_SCHEMA, files_per_trigger)
 
 
 def read_kafka(spark: SparkSession, servers: str, topic: str, starting: str = "latest", streaming: bool = True) -> DataFrame:

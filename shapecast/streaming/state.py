@@ -1,0 +1,180 @@
+"""Per-instrument state for streaming count windows and forecasts.
+
+Used with ``groupBy(stock_id).applyInPandasWithState``: the state of an instrument
+is its tick counter, the position ``(partition, offset)`` of the last tick counted,
+and the prices of its last N ticks (NaN where a tick had no usable price). Each
+call gathers all of the key's rows of the micro-batch, sorts them by position,
+skips rows already counted (a replay after a restart) and emits one row per firing.
+
+The forecast kernel scores firings in blocks with NumPy: for a block of firings
+and the candidates their histories can reach, the correlation matrix is built one
+pattern column at a time, left to right, as the batch plan sums it.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+
+STATE_SCHEMA = "slot long, last_partition int, last_offset long, prices array<double>"
+HISTORY_SCHEMA = "stock_id string, partition int, offset long, n_slots long, history array<double>"
+FORECAST_SCHEMA = (
+    "stock_id string, partition int, offset long, n_matches long, "
+    "pct_up double, pct_down double, avg_up double, avg_down double"
+)
+
+
+def _new_rows(key, pdfs: Iterator[pd.DataFrame], state):
+    rows = pd.concat(list(pdfs), ignore_index=True).sort_values(["partition", "offset"], kind="stable")
+    if state.exists:
+        slot, last_part, last_off, prices = state.get
+        prices = np.asarray(prices, dtype="float64")
+        after = (rows["partition"] > last_part) | ((rows["partition"] == last_part) & (rows["offset"] > last_off))
+        rows = rows[after]
+    else:
+        slot, prices = 0, np.empty(0, dtype="float64")
+    rows = rows.drop_duplicates(["partition", "offset"])
+    return rows, int(slot), prices
+
+
+def _save(state, slot, rows, prices, history):
+    if len(rows):
+        last = rows.iloc[-1]
+        state.update((slot, int(last["partition"]), int(last["offset"]), prices[-history:].tolist()))
+
+
+def count_windows(history: int, step: int):
+    """State function emitting, on every S-th tick, the prices of the last N ticks."""
+
+    def update(key, pdfs, state):
+        rows, slot, prices = _new_rows(key, pdfs, state)
+        if rows.empty:
+            return
+        new = rows["price"].astype("float64").to_numpy()
+        series = np.concatenate([prices, new])
+        base = len(prices)
+        out = []
+        for i in range(len(new)):
+            s = slot + i + 1
+            if s % step:
+                continue
+            end = base + i + 1
+            window = series[max(0, end - history):end]
+            out.append(
+                (key[0], int(rows["partition"].iloc[i]), int(rows["offset"].iloc[i]), len(window), [None if np.isnan(v) else float(v) for v in window])
+            )
+        _save(state, slot + len(new), rows, series, history)
+        if out:
+            yield pd.DataFrame(out, columns=["stock_id", "partition", "offset", "n_slots", "history"])
+
+    return update
+
+
+def _left_sum(cols):
+    total = cols[0].copy()
+    for c in cols[1:]:
+        total = total + c
+    return total
+
+
+def score_firings(prices: np.ndarray, firing_slots: np.ndarray, history: int, p: int, h: int, t: float, block: int = 512):
+    """Scores firings over one instrument's slot series.
+
+    ``prices`` holds one value per slot (NaN when unusable), oldest first; slot
+    numbers are 1-based indexes into it. Returns (index into firing_slots,
+    n_matches, pct_up, pct_down, avg_up, avg_down) for firings with a match.
+    """
+    usable_idx = np.flatnonzero(~np.isnan(prices))
+    u = prices[usable_idx]
+    slot_of = usable_idx + 1
+    n = len(u)
+    results = []
+    if n < p + h + 1:
+        return results
+    ends = np.arange(p - 1, n)
+    xs = [u[ends - (p - 1) + j] for j in range(p)]
+    mean = _left_sum(xs) / float(p)
+    devs = [x - mean for x in xs]
+    norm = np.sqrt(_left_sum([d * d for d in devs]))
+    flat = np.maximum.reduce(xs) == np.minimum.reduce(xs)
+    first_slot = slot_of[ends - (p - 1)]
+    a = u[ends]
+    b = np.full(len(ends), np.nan)
+    has_b = ends + h < n
+    b[has_b] = u[ends[has_b] + h]
+    with np.errstate(divide="ignore", invalid="ignore"):
+        ratio = b / a
+        up_change = np.where(a == 0, np.nan, (ratio - 1.0) * 100.0)
+        down_change = np.where(a == 0, np.nan, (1.0 - ratio) * 100.0)
+    is_up, is_down = b > a, b < a
+    # position (count of usable prices) at each firing slot
+    q_pos = np.searchsorted(slot_of, firing_slots, side="right")
+    valid = np.flatnonzero(q_pos >= p)
+    for start in range(0, len(valid), block):
+        fi = valid[start:start + block]
+        qe = q_pos[fi] - 1 - (p - 1)
+        c_lo = max(0, int(np.min(qe)) - history)
+        c_hi = int(np.max(qe)) - h - 1 + 1
+        if c_hi <= c_lo:
+            continue
+        cs = np.arange(c_lo, min(c_hi, len(ends)))
+        sxy = _left_sum([devs[j][qe][:, None] * devs[j][cs][None, :] for j in range(p)])
+        denom = norm[qe][:, None] * norm[cs][None, :]
+        with np.errstate(divide="ignore", invalid="ignore"):
+            r = np.where(flat[qe][:, None] | flat[cs][None, :] | (denom == 0), 0.0, sxy / denom)
+        band = (cs[None, :] <= (qe[:, None] - h - 1)) & (first_slot[cs][None, :] > (firing_slots[fi][:, None] - history)) & has_b[cs][None, :]
+        match = band & (r >= t)
+        m = match.sum(axis=1)
+        ups = (match & is_up[cs][None, :]).sum(axis=1)
+        downs = (match & is_down[cs][None, :]).sum(axis=1)
+        upc = np.where(match & is_up[cs][None, :] & ~np.isnan(up_change[cs])[None, :], up_change[cs][None, :], 0.0)
+        dnc = np.where(match & is_down[cs][None, :] & ~np.isnan(down_change[cs])[None, :], down_change[cs][None, :], 0.0)
+        nup = (match & is_up[cs][None, :] & ~np.isnan(up_change[cs])[None, :]).sum(axis=1)
+        ndn = (match & is_down[cs][None, :] & ~np.isnan(down_change[cs])[None, :]).sum(axis=1)
+        for k in np.flatnonzero(m > 0):
+            results.append(
+                (
+                    int(fi[k]),
+                    int(m[k]),
+                    ups[k] * 100.0 / m[k],
+                    downs[k] * 100.0 / m[k],
+                    upc[k].sum() / nup[k] if nup[k] else 0.0,
+                    dnc[k].sum() / ndn[k] if ndn[k] else 0.0,
+                )
+            )
+    return results
+
+
+def forecasts(history: int, step: int, p: int, h: int, t: float):
+    """State function emitting one summary per firing that has a match."""
+
+    def update(key, pdfs, state):
+        rows, slot, prices = _new_rows(key, pdfs, state)
+        if rows.empty:
+            return
+        new = rows["price"].astype("float64").to_numpy()
+        series = np.concatenate([prices, new])
+        first_slot = slot - len(prices) + 1
+        new_slots = np.arange(slot + 1, slot + len(new) + 1)
+        fire = np.flatnonzero(new_slots % step == 0)
+        local = new_slots[fire] - first_slot + 1
+        scored = score_firings(series, local, history, p, h, t)
+        _save(state, slot + len(new), rows, series, history)
+        if scored:
+            idx = [fire[i] for i, *_ in scored]
+            yield pd.DataFrame(
+                {
+                    "stock_id": key[0],
+                    "partition": rows["partition"].to_numpy()[idx].astype("int32"),
+                    "offset": rows["offset"].to_numpy()[idx].astype("int64"),
+                    "n_matches": [s[1] for s in scored],
+                    "pct_up": [s[2] for s in scored],
+                    "pct_down": [s[3] for s in scored],
+                    "avg_up": [s[4] for s in scored],
+                    "avg_down": [s[5] for s in scored],
+                }
+            )
+
+    return update
