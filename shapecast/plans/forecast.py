@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shapecast.functions.ticks import with_tick_fields
-from shapecast.plans.staging import materialize
+from shapecast.plans.staging import materialize, spread_input
 from shapecast.operators.matching import check_params, correlate, summarize
 from shapecast.operators.sequence import DEFAULT_BUCKET, DEFAULT_BLOCK, number_rows, subsequences
 
@@ -60,7 +60,7 @@ def typed_ticks(raw: DataFrame) -> DataFrame:
     Filters on parsed fields would otherwise be pushed below the parse and make
     Spark parse each payload once per condition.
     """
-    return materialize(parse_tick_topic(raw).select("partition", "offset", "ts", "stock_id", "price", "is_object", "reason"))
+    return materialize(parse_tick_topic(spread_input(raw)).select("partition", "offset", "ts", "stock_id", "price", "is_object", "reason"))
 
 
 def number_ticks(raw: DataFrame, bucket: int = DEFAULT_BUCKET) -> DataFrame:

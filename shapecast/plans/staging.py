@@ -2,13 +2,17 @@
 
 Several jobs read the same parsed and numbered ticks from more than one branch of
 their plan. Without a cut, Spark would parse the raw JSON once per branch. The cut
-is a reliable checkpoint in the folder the cluster names in ``spark.checkpoint.dir``
-(shared storage, so it survives the loss of an executor). When no such folder is
+is a Parquet table written under the folder the cluster names in
+``spark.checkpoint.dir`` (shared storage, so it survives the loss of an executor)
+and read back, which also cuts the lineage. Writing a table takes one pass, where
+an eager RDD checkpoint computes its input twice. When no such folder is
 configured, the frame is returned as it is and simply recomputed.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
 
@@ -26,7 +30,25 @@ def checkpoint_dir(df: DataFrame) -> str | None:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Checkpoints ``df`` into the shared checkpoint folder, or returns it unchanged."""
-    if df.isStreaming or checkpoint_dir(df) is None:
+    """Writes ``df`` once under the shared checkpoint folder and reads it back.
+
+    Returns ``df`` unchanged for streams and when no checkpoint folder is set.
+    """
+    base = None if df.isStreaming else checkpoint_dir(df)
+    if base is None:
         return df
-    return df.checkpoint(eager=True)
+    path = f"{base.rstrip('/')}/stage-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def spread_input(df: DataFrame) -> DataFrame:
+    """Spreads a scan that yields fewer tasks than the cluster has cores.
+
+    A large table already scans as many tasks and is left as it is; a few big
+    row groups are shuffled round-robin so that costly parsing uses every core.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
