@@ -20,3 +20,17 @@ def non_empty_text(raw: DataFrame) -> DataFrame:
 def uppercase_text(raw: DataFrame) -> DataFrame:
     """Each whole payload upper-cased with the full Unicode mapping ('ß' gives 'SS')."""
     return raw.select("partition", "offset", F.upper(F.col("value").cast("string")).alias("value"))
+
+
+# Reference SQL (DuckDB) for read_text_topic: the payload decoded as UTF-8.
+TEXT_SCAN_SQL = """
+SELECT partition, "offset", decode(value) AS value
+FROM text_feed
+"""
+
+# Reference SQL (DuckDB) for the pass-through of non-empty payloads.
+NON_EMPTY_TEXT_SQL = """
+SELECT partition, "offset", decode(value) AS value
+FROM text_feed
+WHERE value IS NOT NULL AND octet_length(value) > 0
+"""

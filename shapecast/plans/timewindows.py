@@ -113,3 +113,19 @@ def late_window_updates(raw: DataFrame, size: str = "5 seconds", lateness_ms: in
     late = staged.filter(F.col("label") == LATE)
     late = late.select("key", "window_start", (F.col("late_rank") + F.col("has_on_time")).cast("long").alias("firing"), "trace")
     return first.unionByName(late)
+
+
+# Reference SQL (DuckDB) for window_concat: 5-second windows aligned to the epoch,
+# non-null payloads joined in (timestamp, partition, offset) order.
+WINDOW_CONCAT_SQL = """
+WITH r AS (
+  SELECT to_timestamp(floor(epoch_us("timestamp") / 5000000) * 5) AS window_start,
+         "timestamp" AS ts, partition, "offset", decode(value) AS value
+  FROM text_feed
+  WHERE value IS NOT NULL AND "timestamp" IS NOT NULL
+)
+SELECT window_start, window_start + INTERVAL 5 SECOND AS window_end,
+       string_agg(value, '' ORDER BY ts, partition, "offset") AS value
+FROM r
+GROUP BY window_start
+"""
