@@ -68,6 +68,7 @@ def correlate(
     start_key: str,
     ids: Sequence[str],
     band_block: int | None = None,
+    cand_carry: Sequence[str] = (),
 ) -> DataFrame:
     """Scores every (firing, candidate) pair by Pearson r.
 
@@ -78,7 +79,7 @@ def correlate(
     ``max_history`` bounds the number of prices in any history.
 
     Output: group, ``ids``, ``_blk``, ``query_end``, ``cand_end``, ``r``, ``direction``,
-    ``change``. ``_blk`` is kept so that per-firing aggregates reuse the join's
+    ``change``, and the ``cand_carry`` columns of the candidate. ``_blk`` is kept so that per-firing aggregates reuse the join's
     partitioning instead of shuffling the pairs again.
     """
     band_block = band_block or max(64, (max_history + 1) // 2)
@@ -101,6 +102,7 @@ def correlate(
         "cflat",
         direction.alias("direction"),
         change.alias("change"),
+        *[F.col(k).alias(f"_cc_{k}") for k in cand_carry],
         F.explode(F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array().cast("array<long>"))).alias("_blk"),
     )
 
@@ -127,6 +129,7 @@ def correlate(
         r.alias("r"),
         F.col("c.direction").alias("direction"),
         F.col("c.change").alias("change"),
+        *[F.col(f"c._cc_{k}").alias(k) for k in cand_carry],
     )
 
 

@@ -97,6 +97,7 @@ def subsequences(
     carry: Sequence[str] = (),
     lag_carry: Sequence[str] = (),
     block: int = DEFAULT_BLOCK,
+    extra_leads: Sequence[int] = (),
 ) -> DataFrame:
     """Gives each position ``pos >= p`` the ``p`` values ending there, oldest first.
 
@@ -105,16 +106,19 @@ def subsequences(
     ``pos``), the ``carry`` columns of the row at ``pos``, each ``lag_carry`` column
     as ``first_<name>`` taken from the row at ``pos - p + 1``, and, when
     ``horizon > 0``, ``ahead`` = the value at ``pos + horizon`` (null past the end).
+    Each of ``extra_leads`` adds ``ahead_<h>``, the value at ``pos + h``.
     """
-    if block < max(p, horizon + 1):
+    reach = max([horizon, *extra_leads])
+    if block < max(p, reach + 1):
         raise ValueError("block must be at least the pattern length and longer than the horizon")
-    blocks = _halo_blocks(F.col(pos), block, p - 1, horizon)
+    blocks = _halo_blocks(F.col(pos), block, p - 1, reach)
     spread = usable.select(*group, pos, value, *carry, *[c for c in lag_carry if c not in carry], F.explode(blocks).alias("_blk"))
     w = Window.partitionBy(*group, "_blk").orderBy(pos)
     xs = [F.lag(value, p - j).over(w).alias(f"x{j}") for j in range(1, p)] + [F.col(value).alias(f"x{p}")]
     extra = [F.lag(c, p - 1).over(w).alias(f"first_{c}") for c in lag_carry]
     if horizon > 0:
         extra.append(F.lead(value, horizon).over(w).alias("ahead"))
+    extra += [F.lead(value, h).over(w).alias(f"ahead_{h}") for h in extra_leads]
     home = F.floor((F.col(pos) - 1) / block).cast("long")
     out = spread.select(*group, pos, *carry, "_blk", *xs, *extra)
     return out.filter((F.col("_blk") == home) & F.col("x1").isNotNull()).drop("_blk")

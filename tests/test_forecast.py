@@ -123,3 +123,21 @@ def test_full_history_equals_model(spark, data_dir):
     got = summaries(fc.forecast_full_history(read_topic_table(spark, str(folder), "tick_feed"), cfg))
     expected = model.full_history_forecast(_records(folder / "tick_feed.parquet"), 30, 5, 3, 0.7)
     close(got, expected)
+
+
+def test_config_grid_equals_separate_runs(spark, data_dir):
+    raw = read_topic_table(spark, str(data_dir / "sf0.001"), "tick_feed")
+    grid = {(r["stock_id"], r["p"], r["h"]): r for r in fc.forecast_config_grid(raw, (5, 10), (1, 5), 200, 0.7).collect()}
+    for p in (5, 10):
+        for h in (1, 5):
+            one = fc.forecast_ticks(raw, fc.ForecastConfig(history=200, pattern=p, horizon=h))
+            per = {r["stock_id"]: r for r in one.groupBy("stock_id").agg({"n_matches": "sum", "pct_up": "avg", "*": "count"}).collect()}
+            for (sid, gp, gh), row in grid.items():
+                if (gp, gh) != (p, h):
+                    continue
+                if sid in per:
+                    assert row["n_forecasts"] == per[sid]["count(1)"]
+                    assert row["total_matches"] == per[sid]["sum(n_matches)"]
+                    assert math.isclose(row["mean_pct_up"], per[sid]["avg(pct_up)"], rel_tol=1e-9)
+                else:
+                    assert row["n_forecasts"] == 0 and row["mean_pct_up"] is None
