@@ -4,7 +4,7 @@ Each firing has a query pattern (the P prices ending at its position ``pos``) an
 history; its candidates are the patterns that end at ``c <= pos - H - 1`` and start
 inside the history. Joining firings and candidates on the group alone would pair
 every row of an instrument with every other. Instead positions are cut into
-blocks of ``band_block`` firings; each candidate is copied into the few blocks whose
+blocks of ``band_block`` firings; each candidate is copied into the few blocks (about five) whose
 firings can reach it, and the join runs on ``(group, block)`` with the band as the
 remaining condition. Work per firing stays near its history length, and a hot
 instrument spreads over many join keys.
@@ -82,7 +82,7 @@ def correlate(
     ``change``, and the ``cand_carry`` columns of the candidate. ``_blk`` is kept so that per-firing aggregates reuse the join's
     partitioning instead of shuffling the pairs again.
     """
-    band_block = band_block or max(64, (max_history + 1) // 2)
+    band_block = band_block or max(64, (max_history + 3) // 4)
     xcols = pattern_columns(p)
     query = pattern_features(patterns.select(*group, "pos", *xcols), p, "q").drop(*xcols)
     fired = firings.join(query, on=[*group, "pos"])
@@ -113,13 +113,19 @@ def correlate(
     fired = fired.repartition(width, *group, "_blk")
     cands = cands.repartition(width, *group, "_blk")
     f, c = fired.alias("f"), cands.alias("c")
+    in_band = (F.col("c.cand_end") <= F.col("f.pos") - (horizon + 1)) & (F.col("c._start") > F.col("f.floor"))
     cond = [F.col(f"f.{k}") == F.col(f"c.{k}") for k in [*group, "_blk"]]
-    cond.append(F.col("c.cand_end") <= F.col("f.pos") - (horizon + 1))
-    cond.append(F.col("c._start") > F.col("f.floor"))
+    cond.append(in_band)
     pairs = f.join(c, on=cond, how="inner")
     sxy = _left_sum([F.col(f"f.qd{j}") * F.col(f"c.cd{j}") for j in range(1, p + 1)])
     denom = F.col("f.qnorm") * F.col("c.cnorm")
-    r = F.when(F.col("f.qflat") | F.col("c.cflat") | (denom == 0), F.lit(0.0)).otherwise(sxy / denom)
+    # A threshold filter on r is pushed into the join condition ahead of the band,
+    # so r tests the cheap band first and is only computed for pairs inside it.
+    r = (
+        F.when(~in_band, F.lit(None).cast("double"))
+        .when(F.col("f.qflat") | F.col("c.cflat") | (denom == 0), F.lit(0.0))
+        .otherwise(sxy / denom)
+    )
     return pairs.select(
         *[F.col(f"f.{k}").alias(k) for k in group],
         *[F.col(f"f.{k}").alias(k) for k in ids],

@@ -155,3 +155,30 @@ def position_headers(partition: str = "partition", offset: str = "offset"):
         F.struct(F.lit("partition").alias("key"), F.col(partition).cast("string").cast("binary").alias("value")),
         F.struct(F.lit("offset").alias("key"), F.col(offset).cast("string").cast("binary").alias("value")),
     )
+
+
+def read_landed_files(spark: SparkSession, path: str) -> DataFrame:
+    """Landed text files as ``path, line_no, line``, line numbers from 1.
+
+    Each file is read whole (a file holds one trading session, so it is bounded)
+    and split on ``\\n``; a trailing carriage return stays on its line, and the
+    empty piece after a final newline is not a line.
+    """
+    whole = spark.read.text(path, wholetext=True).select(
+        F.col("_metadata.file_path").alias("path"), F.col("value").alias("text")
+    )
+    body = F.regexp_replace(F.col("text"), "\\n\\z", "")
+    lines = whole.select("path", F.posexplode(F.split(body, "\\n", -1)).alias("i", "line"))
+    kept = lines.join(whole.select("path", (F.col("text") == "").alias("empty")), on="path").filter(~F.col("empty"))
+    return kept.select("path", (F.col("i") + 1).cast("long").alias("line_no"), "line")
+
+
+def stream_landed_files(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Landed text files as a stream of whole files: ``path, line_no, line``."""
+    reader = spark.readStream
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    whole = reader.text(path, wholetext=True).select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("text"))
+    body = F.regexp_replace(F.col("text"), "\\n\\z", "")
+    lines = whole.filter(F.col("text") != "").select("path", F.posexplode(F.split(body, "\\n", -1)).alias("i", "line"))
+    return lines.select("path", (F.col("i") + 1).cast("long").alias("line_no"), "line")
