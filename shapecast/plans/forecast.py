@@ -26,7 +26,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shapecast.functions.ticks import with_tick_fields
+from shapecast.functions.ticks import utf16_length, with_tick_fields
 from shapecast.plans.staging import materialize, spread_input
 from shapecast.operators.matching import check_params, correlate, summarize
 from shapecast.operators.sequence import DEFAULT_BUCKET, DEFAULT_BLOCK, number_rows, subsequences
@@ -57,10 +57,16 @@ def parse_tick_topic(raw: DataFrame) -> DataFrame:
 def typed_ticks(raw: DataFrame) -> DataFrame:
     """The parsed topic without payload text, written once and reused.
 
+    ``length`` is the payload's length in UTF-16 code units; records whose payload
+    is one JSON object (``is_object``) are exactly the non-empty decoded envelopes.
+
     Filters on parsed fields would otherwise be pushed below the parse and make
     Spark parse each payload once per condition.
     """
-    return materialize(parse_tick_topic(spread_input(raw)).select("partition", "offset", "ts", "stock_id", "price", "is_object", "reason"))
+    parsed = parse_tick_topic(spread_input(raw))
+    return materialize(
+        parsed.select("partition", "offset", "ts", "stock_id", "price", "is_object", "reason", utf16_length(F.col("value")).alias("length"))
+    )
 
 
 def number_ticks(raw: DataFrame, bucket: int = DEFAULT_BUCKET) -> DataFrame:

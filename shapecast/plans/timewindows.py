@@ -17,9 +17,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shapecast.functions.ticks import utf16_length
 from shapecast.operators.sequence import DEFAULT_BUCKET, running_max
-from shapecast.plans.ticks import EPOCH, decode_ticks, drop_empty_payloads
+from shapecast.plans.forecast import typed_ticks
+from shapecast.plans.ticks import EPOCH
 
 ON_TIME = "on time"
 LATE = "late"
@@ -48,17 +48,21 @@ def window_concat_records(windows: DataFrame, key: str = "myKey") -> DataFrame:
 
 
 def windowed_ticks(raw: DataFrame, size: str = "5 seconds", bucket: int = DEFAULT_BUCKET) -> DataFrame:
-    """Non-empty keyed envelopes with event time, window and the earlier maximum.
-
-    ``prior_max`` is the largest event time among earlier non-empty envelopes of
-    the same topic partition (null when there is none).
+    """Non-empty keyed envelopes with event time, window, payload length and the
+    earlier maximum.
+
+    Non-empty envelopes are the records whose payload is one JSON object, read
+    from the typed tick table so each payload is parsed once. ``prior_max`` is the
+    largest event time among earlier non-empty envelopes of the same topic
+    partition (null when there is none); ``len`` is the payload length in UTF-16
+    code units.
     """
-    env = drop_empty_payloads(decode_ticks(raw))
+    env = typed_ticks(raw).filter(F.col("is_object"))
     timed = env.select(
         "partition",
         "offset",
-        "key",
-        "value",
+        F.col("stock_id").alias("key"),
+        F.col("length").alias("len"),
         F.coalesce(F.col("ts"), F.to_timestamp(F.lit(EPOCH))).alias("event_time"),
     )
     timed = running_max(timed, ["partition"], ["offset"], [F.floor(F.col("offset") / bucket)], "event_time", "prior_max", inclusive=False)
@@ -68,7 +72,7 @@ def windowed_ticks(raw: DataFrame, size: str = "5 seconds", bucket: int = DEFAUL
 
 def window_length_trace(raw: DataFrame, size: str = "5 seconds") -> DataFrame:
     """Per instrument and window, payload lengths (UTF-16 units) joined as text."""
-    rows = windowed_ticks(raw, size).select("key", "w", "partition", "offset", utf16_length(F.col("value")).alias("len"))
+    rows = windowed_ticks(raw, size).select("key", "w", "partition", "offset", "len")
     grouped = rows.groupBy("key", "w").agg(F.array_sort(F.collect_list(F.struct("partition", "offset", "len"))).alias("items"))
     return grouped.select("key", F.col("w.start").alias("window_start"), F.array_join(F.transform("items", lambda s: s["len"].cast("string")), "").alias("trace"))
 
@@ -95,7 +99,7 @@ def late_window_updates(raw: DataFrame, size: str = "5 seconds", lateness_ms: in
     trace of an emission is the running concatenation up to the row that causes it.
     """
     rows = _labelled(raw, size, lateness_ms).filter(F.col("label") != DROPPED)
-    rows = rows.select("key", F.col("w.start").alias("window_start"), "partition", "offset", "label", utf16_length(F.col("value")).cast("string").alias("len"))
+    rows = rows.select("key", F.col("w.start").alias("window_start"), "partition", "offset", "label", F.col("len").cast("string").alias("len"))
     w = Window.partitionBy("key", "window_start").orderBy("partition", "offset")
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = Window.partitionBy("key", "window_start")
