@@ -6,11 +6,13 @@ is a Parquet table written under the folder the cluster names in
 ``spark.checkpoint.dir`` (shared storage, so it survives the loss of an executor)
 and read back, which also cuts the lineage. Writing a table takes one pass, where
 an eager RDD checkpoint computes its input twice. When no such folder is
-configured, the frame is returned as it is and simply recomputed.
+configured on a cluster, the frame is returned as it is and simply recomputed;
+a local-mode session gets a scratch folder of its own.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame
@@ -26,6 +28,11 @@ def checkpoint_dir(df: DataFrame) -> str | None:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir()
+    if sc.master.startswith("local"):
+        # In local mode the one machine is the whole cluster, so a scratch folder
+        # of this run is as shared as any; clusters must name a shared folder.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="shapecast-checkpoints-"))
+        return sc.getCheckpointDir()
     return None
 
 

@@ -133,3 +133,15 @@ SELECT window_start, window_start + INTERVAL 5 SECOND AS window_end,
 FROM r
 GROUP BY window_start
 """
+
+
+def tick_lateness_summary(raw: DataFrame, size: str = "5 seconds", lateness_ms: int = 500) -> DataFrame:
+    """Per instrument and UTC day of event time: ticks on time, late and dropped
+    under the allowed lateness, to watch feed delays and tune the lateness."""
+    rows = _labelled(raw, size, lateness_ms).select("key", F.to_date("event_time").alias("day"), "label")
+    out = rows.groupBy("key", "day").agg(
+        F.count_if(F.col("label") == ON_TIME).alias("n_on_time"),
+        F.count_if(F.col("label") == LATE).alias("n_late"),
+        F.count_if(F.col("label") == DROPPED).alias("n_dropped"),
+    )
+    return out.select(F.col("key").alias("stock_id"), "day", "n_on_time", "n_late", "n_dropped")

@@ -256,3 +256,7 @@ def message_backup_stream(spark, d):
 def tick_file_report_stream(spark, d):
     files_stream = stream_table(spark, d, "tick_files", TICK_FILE_SCHEMA)
     return jobs.tick_file_reports(files_stream, jobs.scratch_location(spark, "file-reports"), ForecastConfig(history=200))
+
+
+def tick_lateness_summary(spark, d):
+    return timewindows.tick_lateness_summary(_ticks(spark, d))

@@ -72,3 +72,10 @@ def test_ingest_messages_and_backups(spark):
     assert [m["sentAt"] for m in first["inputMessages"]] == [[2026, 3, 4, 10, 11, 12], [2026, 3, 4, 10, 11, 12, 123456000], [2026, 3, 4, 10, 11, 13, 5000]]
     assert first["inputMessages"][1]["message"] is None
     assert first["backupTimestamp"] == [2026, 3, 9, 0, 0]
+
+
+def test_lateness_summary_counts_labels(spark):
+    times = [1000, 5200, 2000, 6000, 3000]
+    rows = [(0, i, '{"StockID":"A","price":"1"}', T0 + dt.timedelta(milliseconds=t)) for i, t in enumerate(times)]
+    got = tw.tick_lateness_summary(topic(spark, rows)).collect()
+    assert [(r["stock_id"], r["day"], r["n_on_time"], r["n_late"], r["n_dropped"]) for r in got] == [("A", T0.date(), 3, 1, 1)]
