@@ -39,23 +39,32 @@ def _left_sum(cols: Sequence[Column]) -> Column:
     return total
 
 
-def pattern_features(patterns: DataFrame, p: int, prefix: str) -> DataFrame:
+def pattern_features(patterns: DataFrame, p: int, prefix: str, single: bool = False) -> DataFrame:
     """Adds deviations from the mean (``<prefix>d1..dP``), the norm and a flat flag.
 
     The norm is sqrt of the sum of squared deviations; a pattern whose values are
     all equal is flat and scores r = 0 against everything.
+
+    With ``single``, values, mean and deviations are single precision and each
+    squared deviation is rounded to single precision before a double sum, as the
+    archived job computed them; only an exactly zero sum counts as flat.
     """
-    xs = [F.col(c) for c in pattern_columns(p)]
-    mean = _left_sum(xs) / float(p)
+    if single:
+        xs = [F.col(c).cast("float") for c in pattern_columns(p)]
+        mean = (_left_sum(xs) / F.lit(p)).cast("float")
+    else:
+        xs = [F.col(c) for c in pattern_columns(p)]
+        mean = _left_sum(xs) / float(p)
     devs = [(x - mean).alias(f"{prefix}d{j}") for j, x in enumerate(xs, start=1)]
     with_devs = patterns.select("*", *devs)
     dcols = [F.col(f"{prefix}d{j}") for j in range(1, p + 1)]
-    ss = _left_sum([d * d for d in dcols])
-    return with_devs.select(
-        "*",
-        F.sqrt(ss).alias(f"{prefix}norm"),
-        (F.greatest(*xs) == F.least(*xs)).alias(f"{prefix}flat"),
-    )
+    if single:
+        ss = _left_sum([(d * d).cast("double") for d in dcols])
+        flat = ss == 0
+    else:
+        ss = _left_sum([d * d for d in dcols])
+        flat = F.greatest(*xs) == F.least(*xs)
+    return with_devs.select("*", F.sqrt(ss).alias(f"{prefix}norm"), flat.alias(f"{prefix}flat"))
 
 
 def correlate(
@@ -69,6 +78,7 @@ def correlate(
     ids: Sequence[str],
     band_block: int | None = None,
     cand_carry: Sequence[str] = (),
+    single: bool = False,
 ) -> DataFrame:
     """Scores every (firing, candidate) pair by Pearson r.
 
@@ -79,18 +89,22 @@ def correlate(
     ``max_history`` bounds the number of prices in any history.
 
     Output: group, ``ids``, ``_blk``, ``query_end``, ``cand_end``, ``r``, ``direction``,
-    ``change``, and the ``cand_carry`` columns of the candidate. ``_blk`` is kept so that per-firing aggregates reuse the join's
+    ``change``, and the ``cand_carry`` columns of the candidate. ``single`` scores in
+    the single precision of the archived job (see ``pattern_features``). ``_blk`` is kept so that per-firing aggregates reuse the join's
     partitioning instead of shuffling the pairs again.
     """
     band_block = band_block or max(64, (max_history + 3) // 4)
     xcols = pattern_columns(p)
-    query = pattern_features(patterns.select(*group, "pos", *xcols), p, "q").drop(*xcols)
+    query = pattern_features(patterns.select(*group, "pos", *xcols), p, "q", single).drop(*xcols)
     fired = firings.join(query, on=[*group, "pos"])
     fired = fired.select("*", F.floor(F.col("pos") / band_block).cast("long").alias("_blk"))
 
     cands = patterns.filter(F.col("ahead").isNotNull())
-    cands = pattern_features(cands, p, "c")
-    direction, change = outcome_columns(F.col(f"x{p}"), F.col("ahead"))
+    cands = pattern_features(cands, p, "c", single)
+    if single:
+        direction, change = outcome_columns_single(F.col(f"x{p}"), F.col("ahead"))
+    else:
+        direction, change = outcome_columns(F.col(f"x{p}"), F.col("ahead"))
     lo = F.floor((F.col("pos") + horizon + 1) / band_block).cast("long")
     hi = F.floor((F.col("pos") + max_history - p) / band_block).cast("long")
     cands = cands.select(
@@ -117,7 +131,8 @@ def correlate(
     cond = [F.col(f"f.{k}") == F.col(f"c.{k}") for k in [*group, "_blk"]]
     cond.append(in_band)
     pairs = f.join(c, on=cond, how="inner")
-    sxy = _left_sum([F.col(f"f.qd{j}") * F.col(f"c.cd{j}") for j in range(1, p + 1)])
+    products = [F.col(f"f.qd{j}") * F.col(f"c.cd{j}") for j in range(1, p + 1)]
+    sxy = _left_sum([x.cast("double") for x in products] if single else products)
     denom = F.col("f.qnorm") * F.col("c.cnorm")
     # A threshold filter on r is pushed into the join condition ahead of the band,
     # so r tests the cheap band first and is only computed for pairs inside it.
@@ -139,6 +154,56 @@ def correlate(
     )
 
 
+def outcome_columns_single(a: Column, b: Column) -> tuple[Column, Column]:
+    """As ``outcome_columns`` with prices and changes in single precision."""
+    a, b = a.cast("float"), b.cast("float")
+    one, hundred = F.lit(1.0).cast("float"), F.lit(100.0).cast("float")
+    ratio = (b / a).cast("float")
+    direction = F.when(b > a, F.lit("up")).when(b < a, F.lit("down")).otherwise(F.lit("flat"))
+    change = (
+        F.when(a == 0, F.lit(None).cast("float"))
+        .when(b > a, (ratio - one) * hundred)
+        .when(b < a, (one - ratio) * hundred)
+        .otherwise(F.lit(0.0).cast("float"))
+    )
+    return direction, change
+
+
+def summarize_single(matches: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``summarize`` in single precision: changes are added one by one in candidate
+    order into a single-precision total, and every ratio is rounded to single
+    precision. A firing's matches number at most its history length."""
+    agg = matches.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n_matches"),
+        F.count_if(F.col("direction") == "up").alias("_ups"),
+        F.count_if(F.col("direction") == "down").alias("_downs"),
+        F.array_sort(F.collect_list(F.struct("cand_end", "direction", "change"))).alias("_m"),
+    )
+    zero = F.lit(0.0).cast("float")
+
+    def total(kind: str) -> Column:
+        return F.aggregate(
+            "_m", zero, lambda acc, m: F.when((m["direction"] == kind) & m["change"].isNotNull(), (acc + m["change"]).cast("float")).otherwise(acc)
+        )
+
+    def known(kind: str) -> Column:
+        return F.size(F.filter("_m", lambda m: (m["direction"] == kind) & m["change"].isNotNull()))
+
+    def mean(kind: str) -> Column:
+        return F.when(known(kind) > 0, (total(kind) / known(kind)).cast("float")).otherwise(zero)
+
+    hundred = F.lit(100.0).cast("float")
+    n = F.col("n_matches")
+    return agg.select(
+        *keys,
+        "n_matches",
+        ((F.col("_ups") / n).cast("float") * hundred).alias("pct_up"),
+        ((F.col("_downs") / n).cast("float") * hundred).alias("pct_down"),
+        mean("up").alias("avg_up"),
+        mean("down").alias("avg_down"),
+    )
+
+
 def summarize(matches: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per firing: match count, percent up and down, mean rise and mean fall.
 

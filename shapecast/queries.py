@@ -260,3 +260,9 @@ def tick_file_report_stream(spark, d):
 
 def tick_lateness_summary(spark, d):
     return timewindows.tick_lateness_summary(_ticks(spark, d))
+
+
+def forecast_float32_parity(spark, d):
+    from shapecast.plans.parity import forecast_float32_parity as parity
+
+    return parity(_ticks(spark, d), ForecastConfig())
