@@ -30,11 +30,15 @@ cloudpickle.register_pickle_by_value(_state)
 
 
 def stream_ticks(raw: DataFrame) -> DataFrame:
-    """Parsed ticks of a tick stream: instrument, position and usable price."""
+    """Parsed records of a tick stream: instrument id, position and usable price.
+
+    Records without a non-empty string id are kept here and skipped by the state
+    functions: a filter on the parsed id would be pushed below the parse and make
+    Spark parse every payload again for the filter.
+    """
     records = raw.select("partition", "offset", F.col("value").cast("string").alias("value"))
     parsed = with_tick_fields(records, "value")
-    ticks = parsed.filter(F.col("stock_id").isNotNull() & (F.col("stock_id") != ""))
-    return ticks.select("stock_id", "partition", "offset", "price")
+    return parsed.select("stock_id", "partition", "offset", "price")
 
 
 def stream_count_window(raw: DataFrame, history: int = 2000, step: int = 1) -> DataFrame:

@@ -27,7 +27,11 @@ FORECAST_SCHEMA = (
 
 
 def _new_rows(key, pdfs: Iterator[pd.DataFrame], state):
-    rows = pd.concat(list(pdfs), ignore_index=True).sort_values(["partition", "offset"], kind="stable")
+    rows = pd.concat(list(pdfs), ignore_index=True)
+    if key[0] is None or key[0] == "":
+        # Records without an instrument id are not ticks: nothing to count or keep.
+        return rows.iloc[0:0], 0, np.empty(0, dtype="float64")
+    rows = rows.sort_values(["partition", "offset"], kind="stable")
     if state.exists:
         slot, last_part, last_off, prices = state.get
         prices = np.asarray(prices, dtype="float64")
