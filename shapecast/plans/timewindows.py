@@ -95,28 +95,35 @@ def late_window_updates(raw: DataFrame, size: str = "5 seconds", lateness_ms: in
     """Every emission of each instrument window: the first firing with its on-time
     rows, then one refiring per late row with the trace so far.
 
-    On-time rows of a window always precede its late rows in offset order, so the
-    trace of an emission is the running concatenation up to the row that causes it.
+    On-time rows of a window always precede its late rows in offset order, so an
+    emission's trace is the on-time trace followed by the late rows up to the one
+    that causes it. The on-time trace is built once per window by a grouped sort;
+    only the few late rows carry a running prefix, so a busy window costs linear
+    work rather than one growing string per row.
     """
     rows = _labelled(raw, size, lateness_ms).filter(F.col("label") != DROPPED)
     rows = rows.select("key", F.col("w.start").alias("window_start"), "partition", "offset", "label", F.col("len").cast("string").alias("len"))
-    w = Window.partitionBy("key", "window_start").orderBy("partition", "offset")
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy("key", "window_start")
-    on_time = F.col("label") == ON_TIME
-    staged = rows.select(
-        "*",
-        F.array_join(F.collect_list("len").over(upto), "").alias("trace"),
-        F.count_if(F.col("label") == LATE).over(upto).alias("late_rank"),
-        F.max(on_time.cast("int")).over(whole).alias("has_on_time"),
-        F.count_if(on_time).over(whole).alias("n_on_time"),
-        F.count_if(on_time).over(upto).alias("on_time_so_far"),
+    on_time = (
+        rows.filter(F.col("label") == ON_TIME)
+        .groupBy("key", "window_start")
+        .agg(F.array_sort(F.collect_list(F.struct("partition", "offset", "len"))).alias("items"))
+        .select("key", "window_start", F.array_join(F.transform("items", lambda s: s["len"]), "").alias("on_time_trace"))
     )
-    first = staged.filter(on_time & (F.col("on_time_so_far") == F.col("n_on_time")))
-    first = first.select("key", "window_start", F.lit(1).cast("long").alias("firing"), "trace")
-    late = staged.filter(F.col("label") == LATE)
-    late = late.select("key", "window_start", (F.col("late_rank") + F.col("has_on_time")).cast("long").alias("firing"), "trace")
-    return first.unionByName(late)
+    w = Window.partitionBy("key", "window_start").orderBy("partition", "offset").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    late = rows.filter(F.col("label") == LATE).select(
+        "key",
+        "window_start",
+        F.array_join(F.collect_list("len").over(w), "").alias("late_trace"),
+        F.row_number().over(Window.partitionBy("key", "window_start").orderBy("partition", "offset")).alias("late_rank"),
+    )
+    first = on_time.select("key", "window_start", F.lit(1).cast("long").alias("firing"), F.col("on_time_trace").alias("trace"))
+    refired = late.join(on_time, on=["key", "window_start"], how="left").select(
+        "key",
+        "window_start",
+        (F.col("late_rank") + F.when(F.col("on_time_trace").isNotNull(), 1).otherwise(0)).cast("long").alias("firing"),
+        F.concat(F.coalesce(F.col("on_time_trace"), F.lit("")), F.col("late_trace")).alias("trace"),
+    )
+    return first.unionByName(refired)
 
 
 # Reference SQL (DuckDB) for window_concat: 5-second windows aligned to the epoch,
