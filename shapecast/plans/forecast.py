@@ -219,7 +219,11 @@ def forecast_threshold_sweep(raw: DataFrame, thresholds=(0.5, 0.7, 0.9, 0.95), c
     """
     for t in thresholds:
         ForecastConfig(cfg.history, cfg.step, cfg.pattern, cfg.horizon, t)
-    pairs = live_pairs(raw, cfg).filter(F.col("r") >= min(thresholds))
+    numbered = number_ticks(raw)
+    pairs = correlate(
+        live_firings(numbered, cfg), tick_patterns(numbered, cfg), ["stock_id"], cfg.pattern, cfg.horizon,
+        max_history=cfg.history, start_key="first_slot", ids=["partition", "offset"],
+    ).filter(F.col("r") >= min(thresholds))
     per_firing = pairs.groupBy("stock_id", "_blk", "partition", "offset").agg(
         *[F.count_if(F.col("r") >= t).alias(f"_m{i}") for i, t in enumerate(thresholds)]
     )
@@ -230,7 +234,7 @@ def forecast_threshold_sweep(raw: DataFrame, thresholds=(0.5, 0.7, 0.9, 0.95), c
     totals = stacked.groupBy("stock_id", "threshold").agg(
         F.count_if(F.col("m") > 0).alias("n_forecasts"), F.sum("m").cast("long").alias("total_matches")
     )
-    grid = instruments(raw).select("stock_id", F.explode(F.array(*[F.lit(float(t)) for t in thresholds])).alias("threshold"))
+    grid = instruments(numbered).select("stock_id", F.explode(F.array(*[F.lit(float(t)) for t in thresholds])).alias("threshold"))
     out = grid.join(totals, on=["stock_id", "threshold"], how="left")
     return out.select(
         "stock_id",
@@ -240,10 +244,9 @@ def forecast_threshold_sweep(raw: DataFrame, thresholds=(0.5, 0.7, 0.9, 0.95), c
     )
 
 
-def instruments(raw: DataFrame) -> DataFrame:
-    """Distinct instruments with at least one tick."""
-    ticks = typed_ticks(raw).filter(F.col("stock_id").isNotNull() & (F.col("stock_id") != ""))
-    return ticks.select("stock_id").distinct()
+def instruments(numbered: DataFrame) -> DataFrame:
+    """Distinct instruments with at least one tick, from numbered ticks."""
+    return numbered.select("stock_id").distinct()
 
 
 def forecast_config_grid(raw: DataFrame, patterns=(5, 10, 20), horizons=(1, 5, 10), history: int = 2000, threshold: float = 0.7) -> DataFrame:
@@ -294,7 +297,7 @@ def forecast_config_grid(raw: DataFrame, patterns=(5, 10, 20), horizons=(1, 5, 1
     for part in parts[1:]:
         results = results.unionByName(part)
     settings = F.array(*[F.struct(F.lit(p).alias("p"), F.lit(h).alias("h")) for p in patterns for h in horizons])
-    grid = instruments(raw).select("stock_id", F.explode(settings).alias("s")).select("stock_id", "s.p", "s.h")
+    grid = instruments(numbered).select("stock_id", F.explode(settings).alias("s")).select("stock_id", "s.p", "s.h")
     out = grid.join(results, on=["stock_id", "p", "h"], how="left")
     return out.select(
         "stock_id",
