@@ -152,3 +152,8 @@ def tick_lateness_summary(raw: DataFrame, size: str = "5 seconds", lateness_ms:
         F.count_if(F.col("label") == DROPPED).alias("n_dropped"),
     )
     return out.select(F.col("key").alias("stock_id"), "day", "n_on_time", "n_late", "n_dropped")
+
+# Reference SQL (DuckDB) for window_concat_records: each window's text under myKey.
+WINDOW_CONCAT_RECORDS_SQL = f"""
+SELECT window_start, 'myKey' AS key, value FROM ({WINDOW_CONCAT_SQL})
+"""
