@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from shapecast.operators.sequence import DEFAULT_BUCKET, running_max
 from shapecast.plans.forecast import typed_ticks
-from shapecast.plans.ticks import EPOCH
 
 ON_TIME = "on time"
 LATE = "late"
@@ -63,7 +62,7 @@ def windowed_ticks(raw: DataFrame, size: str = "5 seconds", bucket: int = DEFAUL
         "offset",
         F.col("stock_id").alias("key"),
         F.col("length").alias("len"),
-        F.coalesce(F.col("ts"), F.to_timestamp(F.lit(EPOCH))).alias("event_time"),
+        F.coalesce(F.col("ts"), F.timestamp_seconds(F.lit(0))).alias("event_time"),
     )
     timed = running_max(timed, ["partition"], ["offset"], [F.floor(F.col("offset") / bucket)], "event_time", "prior_max", inclusive=False)
     keyed = timed.filter(F.col("key").isNotNull() & (F.col("key") != ""))
@@ -145,7 +144,8 @@ GROUP BY window_start
 def tick_lateness_summary(raw: DataFrame, size: str = "5 seconds", lateness_ms: int = 500) -> DataFrame:
     """Per instrument and UTC day of event time: ticks on time, late and dropped
     under the allowed lateness, to watch feed delays and tune the lateness."""
-    rows = _labelled(raw, size, lateness_ms).select("key", F.to_date("event_time").alias("day"), "label")
+    utc_day = F.to_date(F.to_utc_timestamp(F.col("event_time"), F.current_timezone()))
+    rows = _labelled(raw, size, lateness_ms).select("key", utc_day.alias("day"), "label")
     out = rows.groupBy("key", "day").agg(
         F.count_if(F.col("label") == ON_TIME).alias("n_on_time"),
         F.count_if(F.col("label") == LATE).alias("n_late"),
