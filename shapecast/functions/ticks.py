@@ -104,5 +104,5 @@ def strip_line_marks(line: Column) -> Column:
 
 
 def utf16_length(text: Column) -> Column:
-    """Length of text in UTF-16 code units, as Java strings count it."""
+    """Length of text in UTF-16 code units, as UTF-16 string types count it."""
     return F.floor(F.octet_length(F.encode(text, "UTF-16BE")) / 2).cast("long")
