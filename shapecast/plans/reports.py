@@ -60,11 +60,11 @@ def compact_fields() -> Column:
     return F.concat_ws(";", *[F.concat(F.lit(" "), p) for p in parts])
 
 
-def v2_line() -> Column:
+def compact_line() -> Column:
     return compact_fields()
 
 
-def vb3_line() -> Column:
+def instrument_compact_line() -> Column:
     """The instrument id unchanged, then ';' and the compact fields."""
     return F.concat(F.col("stock_id"), F.lit(";"), compact_fields())
 
@@ -74,11 +74,11 @@ def report_lines_java(chunk_forecasts: DataFrame) -> DataFrame:
 
 
 def report_lines_v2(forecasts: DataFrame) -> DataFrame:
-    return forecasts.select("partition", "offset", v2_line().alias("line"))
+    return forecasts.select("partition", "offset", compact_line().alias("line"))
 
 
 def report_lines_vb3(forecasts: DataFrame) -> DataFrame:
-    return forecasts.select("partition", "offset", vb3_line().alias("line"))
+    return forecasts.select("partition", "offset", instrument_compact_line().alias("line"))
 
 
 def write_report(lines: DataFrame, path: str) -> None:
