@@ -133,21 +133,25 @@ def score_firings(prices: np.ndarray, firing_slots: np.ndarray, history: int, p:
         m = match.sum(axis=1)
         ups = (match & is_up[cs][None, :]).sum(axis=1)
         downs = (match & is_down[cs][None, :]).sum(axis=1)
-        upc = np.where(match & is_up[cs][None, :] & ~np.isnan(up_change[cs])[None, :], up_change[cs][None, :], 0.0)
-        dnc = np.where(match & is_down[cs][None, :] & ~np.isnan(down_change[cs])[None, :], down_change[cs][None, :], 0.0)
-        nup = (match & is_up[cs][None, :] & ~np.isnan(up_change[cs])[None, :]).sum(axis=1)
-        ndn = (match & is_down[cs][None, :] & ~np.isnan(down_change[cs])[None, :]).sum(axis=1)
-        for k in np.flatnonzero(m > 0):
-            results.append(
-                (
-                    int(fi[k]),
-                    int(m[k]),
-                    ups[k] * 100.0 / m[k],
-                    downs[k] * 100.0 / m[k],
-                    upc[k].sum() / nup[k] if nup[k] else 0.0,
-                    dnc[k].sum() / ndn[k] if ndn[k] else 0.0,
-                )
+        up_known = match & (is_up & ~np.isnan(up_change))[cs][None, :]
+        down_known = match & (is_down & ~np.isnan(down_change))[cs][None, :]
+        up_sum = np.where(up_known, up_change[cs][None, :], 0.0).sum(axis=1)
+        down_sum = np.where(down_known, down_change[cs][None, :], 0.0).sum(axis=1)
+        nup, ndn = up_known.sum(axis=1), down_known.sum(axis=1)
+        hit = np.flatnonzero(m > 0)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            avg_up = np.where(nup > 0, up_sum / nup, 0.0)
+            avg_down = np.where(ndn > 0, down_sum / ndn, 0.0)
+        results.extend(
+            zip(
+                fi[hit].tolist(),
+                m[hit].tolist(),
+                (ups[hit] * 100.0 / m[hit]).tolist(),
+                (downs[hit] * 100.0 / m[hit]).tolist(),
+                avg_up[hit].tolist(),
+                avg_down[hit].tolist(),
             )
+        )
     return results
 
 
