@@ -85,7 +85,8 @@ def write_report(lines: DataFrame, path: str) -> None:
     """Writes one text file per input path under ``path``, lines in line order.
 
     ``lines`` has ``path``, ``line_no`` and ``line``. Each report replaces the
-    earlier one; reports are partitioned by a file-name-safe form of the input path.
+    earlier report of the same input file and leaves the others; reports are
+    partitioned by a file-name-safe form of the input path.
     """
     named = lines.select(F.regexp_replace("path", "[^A-Za-z0-9._-]", "_").alias("report"), "line_no", "line")
     (
@@ -93,6 +94,7 @@ def write_report(lines: DataFrame, path: str) -> None:
         .sortWithinPartitions("report", "line_no")
         .select("report", "line")
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
         .partitionBy("report")
         .text(path)
     )

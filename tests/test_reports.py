@@ -27,3 +27,18 @@ def test_lines_and_records(spark):
     assert json.loads(rec["value"]) == {
         "StockID": "EQ:ABC.SP", "NoOfPattern": "9", "NoOfPos": "66.67", "NoOfNeg": "33.33", "AvgChgPos": "0.3114", "AvgChgNeg": "0.2090",
     }
+
+
+def test_write_report_replaces_one_file_and_keeps_order(spark, scratch):
+    rows = [("in/a.txt", 3, "c"), ("in/a.txt", 1, "a"), ("in/a.txt", 2, ""), ("in/b.txt", 1, "x")]
+    out = str(scratch / "reports")
+    reports.write_report(spark.createDataFrame(rows, "path string, line_no long, line string"), out)
+    reports.write_report(spark.createDataFrame([("in/a.txt", 1, "new")], "path string, line_no long, line string"), out)
+    texts = {}
+    for f in (scratch / "reports").rglob("part-*"):
+        texts.setdefault(f.parent.name, []).append(f.read_text())
+    assert texts == {"report=in_a.txt": ["new\n"], "report=in_b.txt": ["x\n"]}
+    first = str(scratch / "first")
+    reports.write_report(spark.createDataFrame(rows, "path string, line_no long, line string"), first)
+    (part,) = list((scratch / "first" / "report=in_a.txt").glob("part-*"))
+    assert part.read_text() == "a\n\nc\n"
