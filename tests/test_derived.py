@@ -70,3 +70,15 @@ def test_latest_forecast_merges_in_any_order(spark):
     one = sorted(map(tuple, merge_latest(merge_latest(None, a), b).collect()))
     two = sorted(map(tuple, merge_latest(merge_latest(merge_latest(None, b), a), a).collect()))
     assert one == two == [("A", 0, 7, 3, 0.0, 100.0, 0.0, 2.0), ("B", 1, 9, 2, 50.0, 50.0, 1.0, 1.0)]
+
+
+def test_upsert_latest_writes_versions(spark, scratch):
+    from shapecast.plans.incremental import upsert_latest
+
+    cols = "stock_id string, partition int, offset long, n_matches long, pct_up double, pct_down double, avg_up double, avg_down double"
+    table = str(scratch / "latest")
+    upsert_latest(spark, table, spark.createDataFrame([("A", 0, 5, 1, 100.0, 0.0, 1.0, 0.0)], cols))
+    upsert_latest(spark, table, spark.createDataFrame([("A", 0, 3, 2, 0.0, 0.0, 0.0, 0.0), ("B", 1, 1, 1, 0.0, 100.0, 0.0, 1.0)], cols))
+    final = sorted((r["stock_id"], r["offset"]) for r in upsert_latest(spark, table, spark.createDataFrame([], cols)).collect())
+    assert final == [("A", 5), ("B", 1)]
+    assert sorted(p.name for p in (scratch / "latest").iterdir() if p.name.startswith("version=")) == ["version=1", "version=2", "version=3"]
