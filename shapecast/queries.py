@@ -34,235 +34,291 @@ def _chunks(spark: SparkSession, d: str) -> DataFrame:
 
 
 def forecast_ticks(spark, d):
+    """Live-policy forecast per instrument (N=2000, S=1, P=10, H=5, T=0.7): one summary per firing with a match."""
     return forecast.forecast_ticks(_ticks(spark, d), ForecastConfig())
 
 
 def pattern_correlations(spark, d):
+    """Every firing's query pattern scored by Pearson r against each candidate of its history."""
     return forecast.pattern_correlations(_ticks(spark, d), ForecastConfig())
 
 
 def pattern_matches(spark, d):
+    """Candidates with r at or above the threshold, with the direction and size of the move H ahead."""
     return forecast.pattern_matches(_ticks(spark, d), ForecastConfig())
 
 
 def outcome_summary(spark, d):
+    """Per firing, match count, percent up and down, and mean rise and fall."""
     return forecast.forecast_ticks(_ticks(spark, d), ForecastConfig())
 
 
 def pattern_subsequences(spark, d):
+    """Each usable price with the P usable prices ending at it."""
     return ticks.pattern_subsequences(_ticks(spark, d), 10)
 
 
 def horizon_outcomes(spark, d):
+    """Each usable price compared with the usable price H positions later."""
     return ticks.horizon_moves(_ticks(spark, d), 5)
 
 
 def count_window_histories(spark, d):
+    """On every S-th tick, the prices of the instrument's last N ticks, empty slots kept."""
     return ticks.count_window_histories(_ticks(spark, d), 2000, 1)
 
 
 def full_count_windows(spark, d):
+    """At each usable price once N+1 are known, the last N+1 usable prices."""
     return ticks.full_count_windows(_ticks(spark, d), 200)
 
 
 def forecast_full_history(spark, d):
+    """Full-buffer forecast: only histories of N+1 usable prices are scored."""
     return forecast.forecast_full_history(_ticks(spark, d), ForecastConfig(history=200))
 
 
 def forecast_topic_backfill(spark, d):
+    """The live forecast over the stored topic as keyed JSON records."""
     fc = forecast.forecast_ticks(_ticks(spark, d), ForecastConfig())
     return reports.forecast_records(fc, ["partition", "offset"])
 
 
 def firing_emit_flags(spark, d):
+    """Every live firing with its usable history size, match count and whether it emits."""
     return forecast.firing_emit_flags(_ticks(spark, d), ForecastConfig())
 
 
 def forecast_threshold_sweep(spark, d):
+    """Per instrument and threshold, firings with a match and total matches."""
     return forecast.forecast_threshold_sweep(_ticks(spark, d), (0.5, 0.7, 0.9, 0.95), ForecastConfig())
 
 
 def forecast_config_grid(spark, d):
+    """Per instrument and (P, H), firings with a match, total matches and mean percent up."""
     return forecast.forecast_config_grid(_ticks(spark, d), (5, 10, 20), (1, 5, 10), 2000, 0.7)
 
 
 def forecast_backtest(spark, d):
+    """Per instrument, how often the favoured direction matched the actual move."""
     return forecast.forecast_backtest(_ticks(spark, d), ForecastConfig())
 
 
 def latest_forecast_by_instrument(spark, d):
+    """Each instrument's forecast from its latest firing."""
     return forecast.latest_forecasts(forecast.forecast_ticks(_ticks(spark, d), ForecastConfig()))
 
 
 def report_lines_v2(spark, d):
+    """Full-buffer forecasts as compact report lines."""
     return reports.report_lines_v2(forecast.forecast_full_history(_ticks(spark, d), ForecastConfig(history=200)))
 
 
 def report_lines_vb3(spark, d):
+    """Full-buffer forecasts as instrument-first compact report lines."""
     return reports.report_lines_vb3(forecast.forecast_full_history(_ticks(spark, d), ForecastConfig(history=200)))
 
 
 def decode_ticks(spark, d):
+    """Raw records as envelopes keyed by the payload's StockID, non-JSON nulled out."""
     return ticks.decode_ticks(_ticks(spark, d))
 
 
 def drop_empty_payloads(spark, d):
+    """Envelopes whose payload is neither null nor empty."""
     return ticks.drop_empty_payloads(ticks.decode_ticks(_ticks(spark, d)))
 
 
 def extract_prices(spark, d):
+    """Each non-empty envelope's instrument and usable price."""
     return ticks.extract_prices(_ticks(spark, d))
 
 
 def tick_rejects(spark, d):
+    """Every raw record with the first reason it cannot be used."""
     return ticks.tick_rejects(_ticks(spark, d))
 
 
 def tick_reject_summary(spark, d):
+    """Record counts per instrument id and reject reason."""
     return ticks.tick_reject_summary(_ticks(spark, d))
 
 
 def read_tick_topic(spark, d):
+    """Payload text, broker time and position of every tick record."""
     return ticks.read_tick_topic(_ticks(spark, d))
 
 
 def broker_event_time(spark, d):
+    """Event time from the broker timestamp and the watermark 1 ms behind its maximum."""
     return ticks.broker_event_time(_ticks(spark, d))
 
 
 def tick_topic_to_table(spark, d):
+    """Typed ticks with reject reasons: the tick table and its quarantine."""
     return ticks.tick_table(_ticks(spark, d))
 
 
 def scan_tick_files(spark, d):
+    """Landed tick files as ordered, cleaned lines without repeats."""
     return files.scan_tick_files(_files(spark, d))
 
 
 def stride_sample(spark, d):
+    """Every third line of each landed file."""
     return files.stride_sample(_files(spark, d), 3)
 
 
 def tick_files_to_table(spark, d):
+    """Every landed line as a typed tick with its reject reason."""
     return files.tick_files_to_table(_files(spark, d))
 
 
 def tick_file_replay(spark, d):
+    """Landed lines that can be keyed, as topic records in line order."""
     return files.tick_file_replay(_files(spark, d))
 
 
 def file_forecast_report(spark, d):
+    """Per landed file: reject reasons and forecast lines over per-instrument full histories."""
     return files.file_forecast_report(_files(spark, d), ForecastConfig(history=200))
 
 
 def file_forecast_report_single_series(spark, d):
+    """Per landed file: one line per kept line over one full history for the whole file."""
     return files.file_forecast_report_single_series(_files(spark, d), ForecastConfig(history=3000, threshold=0.95))
 
 
 def forecast_single_series(spark, d):
+    """Per landed file, one series of accepted ticks, every tick scored from warm-up on."""
     return files.forecast_single_series(_files(spark, d), ForecastConfig())
 
 
 def forecast_global_series(spark, d):
+    """One series across the whole topic in time order, every accepted tick scored."""
     return files.forecast_global_series(_ticks(spark, d), ForecastConfig())
 
 
 def chunk_history(spark, d):
+    """After each chunk of bare prices, the stretch of prices the history holds."""
     return files.chunk_history(_chunks(spark, d)).drop("end")
 
 
 def forecast_chunks(spark, d):
+    """After each chunk, the chunk history scored as one firing."""
     return files.forecast_chunks(_chunks(spark, d), ForecastConfig(history=1))
 
 
 def report_lines_java(spark, d):
+    """Chunk forecasts as fixed-decimal semicolon lines."""
     return reports.report_lines_java(files.forecast_chunks(_chunks(spark, d), ForecastConfig(history=1)))
 
 
 def read_text_topic(spark, d):
+    """The plain string topic's payloads as text."""
     return text.read_text_topic(read_topic_table(spark, d, "text_feed"))
 
 
 def uppercase_text(spark, d):
+    """Each payload of the string topic upper-cased whole."""
     return text.uppercase_text(read_topic_table(spark, d, "text_feed"))
 
 
 def window_concat(spark, d):
+    """All payloads of each 5-second window joined in arrival order."""
     return timewindows.window_concat(read_topic_table(spark, d, "text_feed"))
 
 
 def window_concat_records(spark, d):
+    """Window results as records under the constant key myKey."""
     return timewindows.window_concat_records(timewindows.window_concat(read_topic_table(spark, d, "text_feed")))
 
 
 def window_length_trace(spark, d):
+    """Per instrument and 5-second window, payload lengths joined as text."""
     return timewindows.window_length_trace(_ticks(spark, d))
 
 
 def late_window_labels(spark, d):
+    """Each windowed tick labelled on time, late or dropped under 500 ms lateness."""
     return timewindows.late_window_labels(_ticks(spark, d))
 
 
 def late_window_updates(spark, d):
+    """Every emission of each instrument window under 500 ms lateness."""
     return timewindows.late_window_updates(_ticks(spark, d))
 
 
 def ingest_messages(spark, d):
+    """Chat messages as typed rows; unparsable records go to a quarantine."""
     return messages.ingest_messages(read_topic_table(spark, d, "message_feed"))
 
 
 def message_event_time(spark, d):
+    """Message event time (sentAt as UTC, whole seconds) and its 15 ms watermark."""
     return messages.message_event_time(messages.ingest_messages(read_topic_table(spark, d, "message_feed")))
 
 
 def message_backups(spark, d):
+    """One backup per one-minute window of messages."""
     return messages.backup_messages(messages.ingest_messages(read_topic_table(spark, d, "message_feed")), BACKUP_TIME)
 
 
 def export_backups_json(spark, d):
+    """Backups as nested JSON with array-form times."""
     backups = messages.backup_messages(messages.ingest_messages(read_topic_table(spark, d, "message_feed")), BACKUP_TIME)
     return messages.export_backups_json(backups)
 
 
 def stream_count_window(spark, d):
+    """The count window run as a stream with checkpointed per-instrument state."""
     stream = jobs.stream_count_window(stream_topic_table(spark, d, "tick_feed"), 2000, 1)
     return jobs.run_available(stream, jobs.scratch_location(spark, "count-window"))
 
 
 def live_forecast_stream(spark, d):
+    """The live forecast job as a stream: keyed JSON records per firing with a match."""
     stream = jobs.live_forecast_stream(stream_topic_table(spark, d, "tick_feed"), ForecastConfig())
     return jobs.run_available(stream, jobs.scratch_location(spark, "live-forecast"))
 
 
 def text_passthrough_stream(spark, d):
+    """Non-empty payloads of the string topic, read as a stream."""
     stream = jobs.text_passthrough_stream(stream_topic_table(spark, d, "text_feed"))
     return jobs.run_available(stream, jobs.scratch_location(spark, "text-passthrough"))
 
 
 def tick_length_trace_stream(spark, d):
+    """Per instrument and 5-second event-time window, payload lengths under myKey, as a stream."""
     stream = jobs.tick_length_trace_stream(stream_topic_table(spark, d, "tick_feed"))
     return jobs.run_updates(stream, jobs.scratch_location(spark, "length-trace"), ["stock_id", "window_start"])
 
 
 def text_window_concat_stream(spark, d):
+    """Payloads of each 5-second processing-time window joined under myKey, as a stream."""
     stream = jobs.text_window_concat_stream(stream_topic_table(spark, d, "text_feed"))
     return jobs.run_updates(stream, jobs.scratch_location(spark, "text-concat"), ["window_start"])
 
 
 def message_backup_stream(spark, d):
+    """Message backups per one-minute event-time window as JSON, as a stream."""
     stream = jobs.message_backup_stream(stream_topic_table(spark, d, "message_feed"), BACKUP_TIME)
     return jobs.run_updates(stream, jobs.scratch_location(spark, "message-backup"), ["window_start"])
 
 
 def tick_file_report_stream(spark, d):
+    """Per-file forecast reports as landed files arrive."""
     files_stream = stream_table(spark, d, "tick_files", TICK_FILE_SCHEMA)
     return jobs.tick_file_reports(files_stream, jobs.scratch_location(spark, "file-reports"), ForecastConfig(history=200))
 
 
 def tick_lateness_summary(spark, d):
+    """Per instrument and UTC day, ticks on time, late and dropped under 500 ms lateness."""
     return timewindows.tick_lateness_summary(_ticks(spark, d))
 
 
 def forecast_float32_parity(spark, d):
+    """The live forecast replayed in single precision, as archived records printed it."""
     from shapecast.plans.parity import forecast_float32_parity as parity
 
     return parity(_ticks(spark, d), ForecastConfig())
