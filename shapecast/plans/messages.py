@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shapecast.functions.ticks import field, json_object
 from shapecast.operators.sequence import DEFAULT_BUCKET, running_max
-from shapecast.plans.staging import materialize
+from shapecast.plans.staging import materialize, spread_input
 
 MESSAGE_FIELDS = ["sender", "recipient", "sentAt", "message"]
 ISO_LOCAL = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?$"
@@ -81,12 +81,12 @@ def parse_messages(raw: DataFrame) -> DataFrame:
 
 def ingest_messages(raw: DataFrame) -> DataFrame:
     """Typed good messages; see ``message_quarantine`` for the rest."""
-    parsed = materialize(parse_messages(raw))
+    parsed = materialize(parse_messages(spread_input(raw)))
     return parsed.filter("good").select("partition", "offset", "sender", "recipient", "sent_at", "message")
 
 
 def message_quarantine(raw: DataFrame) -> DataFrame:
-    parsed = materialize(parse_messages(raw))
+    parsed = materialize(parse_messages(spread_input(raw)))
     return parsed.filter(~F.col("good")).select("partition", "offset", F.col("raw").alias("value"))
 
 
