@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shapecast.llm.contamination import find_contamination
 from shapecast.llm.language import identify_languages
 from shapecast.llm.mixture import mix_sources
 from shapecast.llm.models import fold
+from shapecast.llm.passages import remove_repeated_passages
 from shapecast.llm.quality import score_quality
 from shapecast.llm.search import search, whole_vectors
+from shapecast.llm.suffixes import remove_repeated_strings
 from shapecast.llm.texts import read_documents
 from shapecast.llm.toxicity import score_toxicity
 
@@ -54,3 +57,23 @@ def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     docs = read_documents(spark, tables_dir).select("doc_id", F.array("source").alias("sources"), words.alias("size"))
     return mix_sources(docs, "sources", "size").drop("sources")
+
+
+def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of every document that lie in ten-word passages of benchmark items, and which items these are."""
+    items = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
+    found = find_contamination(read_documents(spark, tables_dir).select("doc_id", "text"), items)
+    digest = F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256")
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), digest, (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the thirteen-word passages that an earlier document has too."""
+    found = remove_repeated_passages(read_documents(spark, tables_dir))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def string_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the 200-byte strings that occur more than once in the corpus."""
+    found = remove_repeated_strings(read_documents(spark, tables_dir))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
