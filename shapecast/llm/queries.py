@@ -12,6 +12,7 @@ from shapecast.llm.models import fold
 from shapecast.llm.passages import remove_repeated_passages
 from shapecast.llm.quality import score_quality
 from shapecast.llm.search import search, whole_vectors
+from shapecast.llm.similarity import similar_groups
 from shapecast.llm.suffixes import remove_repeated_strings
 from shapecast.llm.texts import read_documents
 from shapecast.llm.toxicity import score_toxicity
@@ -77,3 +78,8 @@ def string_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the 200-byte strings that occur more than once in the corpus."""
     found = remove_repeated_strings(read_documents(spark, tables_dir))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near copies of every document, named by its smallest id."""
+    return similar_groups(read_documents(spark, tables_dir)).withColumnRenamed("component", "component_id")

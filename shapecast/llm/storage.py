@@ -1,0 +1,25 @@
+"""Intermediate tables in the shared folder that the session names in ``spark.checkpoint.dir``."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame
+
+
+def shared_folder(frame: DataFrame) -> str:
+    """A new folder name under the checkpoint folder; a session without one, as on a single machine, gets a temporary one."""
+    conf = frame.sparkSession.conf
+    root = conf.get("spark.checkpoint.dir", None)
+    if not root:
+        root = tempfile.mkdtemp(prefix="checkpoints-")
+        conf.set("spark.checkpoint.dir", root)
+    return f"{root.rstrip('/')}/{uuid.uuid4().hex}"
+
+
+def stored(frame: DataFrame) -> DataFrame:
+    """Write ``frame`` once and read it back, so that later steps neither repeat it nor depend on the executors that made it."""
+    path = shared_folder(frame)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
