@@ -22,7 +22,7 @@ from shapecast.llm.texts import Texts, text_slices
 
 ASKED = "part int, kind int, bucket int, size int, hashes binary, extra binary"
 ANSWERED = "part int, kind int, bucket int, answer binary"
-PARTS_PER_PARTITION = 4
+PARTS_PER_PARTITION = 2
 
 
 @dataclass
@@ -57,17 +57,22 @@ def _sorted(docs: pa.Table) -> pa.Table:
     return docs.sort_by([("key", "ascending"), ("text", "ascending")]).combine_chunks()
 
 
-def exchange(docs: DataFrame, key: str) -> Exchange:
-    """Cut ``docs`` (read as ``key`` and ``text``) into parts that follow the order of ``key``; a null key comes last."""
-    buckets = PARTS_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cuts = np.unique(docs.approxQuantile(key, [i / buckets for i in range(1, buckets)], 0.2 / buckets) or [0.0])
+def exchange(docs: DataFrame, key: str, buckets_per_partition: int = 1) -> Exchange:
+    """Cut ``docs`` (read as ``key`` and ``text``) into parts that follow the order of ``key``; a null key comes last.
+
+    A part sends a row to each bucket, as a task sends a block to each partition of a
+    shuffle, so both numbers stay close to the number of shuffle partitions.
+    """
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = PARTS_PER_PARTITION * partitions
+    cuts = np.unique(docs.approxQuantile(key, [i / parts for i in range(1, parts)], 0.2 / parts) or [0.0])
 
     @F.pandas_udf("int")
     def part_of(keys: pd.Series) -> pd.Series:
         return pd.Series(np.searchsorted(cuts, keys.fillna(np.inf).to_numpy(float), "right").astype(np.int32))
 
     rows = docs.select(part_of(F.col(key).cast("double")).alias("part"), F.col(key).cast("long").alias("key"), "text")
-    return Exchange(rows, buckets)
+    return Exchange(rows, buckets_per_partition * partitions)
 
 
 def slices(docs: pa.Table) -> Iterator[Texts]:

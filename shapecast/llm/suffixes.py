@@ -222,7 +222,7 @@ def remove_repeated_strings(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     none crosses documents. Strings are judged on the input. A null text is empty. ``kept`` is binary,
     since a cut may fall inside a character. Rows that repeat are each other's copies.
     """
-    shared = exchange(docs, key)
+    shared = exchange(docs, key, buckets_per_partition=2)
     buckets = shared.buckets
 
     def ask_groups(docs: pa.Table, _: None) -> Iterator[dict]:
