@@ -24,6 +24,7 @@ from shapecast.llm.texts import BYTE_VALUES, mix, prefix_sums, span_hashes
 LENGTH = 200
 CORE = 100
 WIDE_GROUP = 256
+SORTED_BYTES = 1 << 20
 REPEATED, SENT, WIDE = 1, 2, 4
 SEVERAL, DOUBLED = np.uint64(1), np.uint64(2)
 
@@ -177,17 +178,36 @@ def _sort_out(rows: list[dict]) -> list[np.ndarray]:
     return np.split(out, np.cumsum(sizes)[:-1])
 
 
+def _batches(groups: np.ndarray, lengths: list[int]) -> Iterator[list[int]]:
+    """Indices of whole groups, about ``SORTED_BYTES`` of text at a time."""
+    batch, size, last = [], 0, None
+    for i in np.argsort(groups, kind="stable").tolist():
+        if size >= SORTED_BYTES and groups[i] != last:
+            yield batch
+            batch, size = [], 0
+        batch.append(i)
+        size += lengths[i]
+        last = groups[i]
+    yield batch
+
+
 def _compare(rows: list[dict]) -> list[np.ndarray]:
     """Which strings of the stretches sent to a bucket are repeated: by suffix array, or by hash for wide groups."""
     out: list[np.ndarray] = [np.zeros(0, np.uint8)] * len(rows)
-    texts, owner = [], []
+    texts, owner, groups = [], [], []
     for i, r in enumerate(rows):
         if r["kind"] == 1:
-            ends = np.cumsum(from_planes(r["extra"], np.int64)).tolist()
+            group, lengths = from_planes(r["extra"], np.uint64).reshape(2, -1)
+            ends = np.cumsum(lengths.astype(np.int64)).tolist()
             texts += [r["hashes"][a:b] for a, b in zip([0, *ends[:-1]], ends, strict=True)]
             owner += [i] * len(ends)
+            groups.append(group)
     if texts:
-        found, cuts = repeated_starts(texts), np.searchsorted(owner, np.arange(len(rows) + 1))
+        found: list = [None] * len(texts)
+        for batch in _batches(np.concatenate(groups), [len(t) for t in texts]):
+            for i, part in zip(batch, repeated_starts([texts[i] for i in batch]), strict=True):
+                found[i] = part
+        cuts = np.searchsorted(owner, np.arange(len(rows) + 1))
         for i in set(owner):
             out[i] = np.concatenate(found[cuts[i] : cuts[i + 1]])
     hashed = [i for i, r in enumerate(rows) if r["kind"] == 2]
@@ -240,9 +260,10 @@ def remove_repeated_strings(docs: DataFrame, key: str = "doc_id") -> DataFrame:
         sent = np.flatnonzero(fate & (SENT | WIDE) == SENT)
         bounds = np.searchsorted(bucket_of(found.groups[sent], buckets), np.arange(buckets + 1))
         for b in np.flatnonzero(np.diff(bounds)).tolist():
-            which = found.sample[sent[bounds[b] : bounds[b + 1]]]
+            here = sent[bounds[b] : bounds[b + 1]]
+            which = found.sample[here]
             texts = [raw[x : y + LENGTH] for x, y in zip(found.first[which].tolist(), found.last[which].tolist(), strict=True)]
-            yield {"part": [part], "kind": [1], "bucket": [b], "size": [len(texts)], "hashes": [b"".join(texts)], "extra": [planes(np.array([len(t) for t in texts]))]}
+            yield {"part": [part], "kind": [1], "bucket": [b], "size": [len(texts)], "hashes": [b"".join(texts)], "extra": [planes(np.concatenate((found.groups[here], np.array([len(t) for t in texts], np.uint64))))]}
         hashes, _index, counts = _hashed(raw, wide_starts(found, fate))
         yield questions(part, 2, hashes, buckets, (counts > 1).astype(np.uint8))
 
