@@ -5,8 +5,9 @@ whose two fields are strings. Everything here is a plain Spark column expression
 so parsing runs inside whole-stage code generation and each payload is parsed once.
 
 Strict JSON: Spark's ``try_parse_json`` stops after the first value and so accepts
-``{}x``. Wrapping the text in ``[`` and ``]`` and requiring a one-element array makes
-trailing text a parse error, while repeated field names already give null.
+``{}x``. The text is therefore parsed as the first element of an array whose second
+element is a hash of the text: whatever closes the array early or adds an element
+leaves the hash out of its place. Repeated field names already give null.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ BAD_PRICE = "Bad price"
 
 # A decimal number: optional sign, digits with an optional fraction or a fraction
 # alone, optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 _INF = float("inf")
 
@@ -33,8 +34,9 @@ def json_object(text: Column) -> Column:
     White space around the object is allowed; a repeated field name, single
     quotes, trailing text or a non-object top level give null.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    one_value = F.array_size(F.try_variant_get(wrapped, "$", "array<variant>")) == 1
+    mark = F.xxhash64(text)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
+    one_value = (F.array_size(F.try_variant_get(wrapped, "$", "array<variant>")) == 2) & (F.try_variant_get(wrapped, "$[1]", "long") == mark)
     is_object = text.rlike(r"^[ \t\r\n]*\{")
     return F.when(one_value & is_object, F.variant_get(wrapped, "$[0]", "variant"))
 

@@ -23,6 +23,11 @@ from pyspark.sql import functions as F
 from shapecast.operators.sequence import outcome_columns, pattern_columns
 
 
+def reaches(threshold: float, r: str = "r") -> Column:
+    """Whether a correlation counts as a match; NaN, which sorts above every number, does not."""
+    return (F.col(r) >= threshold) & ~F.isnan(r)
+
+
 def check_params(history: int, step: int, pattern: int, horizon: int, threshold: float) -> None:
     """Raises ``ValueError`` for parameters outside their valid ranges."""
     for name, value, low in (("history", history, 1), ("step", step, 1), ("pattern", pattern, 2), ("horizon", horizon, 1)):

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from shapecast.functions.ticks import utf16_length, with_tick_fields
 from shapecast.plans.staging import materialize, spread_input
-from shapecast.operators.matching import check_params, correlate, summarize
+from shapecast.operators.matching import check_params, correlate, reaches, summarize
 from shapecast.operators.sequence import DEFAULT_BUCKET, DEFAULT_BLOCK, number_rows, subsequences
 
 SUMMARY_COLUMNS = ["n_matches", "pct_up", "pct_down", "avg_up", "avg_down"]
@@ -144,13 +144,13 @@ def pattern_correlations(raw: DataFrame, cfg: ForecastConfig = ForecastConfig())
 
 def pattern_matches(raw: DataFrame, cfg: ForecastConfig = ForecastConfig()) -> DataFrame:
     """Candidates with r >= T and the direction and size of the move H ahead."""
-    pairs = live_pairs(raw, cfg).filter(F.col("r") >= cfg.threshold)
+    pairs = live_pairs(raw, cfg).filter(reaches(cfg.threshold))
     return pairs.select("stock_id", "partition", "offset", "cand_end", "r", "direction", "change")
 
 
 def forecast_ticks(raw: DataFrame, cfg: ForecastConfig = ForecastConfig()) -> DataFrame:
     """The flagship forecast: one summary row per live firing with a match."""
-    matches = live_pairs(raw, cfg).filter(F.col("r") >= cfg.threshold)
+    matches = live_pairs(raw, cfg).filter(reaches(cfg.threshold))
     out = summarize(matches, ["stock_id", "_blk", "partition", "offset"])
     return out.select("stock_id", "partition", "offset", *SUMMARY_COLUMNS)
 
@@ -175,7 +175,7 @@ def forecast_full_history(raw: DataFrame, cfg: ForecastConfig = ForecastConfig(h
         start_key="first_pos",
         ids=["partition", "offset"],
     )
-    out = summarize(pairs.filter(F.col("r") >= cfg.threshold), ["stock_id", "_blk", "partition", "offset"])
+    out = summarize(pairs.filter(reaches(cfg.threshold)), ["stock_id", "_blk", "partition", "offset"])
     return out.select("stock_id", "partition", "offset", *SUMMARY_COLUMNS)
 
 
@@ -201,7 +201,7 @@ def firing_emit_flags(raw: DataFrame, cfg: ForecastConfig = ForecastConfig()) ->
         max_history=cfg.history, start_key="first_slot", ids=["partition", "offset"],
     )
     counts = (
-        pairs.filter(F.col("r") >= cfg.threshold)
+        pairs.filter(reaches(cfg.threshold))
         .groupBy("stock_id", "_blk", "partition", "offset")
         .agg(F.count(F.lit(1)).alias("n_matches"))
         .drop("_blk")
@@ -225,7 +225,7 @@ def forecast_threshold_sweep(raw: DataFrame, thresholds=(0.5, 0.7, 0.9, 0.95), c
         max_history=cfg.history, start_key="first_slot", ids=["partition", "offset"],
     ).filter(F.col("r") >= min(thresholds))
     per_firing = pairs.groupBy("stock_id", "_blk", "partition", "offset").agg(
-        *[F.count_if(F.col("r") >= t).alias(f"_m{i}") for i, t in enumerate(thresholds)]
+        *[F.count_if(reaches(t)).alias(f"_m{i}") for i, t in enumerate(thresholds)]
     )
     stacked = per_firing.select(
         "stock_id",
@@ -272,7 +272,7 @@ def forecast_config_grid(raw: DataFrame, patterns=(5, 10, 20), horizons=(1, 5, 1
             live_firings(numbered, cfg), pats, ["stock_id"], p, hmin, max_history=history, start_key="first_slot",
             ids=["partition", "offset"], cand_carry=[f"x{p}", *[f"ahead_{h}" for h in horizons]],
         )
-        pairs = pairs.filter(F.col("r") >= threshold)
+        pairs = pairs.filter(reaches(threshold))
         in_band = {h: F.col("cand_end") <= F.col("query_end") - (h + 1) for h in horizons}
         per_firing = pairs.groupBy("stock_id", "_blk", "partition", "offset").agg(
             *[F.count_if(in_band[h]).alias(f"_n{h}") for h in horizons],
@@ -319,7 +319,7 @@ def forecast_backtest(raw: DataFrame, cfg: ForecastConfig = ForecastConfig()) ->
         live_firings(numbered, cfg), pats, ["stock_id"], cfg.pattern, cfg.horizon,
         max_history=cfg.history, start_key="first_slot", ids=["partition", "offset"],
     )
-    fc = summarize(pairs.filter(F.col("r") >= cfg.threshold), ["stock_id", "_blk", "partition", "offset", "query_end"])
+    fc = summarize(pairs.filter(reaches(cfg.threshold)), ["stock_id", "_blk", "partition", "offset", "query_end"])
     outcomes = horizon_outcomes(usable_prices(numbered), ["stock_id"], "pos", "price", cfg.horizon).select(
         "stock_id", F.col("pos").alias("query_end"), F.col("direction").alias("actual")
     )
@@ -335,9 +335,3 @@ def forecast_backtest(raw: DataFrame, cfg: ForecastConfig = ForecastConfig()) ->
         "stock_id", "n_forecasts", "n_scored", "n_hits",
         F.when(F.col("n_scored") > 0, F.col("n_hits") / F.col("n_scored")).alias("hit_rate"),
     )
-
-
-def latest_forecasts(forecasts: DataFrame) -> DataFrame:
-    """Each instrument's forecast from its latest firing (greatest partition, offset)."""
-    best = forecasts.groupBy("stock_id").agg(F.max_by(F.struct(*forecasts.columns), F.struct("partition", "offset")).alias("f"))
-    return best.select("f.*")

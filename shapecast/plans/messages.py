@@ -18,7 +18,7 @@ from shapecast.operators.sequence import DEFAULT_BUCKET, running_max
 from shapecast.plans.staging import materialize, spread_input
 
 MESSAGE_FIELDS = ["sender", "recipient", "sentAt", "message"]
-ISO_LOCAL = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?$"
+ISO_LOCAL = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?\z"
 INT_ARRAY = r"^ARRAY<(TINYINT|SMALLINT|INT|BIGINT)>$"
 
 
@@ -92,7 +92,7 @@ def message_quarantine(raw: DataFrame) -> DataFrame:
 
 def as_utc(ntz: Column) -> Column:
     """Reads a zoneless time as UTC, whatever the session time zone."""
-    return F.to_utc_timestamp(ntz.cast("timestamp"), F.current_timezone())
+    return F.from_utc_timestamp(ntz.cast("timestamp"), F.current_timezone())
 
 
 def message_event_time(messages: DataFrame, bucket: int = DEFAULT_BUCKET) -> DataFrame:
@@ -105,11 +105,10 @@ def message_event_time(messages: DataFrame, bucket: int = DEFAULT_BUCKET) -> Dat
     return timed.select("partition", "offset", "event_time", (F.col("_max") - F.expr("INTERVAL 15 MILLISECONDS")).alias("watermark"))
 
 
-def backup_messages(messages: DataFrame, backup_timestamp, size: str = "60 seconds", bucket: int = DEFAULT_BUCKET) -> DataFrame:
+def backup_messages(messages: DataFrame, backup_timestamp, size: str = "60 seconds") -> DataFrame:
     """One backup per event-time window: its messages in (sent_at, partition, offset)
     order, their count, the run's backup time and a random version-4 UUID."""
-    timed = message_event_time(messages, bucket).select("partition", "offset", "event_time")
-    rows = messages.join(timed, on=["partition", "offset"])
+    rows = messages.filter(F.col("sent_at").isNotNull()).withColumn("event_time", F.date_trunc("second", as_utc(F.col("sent_at"))))
     rows = rows.select(F.window("event_time", size).alias("w"), F.struct("sent_at", "partition", "offset", "sender", "recipient", "message").alias("m"))
     grouped = rows.groupBy("w").agg(F.array_sort(F.collect_list("m")).alias("items"))
     items = F.transform(

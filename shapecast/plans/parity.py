@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shapecast.operators.matching import correlate, summarize_single
+from shapecast.operators.matching import correlate, reaches, summarize_single
 from shapecast.plans.forecast import ForecastConfig, live_firings, number_ticks, tick_patterns
 from shapecast.plans.reports import forecast_records
 
@@ -33,7 +33,7 @@ def forecast_float32_parity(raw: DataFrame, cfg: ForecastConfig = ForecastConfig
         live_firings(numbered, cfg), pats, ["stock_id"], cfg.pattern, cfg.horizon,
         max_history=cfg.history, start_key="first_slot", ids=["partition", "offset"], single=True,
     )
-    matches = pairs.filter(F.col("r") >= single_threshold(cfg.threshold))
+    matches = pairs.filter(reaches(single_threshold(cfg.threshold)))
     out = summarize_single(matches, ["stock_id", "_blk", "partition", "offset"])
     widened = out.select(
         "stock_id", "partition", "offset", "n_matches",

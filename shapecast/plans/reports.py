@@ -81,14 +81,19 @@ def report_lines_vb3(forecasts: DataFrame) -> DataFrame:
     return forecasts.select("partition", "offset", instrument_compact_line().alias("line"))
 
 
-def write_report(lines: DataFrame, path: str) -> None:
+def write_report(lines: DataFrame, path: str, files: DataFrame | None = None) -> None:
     """Writes one text file per input path under ``path``, lines in line order.
 
     ``lines`` has ``path``, ``line_no`` and ``line``. Each report replaces the
-    earlier report of the same input file and leaves the others; reports are
-    partitioned by a file-name-safe form of the input path.
+    earlier report of the same input file and leaves the others; its folder is named by the
+    URL-encoded input path, so different inputs never share one. ``files`` (column ``path``)
+    names every file that was processed: one without lines gets a report of one empty line.
     """
-    named = lines.select(F.regexp_replace("path", "[^A-Za-z0-9._-]", "_").alias("report"), "line_no", "line")
+    named = lines.select("path", "line_no", "line")
+    if files is not None:
+        silent = files.select("path").distinct().join(lines.select("path"), "path", "left_anti")
+        named = named.unionByName(silent.select("path", F.lit(0).cast("long").alias("line_no"), F.lit("").alias("line")))
+    named = named.withColumn("report", F.url_encode("path"))
     (
         named.repartition("report")
         .sortWithinPartitions("report", "line_no")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shapecast.plans import files, forecast, messages, reports, text, ticks, timewindows
 from shapecast.plans.forecast import ForecastConfig
+from shapecast.plans.incremental import upsert_latest
 from shapecast.sources.topics import PRICE_CHUNK_SCHEMA, TICK_FILE_SCHEMA, read_table, read_topic_table, stream_table, stream_topic_table
 from shapecast.streaming import jobs
 
@@ -106,7 +107,8 @@ def forecast_backtest(spark, d):
 
 def latest_forecast_by_instrument(spark, d):
     """Each instrument's forecast from its latest firing."""
-    return forecast.latest_forecasts(forecast.forecast_ticks(_ticks(spark, d), ForecastConfig()))
+    table = jobs.scratch_location(spark, "latest-forecasts")
+    return upsert_latest(spark, table, forecast.forecast_ticks(_ticks(spark, d), ForecastConfig()))
 
 
 def report_lines_v2(spark, d):
@@ -271,15 +273,13 @@ def export_backups_json(spark, d):
 
 
 def stream_count_window(spark, d):
-    """The count window run as a stream with checkpointed per-instrument state."""
-    stream = jobs.stream_count_window(stream_topic_table(spark, d, "tick_feed"), 2000, 1)
-    return jobs.run_available(stream, jobs.scratch_location(spark, "count-window"))
+    """The count window run as a stream that keeps the last N ticks of each instrument between micro-batches."""
+    return jobs.stream_count_window(stream_topic_table(spark, d, "tick_feed"), jobs.scratch_location(spark, "count-window"), 2000, 1)
 
 
 def live_forecast_stream(spark, d):
     """The live forecast job as a stream: keyed JSON records per firing with a match."""
-    stream = jobs.live_forecast_stream(stream_topic_table(spark, d, "tick_feed"), ForecastConfig())
-    return jobs.run_available(stream, jobs.scratch_location(spark, "live-forecast"))
+    return jobs.live_forecast_stream(stream_topic_table(spark, d, "tick_feed"), jobs.scratch_location(spark, "live-forecast"))
 
 
 def text_passthrough_stream(spark, d):

@@ -1,65 +1,68 @@
 """Structured Streaming jobs: the live forecast, count windows, landing and text demos.
 
 Each job takes a streaming DataFrame of Kafka-shaped rows (from ``read_kafka`` or
-from stored topic files read as a stream) and returns a streaming DataFrame, so
-the same plan serves a broker and a replay. ``run_available`` drives a job over
-what is available now into a Parquet sink with a checkpoint and reads the result
-back; a stopped job resumes from the same checkpoint without loss or repeats.
+from stored topic files read as a stream), so the same plan serves a broker and a replay.
+The tick jobs process each micro-batch as a distributed batch job over the new ticks and
+a kept tail. The text and message jobs return a streaming DataFrame; ``run_available``
+and ``run_updates`` drive it over what is available now and read the result back. A
+stopped job resumes from the same checkpoint without loss or repeats.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from shapecast.functions.ticks import with_tick_fields
 from shapecast.plans.forecast import ForecastConfig
-from shapecast.plans.reports import forecast_records
+from shapecast.plans.incremental import forecast_increment, run_load, window_increment
+from shapecast.plans.reports import forecast_records, write_report
 from shapecast.plans.staging import checkpoint_dir
 from shapecast.plans.text import non_empty_text
-from shapecast.streaming import state as _state
-from shapecast.streaming.state import FORECAST_SCHEMA, HISTORY_SCHEMA, STATE_SCHEMA, count_windows, forecasts
 
-# The state functions travel to Python workers by value, so workers need NumPy and
-# pandas but not this package.
-cloudpickle.register_pickle_by_value(_state)
+FORECAST_SCHEMA = "stock_id string, partition int, offset bigint, n_matches bigint, pct_up double, pct_down double, avg_up double, avg_down double"
+HISTORY_SCHEMA = "stock_id string, partition int, offset bigint, n_slots bigint, history array<double>"
+LINE_SCHEMA = "path string, line_no bigint, line string"
 
 
-def stream_ticks(raw: DataFrame) -> DataFrame:
-    """Parsed records of a tick stream: instrument id, position and usable price.
+def run_increments(raw: DataFrame, location: str, increment, schema: str) -> DataFrame:
+    """Runs ``increment`` (see ``run_load``) over every available micro-batch of a tick stream; returns all output so far.
 
-    Records without a non-empty string id are kept here and skipped by the state
-    functions: a filter on the parsed id would be pushed below the parse and make
-    Spark parse every payload again for the filter.
+    Each micro-batch is an ordinary distributed job over the kept tail and the new ticks, so an
+    instrument with very many ticks is spread over tasks like in the batch jobs. A
+    batch repeated after a restart overwrites its own output.
     """
-    records = raw.select("partition", "offset", F.col("value").cast("string").alias("value"))
-    parsed = with_tick_fields(records, "value")
-    return parsed.select("stock_id", "partition", "offset", "price")
+    query = (
+        raw.writeStream.foreachBatch(lambda batch, number: run_load(batch, number, location, increment))
+        .option("checkpointLocation", f"{location}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return read_batches(raw.sparkSession, f"{location}/out", schema)
 
 
-def stream_count_window(raw: DataFrame, history: int = 2000, step: int = 1) -> DataFrame:
+def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table that micro-batches store under ``path``; empty when none has run yet."""
+    spark.createDataFrame([], f"{schema}, load int").write.mode("append").partitionBy("load").parquet(path)
+    return spark.read.schema(f"{schema}, load int").parquet(path).drop("load")
+
+
+def stream_count_window(raw: DataFrame, location: str, history: int = 2000, step: int = 1) -> DataFrame:
     """The live count window: per instrument, on every S-th tick, its last N prices."""
     ForecastConfig(history=history, step=step)
-    return stream_ticks(raw).groupBy("stock_id").applyInPandasWithState(
-        count_windows(history, step), HISTORY_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+    return run_increments(raw, location, lambda load, tail: window_increment(load, tail, history, step), HISTORY_SCHEMA)
 
 
-def stream_forecasts(raw: DataFrame, cfg: ForecastConfig = ForecastConfig()) -> DataFrame:
-    """Per firing with a match, the forecast summary, from per-instrument state."""
-    fn = forecasts(cfg.history, cfg.step, cfg.pattern, cfg.horizon, float(cfg.threshold))
-    return stream_ticks(raw).groupBy("stock_id").applyInPandasWithState(
-        fn, FORECAST_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+def stream_forecasts(raw: DataFrame, location: str, cfg: ForecastConfig = ForecastConfig()) -> DataFrame:
+    """Per firing with a match, the forecast summary."""
+    return run_increments(raw, location, lambda load, tail: forecast_increment(load, tail, cfg), FORECAST_SCHEMA)
 
 
-def live_forecast_stream(raw: DataFrame, cfg: ForecastConfig = ForecastConfig()) -> DataFrame:
+def live_forecast_stream(raw: DataFrame, location: str, cfg: ForecastConfig = ForecastConfig()) -> DataFrame:
     """The live job: keyed JSON forecast records with the firing tick's position."""
-    return forecast_records(stream_forecasts(raw, cfg), ["partition", "offset"])
+    return forecast_records(stream_forecasts(raw, location, cfg), ["partition", "offset"])
 
 
 def text_passthrough_stream(raw: DataFrame) -> DataFrame:
@@ -94,13 +97,18 @@ def run_available(stream: DataFrame, location: str, output_mode: str = "append")
     return stream.sparkSession.read.schema(stream.schema).parquet(f"{location}/out")
 
 
-def publish_forecasts(records: DataFrame, servers: str, topic: str, checkpoint: str):
-    """Publishes live forecast records keyed by instrument, with the firing tick's
-    partition and offset as headers, to a Kafka topic."""
-    from shapecast.sources.topics import position_headers, write_kafka
+def publish_forecasts(raw: DataFrame, location: str, servers: str, topic: str, cfg: ForecastConfig = ForecastConfig()):
+    """Runs the live job continuously and sends each micro-batch's records to a Kafka topic,
+    keyed by instrument, with the firing tick's partition and offset as headers."""
+    from shapecast.sources.topics import position_headers
+
+    def publish(batch: DataFrame, number: int) -> None:
+        run_load(batch, number, location, lambda load, tail: forecast_increment(load, tail, cfg))
+        found = batch.sparkSession.read.schema(FORECAST_SCHEMA).parquet(f"{location}/out/load={number}")
+        records = forecast_records(found, ["partition", "offset"]).select("key", "value", position_headers().alias("headers"))
+        records.write.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic).option("includeHeaders", "true").save()
 
-    out = records.select("key", "value", position_headers().alias("headers"))
-    return write_kafka(out, servers, topic, checkpoint)
+    return raw.writeStream.foreachBatch(publish).option("checkpointLocation", f"{location}/checkpoint").start()
 
 
 def run_updates(stream: DataFrame, location: str, keys: list[str]) -> DataFrame:
@@ -113,7 +121,7 @@ def run_updates(stream: DataFrame, location: str, keys: list[str]) -> DataFrame:
     spark = stream.sparkSession
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(f"{location}/out/batch={batch_id}")
+        batch.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(f"{location}/out/load={batch_id}")
 
     query = (
         stream.writeStream.foreachBatch(store)
@@ -123,10 +131,8 @@ def run_updates(stream: DataFrame, location: str, keys: list[str]) -> DataFrame:
         .start()
     )
     query.awaitTermination()
-    try:
-        stored = spark.read.parquet(f"{location}/out")
-    except Exception:
-        return spark.createDataFrame([], stream.schema)
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in stream.schema)
+    stored = read_batches(spark, f"{location}/out", f"{fields}, batch bigint")
     latest = stored.groupBy(*keys).agg(F.max_by(F.struct(*stream.columns), F.col("batch")).alias("r"))
     return latest.select("r.*")
 
@@ -159,10 +165,10 @@ def text_window_concat_stream(raw: DataFrame, size: str = "5 seconds") -> DataFr
     """The text demo: all payloads of each processing-time window joined in arrival
     order, under the key myKey."""
     rows = raw.filter(F.col("value").isNotNull()).select(
-        "partition", "offset", F.col("value").cast("string").alias("value"), F.current_timestamp().alias("arrived")
+        "timestamp", "partition", "offset", F.col("value").cast("string").alias("value"), F.current_timestamp().alias("arrived")
     )
     windows = rows.withWatermark("arrived", size).groupBy(F.window("arrived", size).alias("w"))
-    agg = windows.agg(F.array_sort(F.collect_list(F.struct("partition", "offset", "value"))).alias("items"))
+    agg = windows.agg(F.array_sort(F.collect_list(F.struct("timestamp", "partition", "offset", "value"))).alias("items"))
     return agg.select(
         F.col("w.start").alias("window_start"),
         F.lit("myKey").alias("key"),
@@ -194,31 +200,28 @@ def message_backup_stream(raw: DataFrame, backup_timestamp, size: str = "60 seco
 
 
 def tick_file_reports(files: DataFrame, location: str, cfg: ForecastConfig = ForecastConfig(history=200)) -> DataFrame:
-    """Watches landed tick files and reports each file as soon as it arrives.
+    """Watches landed tick files and keeps one text report per file under ``location``/reports.
 
-    Files land whole, so every path of a micro-batch is complete; its report is
-    computed in batch and replaces any earlier report of the same path. The
-    checkpoint records which files are done, so a restart neither loses nor repeats.
+    The lines of each micro-batch are stored, and every file they belong to is reported anew
+    from all of its lines so far. So a file may arrive in several pieces and in any order,
+    and its report is that of the whole file. Returns the reports' lines.
     """
     from shapecast.plans.files import file_forecast_report
 
     spark = files.sparkSession
 
-    def report(batch: DataFrame, batch_id: int) -> None:
-        lines = file_forecast_report(batch, cfg)
-        (
-            lines.withColumn("report", F.sha2(F.col("path"), 256))
-            .repartition("report")
-            .sortWithinPartitions("report", "line_no")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("report")
-            .parquet(f"{location}/out")
-        )
+    def report(batch: DataFrame, number: int) -> None:
+        batch.select("path", "line_no", "line").write.mode("overwrite").parquet(f"{location}/lines/load={number}")
+        touched = spark.read.schema(LINE_SCHEMA).parquet(f"{location}/lines/load={number}").select("path").distinct()
+        landed = read_batches(spark, f"{location}/lines", LINE_SCHEMA).join(touched, "path", "left_semi")
+        file_forecast_report(landed, cfg).write.mode("overwrite").parquet(f"{location}/out/load={number}")
+        lines = spark.read.schema(LINE_SCHEMA).parquet(f"{location}/out/load={number}")
+        write_report(lines, f"{location}/reports", touched)
 
     query = files.writeStream.foreachBatch(report).option("checkpointLocation", f"{location}/checkpoint").trigger(availableNow=True).start()
     query.awaitTermination()
-    try:
-        return spark.read.parquet(f"{location}/out").select("path", "line_no", "line")
-    except Exception:
-        return spark.createDataFrame([], "path string, line_no bigint, line string")
+    for name in ("lines", "out"):
+        read_batches(spark, f"{location}/{name}", LINE_SCHEMA)
+    numbered = f"{LINE_SCHEMA}, load int"
+    last = spark.read.schema(numbered).parquet(f"{location}/lines").groupBy("path").agg(F.max("load").alias("load"))
+    return spark.read.schema(numbered).parquet(f"{location}/out").join(last, ["path", "load"]).select("path", "line_no", "line")

@@ -37,8 +37,8 @@ def test_write_report_replaces_one_file_and_keeps_order(spark, scratch):
     texts = {}
     for f in (scratch / "reports").rglob("part-*"):
         texts.setdefault(f.parent.name, []).append(f.read_text())
-    assert texts == {"report=in_a.txt": ["new\n"], "report=in_b.txt": ["x\n"]}
+    assert texts == {"report=in%252Fa.txt": ["new\n"], "report=in%252Fb.txt": ["x\n"]}
     first = str(scratch / "first")
     reports.write_report(spark.createDataFrame(rows, "path string, line_no long, line string"), first)
-    (part,) = list((scratch / "first" / "report=in_a.txt").glob("part-*"))
+    (part,) = list((scratch / "first" / "report=in%252Fa.txt").glob("part-*"))
     assert part.read_text() == "a\n\nc\n"
