@@ -5,9 +5,8 @@ their plan. Without a cut, Spark would parse the raw JSON once per branch. The c
 is a Parquet table written under the folder the cluster names in
 ``spark.checkpoint.dir`` (shared storage, so it survives the loss of an executor)
 and read back, which also cuts the lineage. Writing a table takes one pass, where
-an eager RDD checkpoint computes its input twice. When no such folder is
-configured on a cluster, the frame is returned as it is and simply recomputed;
-a local-mode session gets a scratch folder of its own.
+an eager RDD checkpoint computes its input twice. A cluster session must name such a
+folder; a local-mode session without one gets a scratch folder of its own.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ import uuid
 from pyspark.sql import DataFrame
 
 
-def checkpoint_dir(df: DataFrame) -> str | None:
+def checkpoint_dir(df: DataFrame) -> str:
     """The session's checkpoint folder, registered with the context if needed."""
     sc = df.sparkSession.sparkContext
     current = sc.getCheckpointDir()
@@ -28,23 +27,22 @@ def checkpoint_dir(df: DataFrame) -> str | None:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir()
-    if sc.master.startswith("local"):
+    if sc.master == "local" or sc.master.startswith("local["):
         # In local mode the one machine is the whole cluster, so a scratch folder
         # of this run is as shared as any; clusters must name a shared folder.
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="shapecast-checkpoints-"))
         return sc.getCheckpointDir()
-    return None
+    raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
 
 
 def materialize(df: DataFrame) -> DataFrame:
     """Writes ``df`` once under the shared checkpoint folder and reads it back.
 
-    Returns ``df`` unchanged for streams and when no checkpoint folder is set.
+    Returns a streaming ``df`` unchanged.
     """
-    base = None if df.isStreaming else checkpoint_dir(df)
-    if base is None:
+    if df.isStreaming:
         return df
-    path = f"{base.rstrip('/')}/stage-{uuid.uuid4().hex}"
+    path = f"{checkpoint_dir(df).rstrip('/')}/stage-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

@@ -72,11 +72,7 @@ def text_passthrough_stream(raw: DataFrame) -> DataFrame:
 
 def scratch_location(spark: SparkSession, name: str) -> str:
     """A fresh folder for a run's output and checkpoint under the shared checkpoint folder."""
-    probe = spark.range(1)
-    base = checkpoint_dir(probe)
-    if base is None:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder to run streaming jobs")
-    return f"{base.rstrip('/')}/streams/{name}-{uuid.uuid4().hex}"
+    return f"{checkpoint_dir(spark.range(1)).rstrip('/')}/streams/{name}-{uuid.uuid4().hex}"
 
 
 def run_available(stream: DataFrame, location: str, output_mode: str = "append") -> DataFrame:

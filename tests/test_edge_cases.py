@@ -99,3 +99,25 @@ def test_text_jobs(spark):
     assert [r["value"] for r in ticks.read_tick_topic(raw).orderBy("offset").collect()] == ["straße ", "", None, "aé"]
     upper = [r["value"] for r in text.uppercase_text(raw).orderBy("offset").collect()]
     assert "AÉ" in upper
+
+
+def test_small_buckets_number_a_series_alike(spark):
+    from shapecast.plans import files
+
+    start = dt.datetime(2026, 3, 2, 10)
+    rows = [(None, (TICK % (100 + (i * i) % 17)).encode(), "in", i % 3, i, None if i % 4 == 0 else start + dt.timedelta(seconds=i // 9), 0) for i in range(90)]
+    raw = spark.createDataFrame(rows, TOPIC_SCHEMA)
+    cfg = fc.ForecastConfig(history=20, pattern=4, horizon=2)
+    series = sorted(rows, key=lambda r: (r[5] is not None, r[5] or start, r[3], r[4]))
+    want = model.single_series([((r[3], r[4]), r[1].decode()) for r in series], 20, 4, 2, 0.7)
+    for size in (1, 1_000_000):
+        got = {(r["partition"], r["offset"]): r["n_matches"] for r in files.forecast_global_series(raw, cfg, size).collect()}
+        assert got == {k: v[0] for k, v in want.items()}
+    chunks = [(c, c * 1000 + s, str(100 + (c * s) % 11)) for c in range(12) for s in range(60 if c == 5 else 3)]
+    frame = spark.createDataFrame(chunks, "chunk long, seq long, price string")
+    want = {c: v[:3] for c, v in model.chunk_histories(chunks).items()}
+    for size in (10, 1 << 20):
+        assert {r["chunk"]: (r["n_prices"], r["first_seq"], r["last_seq"]) for r in files.chunk_history(frame, size).collect()} == want
+        scored = {c: model.score(v[3], 4, 2, 0.7) for c, v in model.chunk_histories(chunks).items()}
+        got = {r["chunk"]: r["n_matches"] for r in files.forecast_chunks(frame, fc.ForecastConfig(history=1, pattern=4, horizon=2), size).collect()}
+        assert got == {c: s[0] for c, s in scored.items() if s}
