@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from shapecast.llm.components import connected_components
 from shapecast.llm.exchange import answers_for, exchange, from_planes, hashes_in, questions, resolve, slices
-from shapecast.llm.storage import stored
 from shapecast.llm.texts import mix, prefix_sums, runs_within, span_hashes, words_of
+from shapecast.plans.staging import materialize
 
 BLOCK = 32
 
@@ -167,7 +167,7 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", size: int = 3, percent:
         yield {key: docs.column("key").to_pylist(), "n_shingles": counts, "name": names, "prefix": prefixes, "tokens": tokens}
 
     asked = resolve(shared.ask(ask_grams), _frequencies)
-    described = stored(shared.finish(describe, f"`{key}` long, n_shingles long, name long, prefix array<bigint>, tokens binary", asked))
+    described = materialize(shared.finish(describe, f"`{key}` long, n_shingles long, name long, prefix array<bigint>, tokens binary", asked))
 
     sets = described.where(F.size("prefix") > 0).dropDuplicates(["name"])
     firsts = sets.select("name", F.explode("prefix").alias("gram"))

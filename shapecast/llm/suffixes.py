@@ -158,8 +158,8 @@ def _stretches(docs: pa.Table) -> tuple[_Stretches, bytes]:
     return _Stretches(*columns), b"".join(raws)
 
 
-def _sort_out(rows: list[dict]) -> list[np.ndarray]:
-    """What happens to each stretch of a bucket: REPEATED as a whole, SENT on to be compared, in a WIDE group."""
+def _sort_out(rows: list[dict], widest: int) -> list[np.ndarray]:
+    """What happens to each stretch of a bucket: REPEATED as a whole, SENT on to be compared, in a group WIDE of more than ``widest``."""
     sizes = [r["size"] for r in rows]
     groups = np.concatenate([hashes_in(r) for r in rows])
     contents = np.concatenate([from_planes(r["extra"], np.uint64) for r in rows])
@@ -174,7 +174,7 @@ def _sort_out(rows: list[dict]) -> list[np.ndarray]:
     varied = kinds[family] > 1
     sent = np.where(repeated, new & varied & alone[family], varied | ((content & DOUBLED) > 0))
     out = np.zeros(len(groups), np.uint8)
-    out[order] = REPEATED * repeated + SENT * sent + WIDE * (kinds[family] > WIDE_GROUP)
+    out[order] = REPEATED * repeated + SENT * sent + WIDE * (kinds[family] > widest)
     return np.split(out, np.cumsum(sizes)[:-1])
 
 
@@ -235,12 +235,13 @@ def _hashed(raw: bytes, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.
     return np.unique(mix(found), return_inverse=True, return_counts=True)
 
 
-def remove_repeated_strings(docs: DataFrame, key: str = "doc_id") -> DataFrame:
+def remove_repeated_strings(docs: DataFrame, key: str = "doc_id", widest: int = WIDE_GROUP) -> DataFrame:
     """(key, n_bytes, n_removed, n_spans, kept) of each document: its bytes less every 200-byte string that occurs again.
 
     All copies go, the first one too; occurrences may overlap and may lie in one document, and
     none crosses documents. Strings are judged on the input. A null text is empty. ``kept`` is binary,
-    since a cut may fall inside a character. Rows that repeat are each other's copies.
+    since a cut may fall inside a character. Rows that repeat are each other's copies. Groups of more than
+    ``widest`` different stretches are compared by hash.
     """
     shared = exchange(docs, key, buckets_per_partition=2)
     buckets = shared.buckets
@@ -293,6 +294,6 @@ def remove_repeated_strings(docs: DataFrame, key: str = "doc_id") -> DataFrame:
             }
             before += len(texts.data)
 
-    groups = resolve(shared.ask(ask_groups), _sort_out)
+    groups = resolve(shared.ask(ask_groups), lambda rows: _sort_out(rows, widest))
     strings = resolve(shared.ask(ask_strings, groups), _compare)
     return shared.finish(clean, f"`{key}` long, n_bytes long, n_removed long, n_spans long, kept binary", groups.union(strings))
