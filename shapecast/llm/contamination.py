@@ -15,11 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shapecast.llm.texts import ALPHANUMERIC, LOWER, byte_class, prefix_sums, runs_within, span_hashes, text_slices, words_of
+from shapecast.llm.models import score_texts
+from shapecast.llm.texts import ALPHANUMERIC, LOWER, byte_class, prefix_sums, runs_within, span_hashes, text_slices, word_counts, words_of
 
 WINDOW = 10
 SHINGLE = 3
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 MEMBERS = ALPHANUMERIC | byte_class(bytes(range(65, 91)))
 FILTER_BITS = 23
 
@@ -133,6 +133,4 @@ def find_contamination(docs: DataFrame, items: DataFrame, item_key: str = "item_
         F.size(F.array_distinct(F.flatten(F.collect_set(F.sequence("start", F.col("end") - 1))))).cast("long").alias("n_hit"),
         F.array_sort(F.collect_set(F.col("item").cast("string"))).alias("items"),
     )
-    words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    out = rows.withColumn("n_words", words)
-    return out.select(*[c for c in out.columns if c != "text"]).join(by_row, "row", "left").drop("row").fillna({"n_hit": 0}).withColumn("items", F.coalesce("items", F.array().cast("array<string>")))
+    return score_texts(rows, lambda texts: {"n_words": word_counts(texts, MEMBERS)}, "n_words long").join(by_row, "row", "left").drop("row").fillna({"n_hit": 0}).withColumn("items", F.coalesce("items", F.array().cast("array<string>")))

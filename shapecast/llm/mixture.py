@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKETS = 4096
+MOST_PATTERNS = 100_000
 
 
 def capped_targets(sizes: dict, weights: dict, total: float, most: float) -> dict:
@@ -78,10 +79,12 @@ def mix_sources(docs: DataFrame, sources: str, size: str, weights: tuple = (3, 1
     ``sources`` names an array column of source names, null included; sources in code
     point order, null last, get ``weights`` in turn. The mix holds ``share`` times all words;
     no source's target and no document exceeds ``repeats`` times its size. Only sums per
-    distinct pattern reach the driver, so patterns must be few, as catalogues of sources are.
+    distinct pattern reach the driver, and more than ``MOST_PATTERNS`` of them are an error.
     Repeated rows are documents of their own; rows alike in every column may trade places.
     """
-    totals = docs.groupBy(sources).agg(F.sum(size).alias("n")).collect()
+    totals = docs.groupBy(sources).agg(F.sum(size).alias("n")).limit(MOST_PATTERNS + 1).collect()
+    if len(totals) > MOST_PATTERNS:
+        raise ValueError(f"more than {MOST_PATTERNS} distinct patterns of sources")
     patterns = {tuple(r[sources]): int(r["n"] or 0) for r in totals}
     names = sorted({s for p in patterns for s in p}, key=lambda s: (s is None, s or ""))
     sizes = {s: sum(n for p, n in patterns.items() if s in p) for s in names}
@@ -101,7 +104,7 @@ def mix_sources(docs: DataFrame, sources: str, size: str, weights: tuple = (3, 1
     sums = drawn.groupBy("pattern", "bucket").agg(F.sum(size).alias("n"))
     sums = sums.select("pattern", "bucket", F.coalesce(F.sum("n").over(order), F.lit(0)).alias("before"))
     inside = Window.partitionBy("pattern", "bucket").orderBy("draw").rowsBetween(Window.unboundedPreceding, -1)
-    placed = drawn.join(sums, ["pattern", "bucket"]).join(plan, "pattern")
+    placed = drawn.join(sums, ["pattern", "bucket"]).join(F.broadcast(plan), "pattern")
     start = F.col("before") + F.coalesce(F.sum(size).over(inside), F.lit(0))
     rounds = [F.greatest(F.lit(0), F.least(F.col(size), F.col("flow") - k * F.col("pattern_size") - F.col("start"))) for k in range(repeats)]
     return placed.withColumn("start", start).select(

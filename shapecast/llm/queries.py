@@ -8,17 +8,15 @@ from pyspark.sql import functions as F
 from shapecast.llm.contamination import find_contamination
 from shapecast.llm.language import identify_languages
 from shapecast.llm.mixture import mix_sources
-from shapecast.llm.models import fold
+from shapecast.llm.models import fold, score_texts
 from shapecast.llm.passages import remove_repeated_passages
 from shapecast.llm.quality import score_quality
 from shapecast.llm.search import search, whole_vectors
 from shapecast.llm.similarity import similar_groups
 from shapecast.llm.suffixes import remove_repeated_strings
-from shapecast.llm.texts import read_documents
+from shapecast.llm.texts import read_documents, word_counts
 from shapecast.llm.toxicity import score_toxicity
 
-WORD = r"[^\x20\x09-\x0D]+"
-
 
 def _labelled(spark: SparkSession, tables_dir: str, label: str) -> DataFrame:
     """Documents joined with their non-null labels; a document labelled twice counts twice."""
@@ -55,8 +53,8 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that each document gives to a mix of one and a half times the corpus, its sources weighing 3, 1, 2 in turn."""
-    words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    docs = read_documents(spark, tables_dir).select("doc_id", F.array("source").alias("sources"), words.alias("size"))
+    docs = read_documents(spark, tables_dir).select("doc_id", F.array("source").alias("sources"), "text")
+    docs = score_texts(docs, lambda texts: {"size": word_counts(texts)}, "size long").select("doc_id", "size", "sources")
     return mix_sources(docs, "sources", "size").drop("sources")
 
 

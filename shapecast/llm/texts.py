@@ -108,6 +108,18 @@ class Words:
     bounds: np.ndarray
 
 
+def word_counts(texts: Texts, members: np.ndarray = NOT_SPACE) -> np.ndarray:
+    """How many maximal runs of ``members`` bytes each text has."""
+    inside = members[texts.data]
+    opens = inside.copy()
+    opens[1:] &= ~inside[:-1]
+    edges = texts.bounds[1:-1]
+    edges = edges[edges < len(inside)]
+    opens[edges] = inside[edges]
+    sums = np.append(0, np.cumsum(opens))
+    return sums[texts.bounds[1:]] - sums[texts.bounds[:-1]]
+
+
 def words_of(texts: Texts, members: np.ndarray = NOT_SPACE, lower: bool = False) -> Words:
     """Maximal runs of ``members`` bytes in each text; ``lower`` turns A-Z into a-z first."""
     data = LOWER[texts.data] if lower else texts.data
