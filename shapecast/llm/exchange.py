@@ -57,7 +57,7 @@ def _sorted(docs: pa.Table) -> pa.Table:
     return docs.sort_by([("key", "ascending"), ("text", "ascending")]).combine_chunks()
 
 
-def exchange(docs: DataFrame, key: str, buckets_per_partition: int = 1) -> Exchange:
+def exchange(docs: DataFrame, key: str, buckets_per_partition: float = 1) -> Exchange:
     """Cut ``docs`` (read as ``key`` and ``text``) into parts that follow the order of ``key``; a null key comes last.
 
     A part sends a row to each bucket, as a task sends a block to each partition of a
@@ -72,7 +72,7 @@ def exchange(docs: DataFrame, key: str, buckets_per_partition: int = 1) -> Excha
         return pd.Series(np.searchsorted(cuts, keys.fillna(np.inf).to_numpy(float), "right").astype(np.int32))
 
     rows = docs.select(part_of(F.col(key).cast("double")).alias("part"), F.col(key).cast("long").alias("key"), "text")
-    return Exchange(rows, buckets_per_partition * partitions)
+    return Exchange(rows, max(1, round(buckets_per_partition * partitions)))
 
 
 def slices(docs: pa.Table) -> Iterator[Texts]:

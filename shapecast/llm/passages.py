@@ -103,7 +103,7 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     Runs are judged on the input. Null and empty texts have no words; rows that share a key are no
     source for each other; a null key counts as the largest.
     """
-    shared: Exchange = exchange(docs, key)
+    shared: Exchange = exchange(docs, key, buckets_per_partition=0.5)
     buckets = shared.buckets
 
     def ask_anchors(docs: pa.Table, _: None) -> Iterator[dict]:
