@@ -44,6 +44,11 @@ def _left_sum(cols: Sequence[Column]) -> Column:
     return total
 
 
+def pearson(products: Sequence[Column], norms: Column, flat: Column) -> Column:
+    """Pearson r from the products of deviations and the product of both norms; 0 when either side is flat."""
+    return F.when(flat | (norms == 0), F.lit(0.0)).otherwise(_left_sum(products) / norms)
+
+
 def pattern_features(patterns: DataFrame, p: int, prefix: str, single: bool = False) -> DataFrame:
     """Adds deviations from the mean (``<prefix>d1..dP``), the norm and a flat flag.
 
@@ -137,15 +142,11 @@ def correlate(
     cond.append(in_band)
     pairs = f.join(c, on=cond, how="inner")
     products = [F.col(f"f.qd{j}") * F.col(f"c.cd{j}") for j in range(1, p + 1)]
-    sxy = _left_sum([x.cast("double") for x in products] if single else products)
+    products = [x.cast("double") for x in products] if single else products
     denom = F.col("f.qnorm") * F.col("c.cnorm")
     # A threshold filter on r is pushed into the join condition ahead of the band,
     # so r tests the cheap band first and is only computed for pairs inside it.
-    r = (
-        F.when(~in_band, F.lit(None).cast("double"))
-        .when(F.col("f.qflat") | F.col("c.cflat") | (denom == 0), F.lit(0.0))
-        .otherwise(sxy / denom)
-    )
+    r = F.when(in_band, pearson(products, denom, F.col("f.qflat") | F.col("c.cflat")))
     return pairs.select(
         *[F.col(f"f.{k}").alias(k) for k in group],
         *[F.col(f"f.{k}").alias(k) for k in ids],

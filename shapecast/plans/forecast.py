@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 
 from shapecast.functions.ticks import utf16_length, with_tick_fields
 from shapecast.plans.staging import materialize, spread_input
-from shapecast.operators.matching import check_params, correlate, reaches, summarize
-from shapecast.operators.sequence import DEFAULT_BUCKET, DEFAULT_BLOCK, number_rows, subsequences
+from shapecast.operators.matching import check_params, correlate, pattern_features, pearson, reaches, summarize
+from shapecast.operators.sequence import DEFAULT_BLOCK, DEFAULT_BUCKET, horizon_outcomes, number_rows, outcome_columns, subsequences
 
 SUMMARY_COLUMNS = ["n_matches", "pct_up", "pct_down", "avg_up", "avg_down"]
 
@@ -69,6 +69,15 @@ def typed_ticks(raw: DataFrame) -> DataFrame:
     )
 
 
+def ticks_once(raw: DataFrame) -> DataFrame:
+    """The parsed topic without payload text, for jobs that read it in one branch only.
+
+    Nothing is written. The one-element array keeps later filters above the parse.
+    """
+    fields = ["partition", "offset", "ts", "stock_id", "price", "is_object", "reason"]
+    return parse_tick_topic(spread_input(raw)).select(F.inline(F.array(F.struct(*fields))))
+
+
 def number_ticks(raw: DataFrame, bucket: int = DEFAULT_BUCKET) -> DataFrame:
     """The ticks of each instrument with ``slot`` (tick rank) and ``pos`` (usable-price rank).
 
@@ -309,29 +318,57 @@ def forecast_config_grid(raw: DataFrame, patterns=(5, 10, 20), horizons=(1, 5, 1
     )
 
 
-def forecast_backtest(raw: DataFrame, cfg: ForecastConfig = ForecastConfig()) -> DataFrame:
-    """Per instrument: how often the favoured direction matched the move H prices later."""
-    from shapecast.operators.sequence import horizon_outcomes
+def forecast_hit_rates(raw: DataFrame, thresholds=(0.5, 0.7, 0.9, 0.95), cfg: ForecastConfig = ForecastConfig()) -> DataFrame:
+    """Per instrument and threshold: how often the favoured direction matched the move H prices later.
 
+    A forecast is scored when more of its matches rose than fell, or the reverse, and H
+    usable prices have followed. The pairs are scored once for all thresholds.
+    """
     numbered = number_ticks(raw)
-    pats = tick_patterns(numbered, cfg)
     pairs = correlate(
-        live_firings(numbered, cfg), pats, ["stock_id"], cfg.pattern, cfg.horizon,
+        live_firings(numbered, cfg), tick_patterns(numbered, cfg), ["stock_id"], cfg.pattern, cfg.horizon,
         max_history=cfg.history, start_key="first_slot", ids=["partition", "offset"],
+    ).filter(reaches(min(thresholds)))
+    lean = F.when(F.col("direction") == "up", 1).when(F.col("direction") == "down", -1).otherwise(0)
+    fired = pairs.groupBy("stock_id", "_blk", "partition", "offset", "query_end").agg(
+        *[F.count_if(reaches(t)).alias(f"_m{i}") for i, t in enumerate(thresholds)],
+        *[F.sum(F.when(reaches(t), lean)).alias(f"_lean{i}") for i, t in enumerate(thresholds)],
     )
-    fc = summarize(pairs.filter(reaches(cfg.threshold)), ["stock_id", "_blk", "partition", "offset", "query_end"])
     outcomes = horizon_outcomes(usable_prices(numbered), ["stock_id"], "pos", "price", cfg.horizon).select(
         "stock_id", F.col("pos").alias("query_end"), F.col("direction").alias("actual")
     )
-    scored = fc.join(outcomes, on=["stock_id", "query_end"], how="left")
-    favour = F.when(F.col("pct_up") > F.col("pct_down"), F.lit("up")).when(F.col("pct_up") < F.col("pct_down"), F.lit("down"))
-    scored = scored.select("stock_id", favour.alias("favour"), "actual")
-    out = scored.groupBy("stock_id").agg(
+    levels = [F.struct(F.lit(float(t)).alias("threshold"), F.col(f"_m{i}").alias("m"), F.col(f"_lean{i}").alias("lean")) for i, t in enumerate(thresholds)]
+    scored = fired.join(outcomes, ["stock_id", "query_end"], "left").select("stock_id", "actual", F.inline(F.array(*levels))).filter("m > 0")
+    favoured = F.when(F.col("lean") > 0, "up").when(F.col("lean") < 0, "down")
+    totals = scored.groupBy("stock_id", "threshold").agg(
         F.count(F.lit(1)).alias("n_forecasts"),
-        F.count_if(F.col("favour").isNotNull() & F.col("actual").isNotNull()).alias("n_scored"),
-        F.count_if(F.col("favour") == F.col("actual")).alias("n_hits"),
-    )
-    return out.select(
-        "stock_id", "n_forecasts", "n_scored", "n_hits",
-        F.when(F.col("n_scored") > 0, F.col("n_hits") / F.col("n_scored")).alias("hit_rate"),
+        F.count_if(favoured.isNotNull() & F.col("actual").isNotNull()).alias("n_scored"),
+        F.count_if(favoured == F.col("actual")).alias("n_hits"),
     )
+    grid = instruments(numbered).select("stock_id", F.explode(F.array(*[F.lit(float(t)) for t in thresholds])).alias("threshold"))
+    out = grid.join(totals, ["stock_id", "threshold"], "left").fillna(0, ["n_forecasts", "n_scored", "n_hits"])
+    return out.withColumn("hit_rate", F.when(F.col("n_scored") > 0, F.col("n_hits") / F.col("n_scored")))
+
+
+def forecast_backtest(raw: DataFrame, cfg: ForecastConfig = ForecastConfig()) -> DataFrame:
+    """``forecast_hit_rates`` at one threshold, for the instruments with a forecast."""
+    return forecast_hit_rates(raw, (cfg.threshold,), cfg).filter("n_forecasts > 0").drop("threshold")
+
+
+def search_shape(raw: DataFrame, instrument: str, cfg: ForecastConfig = ForecastConfig()) -> DataFrame:
+    """Per other instrument, what followed wherever its prices had the shape of ``instrument``'s last P prices.
+
+    Every stretch of P usable prices with one H positions later is compared, over whole series.
+    Only the P prices of the shape reach the driver; with fewer there are no rows.
+    """
+    pats = tick_patterns(number_ticks(raw), cfg)
+    named = F.col("stock_id") == instrument
+    shape = pattern_features(pats.filter(named).orderBy(F.desc("pos")).limit(1), cfg.pattern, "q").first()
+    if shape is None:
+        return summarize(pats.limit(0).select("stock_id", F.lit("up").alias("direction"), F.lit(0.0).alias("change")), ["stock_id"])
+    others = pattern_features(pats.filter(~named & F.col("ahead").isNotNull()), cfg.pattern, "c")
+    products = [F.col(f"cd{j}") * shape[f"qd{j}"] for j in range(1, cfg.pattern + 1)]
+    r = pearson(products, F.col("cnorm") * shape["qnorm"], F.col("cflat") | F.lit(shape["qflat"]))
+    direction, change = outcome_columns(F.col(f"x{cfg.pattern}"), F.col("ahead"))
+    matches = others.select("stock_id", r.alias("r"), direction.alias("direction"), change.alias("change")).filter(reaches(cfg.threshold))
+    return summarize(matches, ["stock_id"])

@@ -19,6 +19,7 @@ from shapecast.plans.staging import materialize, spread_input
 
 MESSAGE_FIELDS = ["sender", "recipient", "sentAt", "message"]
 ISO_LOCAL = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?\z"
+BACKUP_FIELDS = "inputMessages array<struct<sender:string,recipient:string,sentAt:array<bigint>,message:string>>"
 INT_ARRAY = r"^ARRAY<(TINYINT|SMALLINT|INT|BIGINT)>$"
 
 
@@ -29,21 +30,24 @@ def _text_or_null(v: Column) -> tuple[Column, Column]:
     return valid, F.when(kind == "STRING", F.variant_get(v, "$", "string"))
 
 
+def time_from_array(parts: Column) -> Column:
+    """The zoneless time of [year, month, day, hour, minute, second, nanos], whose last one or two parts may be missing; null when it is none."""
+    n = F.size(parts)
+    y, mo, d, h, mi = (F.get(parts, F.lit(i)) for i in range(5))
+    sec = F.when(n >= 6, F.get(parts, F.lit(5))).otherwise(F.lit(0))
+    nanos = F.when(n >= 7, F.get(parts, F.lit(6))).otherwise(F.lit(0))
+    in_range = (n >= 5) & (n <= 7) & sec.between(0, 59) & nanos.between(0, 999_999_999)
+    seconds = sec.cast("decimal(16,6)") + (F.floor(nanos / 1000).cast("decimal(16,6)") / F.lit(1_000_000))
+    return F.when(in_range & F.greatest(y, mo, d, h, mi).isNotNull(), F.try_make_timestamp_ntz(y, mo, d, h, mi, seconds))
+
+
 def _sent_at(v: Column) -> tuple[Column, Column]:
     """(valid, value) of ``sentAt`` as TIMESTAMP_NTZ cut to microseconds."""
     kind = F.schema_of_variant(v)
     text = F.when(kind == "STRING", F.variant_get(v, "$", "string"))
     from_text = F.when(text.rlike(ISO_LOCAL), text.try_cast("timestamp_ntz"))
     parts = F.when(kind.rlike(INT_ARRAY), F.try_variant_get(v, "$", "array<bigint>"))
-    n = F.size(parts)
-    y, mo, d, h, mi = (parts[i] for i in range(5))
-    sec = F.when(n >= 6, parts[5]).otherwise(F.lit(0))
-    nanos = F.when(n >= 7, parts[6]).otherwise(F.lit(0))
-    in_range = (n >= 5) & (n <= 7) & sec.between(0, 59) & nanos.between(0, 999_999_999)
-    seconds = sec.cast("decimal(16,6)") + (F.floor(nanos / 1000).cast("decimal(16,6)") / F.lit(1_000_000))
-    made = F.try_make_timestamp_ntz(y, mo, d, h, mi, seconds)
-    from_array = F.when(in_range & F.greatest(y, mo, d, h, mi).isNotNull(), made)
-    value = F.coalesce(from_text, from_array)
+    value = F.coalesce(from_text, time_from_array(parts))
     valid = v.isNull() | (kind == "VOID") | value.isNotNull()
     return valid, value
 
@@ -149,3 +153,25 @@ def export_backups_json(backups: DataFrame) -> DataFrame:
         F.col("uuid").alias("uuid"),
     )
     return backups.select("window_start", "backup_timestamp", "uuid", F.to_json(body, {"ignoreNullFields": "false"}).alias("json"))
+
+
+def restore_messages(records: DataFrame) -> DataFrame:
+    """The messages in backup records (column ``json``), typed, with their minute and their place in its backup."""
+    entries = records.select(F.posexplode(F.from_json("json", BACKUP_FIELDS)["inputMessages"]).alias("place", "m"))
+    entries = entries.select("place", "m.*").withColumn("sent_at", time_from_array(F.col("sentAt")))
+    return entries.select(
+        F.window(as_utc(F.col("sent_at")), "60 seconds")["start"].alias("window_start"),
+        (F.col("place") + 1).cast("long").alias("position"),
+        "sender", "recipient", "sent_at", "message",
+    )
+
+
+def unreadable_backups(records: DataFrame) -> DataFrame:
+    """Backup records that are null, empty or not readable, unchanged."""
+    return records.filter(F.from_json("json", BACKUP_FIELDS)["inputMessages"].isNull())
+
+
+def land_restored(records: DataFrame, out_dir: str) -> None:
+    """Writes restored messages to ``<out_dir>/messages`` and unreadable records to ``<out_dir>/quarantine``, both new."""
+    restore_messages(records).write.parquet(f"{out_dir}/messages")
+    unreadable_backups(records).write.parquet(f"{out_dir}/quarantine")

@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shapecast.plans import files, forecast, messages, reports, text, ticks, timewindows
+from shapecast.plans import feeds, files, forecast, messages, reports, text, ticks, timewindows
 from shapecast.plans.forecast import ForecastConfig
 from shapecast.plans.incremental import upsert_latest
 from shapecast.sources.topics import PRICE_CHUNK_SCHEMA, TICK_FILE_SCHEMA, read_table, read_topic_table, stream_table, stream_topic_table
@@ -322,3 +322,33 @@ def forecast_float32_parity(spark, d):
     from shapecast.plans.parity import forecast_float32_parity as parity
 
     return parity(_ticks(spark, d), ForecastConfig())
+
+
+def tick_price_bars(spark, d):
+    """One-minute price bars per instrument, kept by a stream that corrects them when late ticks arrive."""
+    return jobs.price_bar_stream(stream_topic_table(spark, d, "tick_feed"), jobs.scratch_location(spark, "price-bars"))
+
+
+def tick_gap_report(spark, d):
+    """Per instrument, the times of over ten minutes without a tick."""
+    return feeds.feed_gaps(_ticks(spark, d), 600)
+
+
+def tick_topic_without_resends(spark, d):
+    """The first send of every tick record and how often it was sent."""
+    return feeds.first_sends(_ticks(spark, d))
+
+
+def forecast_hit_rate_by_threshold(spark, d):
+    """Per instrument and threshold, how often the favoured direction came true."""
+    return forecast.forecast_hit_rates(_ticks(spark, d), (0.5, 0.7, 0.9, 0.95), ForecastConfig())
+
+
+def pattern_search_across_instruments(spark, d):
+    """Which other instruments had the shape of FX:KOVRAL.SP's last ten prices, and what followed."""
+    return forecast.search_shape(_ticks(spark, d), "FX:KOVRAL.SP", ForecastConfig())
+
+
+def message_backup_restore(spark, d):
+    """The messages in the published backup records, as a typed table."""
+    return messages.restore_messages(export_backups_json(spark, d))

@@ -15,6 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shapecast.plans.feeds import BAR_PART_SCHEMA, bar_parts, merge_bars
 from shapecast.plans.forecast import ForecastConfig
 from shapecast.plans.incremental import forecast_increment, run_load, window_increment
 from shapecast.plans.reports import forecast_records, write_report
@@ -65,6 +66,16 @@ def live_forecast_stream(raw: DataFrame, location: str, cfg: ForecastConfig = Fo
     return forecast_records(stream_forecasts(raw, location, cfg), ["partition", "offset"])
 
 
+def price_bar_stream(raw: DataFrame, location: str, seconds: int = 60) -> DataFrame:
+    """Price bars of everything that has arrived; each micro-batch stores what it adds to the bars, late ticks included."""
+
+    def store(batch: DataFrame, number: int) -> None:
+        bar_parts(batch, seconds).write.mode("overwrite").parquet(f"{location}/out/load={number}")
+
+    raw.writeStream.foreachBatch(store).option("checkpointLocation", f"{location}/checkpoint").trigger(availableNow=True).start().awaitTermination()
+    return merge_bars(read_batches(raw.sparkSession, f"{location}/out", BAR_PART_SCHEMA))
+
+
 def text_passthrough_stream(raw: DataFrame) -> DataFrame:
     """Every non-empty payload of the text topic, unchanged."""
     return non_empty_text(raw)
