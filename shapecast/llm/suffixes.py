@@ -24,7 +24,7 @@ from shapecast.llm.texts import BYTE_VALUES, mix, prefix_sums, span_hashes
 LENGTH = 200
 CORE = 100
 WIDE_GROUP = 256
-SORTED_BYTES = 1 << 20
+SORTED_BYTES = 1 << 19
 REPEATED, SENT, WIDE = 1, 2, 4
 SEVERAL, DOUBLED = np.uint64(1), np.uint64(2)
 
@@ -273,7 +273,7 @@ def remove_repeated_strings(docs: DataFrame, key: str = "doc_id", widest: int =
             return
         found, raw = _stretches(docs)
         fate = answers_for(answers, 0)
-        edges = np.zeros(len(raw) + 1, np.int32)
+        edges = np.zeros(len(raw) + 1, np.int16)  # at most LENGTH strings of each kind cover a byte
         whole = np.flatnonzero(fate[found.index] & REPEATED)
         np.add.at(edges, found.first[whole], 1)
         np.add.at(edges, found.last[whole] + LENGTH, -1)
@@ -283,7 +283,7 @@ def remove_repeated_strings(docs: DataFrame, key: str = "doc_id", widest: int =
         for at in (single, wide):
             np.add.at(edges, at, 1)
             np.add.at(edges, at + LENGTH, -1)
-        gone = np.cumsum(edges[:-1]) > 0
+        gone = np.cumsum(edges, dtype=np.int16, out=edges)[:-1] > 0
         data, before, keys = np.frombuffer(raw, np.uint8), 0, docs.column("key")
         for texts in slices(docs):
             spans = [(before + a, before + b) for a, b in zip(texts.bounds[:-1].tolist(), texts.bounds[1:].tolist(), strict=True)]
