@@ -152,7 +152,8 @@ def _stretches(docs: pa.Table) -> tuple[_Stretches, bytes]:
             first = np.flatnonzero(opens)
             last = np.flatnonzero(inside & np.append(opens[1:] | ~inside[1:], True))
             content = span_hashes(sums, first, last + LENGTH) & ~np.uint64(3)
-            found.append((first + before, last + before, least[first], content | np.where(np.isin(least[first], twice), DOUBLED, np.uint64(0))))
+            # Smallest hashes crowd at the low end; mixed again, groups spread evenly over the buckets.
+            found.append((first + before, last + before, mix(least[first]), content | np.where(np.isin(least[first], twice), DOUBLED, np.uint64(0))))
         before += size
     columns = [np.concatenate(x) for x in zip(*found, strict=True)] if found else [np.zeros(0, t) for t in (np.int64, np.int64, np.uint64, np.uint64)]
     return _Stretches(*columns), b"".join(raws)
