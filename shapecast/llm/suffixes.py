@@ -244,7 +244,7 @@ def remove_repeated_strings(docs: DataFrame, key: str = "doc_id", widest: int =
     since a cut may fall inside a character. Rows that repeat are each other's copies. Groups of more than
     ``widest`` different stretches are compared by hash.
     """
-    shared = exchange(docs, key, buckets_per_partition=2)
+    shared = exchange(docs, key, buckets_per_partition=0.5)
     buckets = shared.buckets
 
     def ask_groups(docs: pa.Table, _: None) -> Iterator[dict]:
