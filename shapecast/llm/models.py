@@ -17,20 +17,34 @@ def fold(key: Column, folds: int) -> Column:
     return F.crc32(F.coalesce(key.cast("string"), F.lit("")).cast("binary")) % folds
 
 
-def bounded_sample(rows: DataFrame, label: str, most: int) -> list[tuple[bytes, object]]:
-    """Up to about ``most`` (text, label) rows of each label, chosen by a hash of the text.
+def draw(rows: DataFrame, label: str, by: str, most: int) -> DataFrame:
+    """About ``most`` rows of each label, or all of a label that has fewer, chosen by a hash of column ``by``.
 
-    The chosen share of a label follows from its count, so the sample is bounded
+    The chosen share of a label follows from its count, so the number of rows is bounded
     whatever the size of the table, and reruns choose the same rows.
     """
-    rows = rows.where(F.col(label).isNotNull() & F.col("text").isNotNull()).select("text", F.col(label).alias("label"))
-    counts = {r["label"]: r["n"] for r in rows.groupBy("label").agg(F.count("*").alias("n")).collect()}
+    counts = {r[label]: r["n"] for r in rows.groupBy(label).agg(F.count("*").alias("n")).collect()}
     if not counts:
-        return []
+        return rows
     share = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, min(1.0, most / n))])
-    draw = F.pmod(F.xxhash64("text", F.lit(17)), F.lit(1 << 30)) / float(1 << 30)
-    chosen = rows.where(draw < share[F.col("label")])
-    found = [((r["text"] or "").encode(), r["label"]) for r in chosen.toLocalIterator()]
+    return rows.where(F.pmod(F.xxhash64(by, F.lit(17)), F.lit(1 << 30)) / float(1 << 30) < share[F.col(label)])
+
+
+def labelled_texts(docs: DataFrame, labels: DataFrame, key: str, label: str, most: int = 5000) -> DataFrame:
+    """(key, text, label) of the documents of about ``most`` keys of each label.
+
+    The keys are chosen before any text is read, so their number is bounded, they can be sent to
+    every task and the texts stay where they are. Null keys and labels take no part; a label given
+    twice to one key counts once.
+    """
+    known = labels.where(F.col(key).isNotNull() & F.col(label).isNotNull()).select(key, label).distinct()
+    return docs.select(key, "text").join(F.broadcast(draw(known, label, key, most)), key)
+
+
+def bounded_sample(rows: DataFrame, label: str, most: int) -> list[tuple[bytes, object]]:
+    """Up to about ``most`` (text, label) rows of each label, chosen by a hash of the text."""
+    rows = rows.where(F.col(label).isNotNull() & F.col("text").isNotNull()).select("text", F.col(label).alias("label"))
+    found = [(r["text"].encode(), r["label"]) for r in draw(rows, "label", "text", most).toLocalIterator()]
     return sorted(found, key=lambda r: (str(r[1]), r[0]))
 
 

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shapecast.llm.contamination import find_contamination
 from shapecast.llm.language import identify_languages
 from shapecast.llm.mixture import mix_sources
-from shapecast.llm.models import fold, score_texts
+from shapecast.llm.models import fold, labelled_texts, score_texts
 from shapecast.llm.passages import remove_repeated_passages
 from shapecast.llm.quality import score_quality
 from shapecast.llm.search import search, whole_vectors
@@ -18,16 +18,16 @@ from shapecast.llm.texts import read_documents, word_counts
 from shapecast.llm.toxicity import score_toxicity
 
 
-def _labelled(spark: SparkSession, tables_dir: str, label: str) -> DataFrame:
-    """Documents joined with their non-null labels; a document labelled twice counts twice."""
-    labels = spark.read.parquet(f"{tables_dir}/labels.parquet").where(F.col(label).isNotNull())
-    return read_documents(spark, tables_dir).select("doc_id", "text").join(labels.select("doc_id", label), "doc_id")
+def _labelled(spark: SparkSession, tables_dir: str, label: str, learned: Column) -> DataFrame:
+    """Texts of a bounded number of documents with a non-null label, among those that meet ``learned``."""
+    labels = spark.read.parquet(f"{tables_dir}/labels.parquet").where(learned)
+    return labelled_texts(read_documents(spark, tables_dir), labels, "doc_id", label)
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document, learned from four fifths of the labelled ones."""
     docs = read_documents(spark, tables_dir).select("doc_id", (fold(F.col("doc_id"), 5) == 0).alias("held_out"), "text")
-    labelled = _labelled(spark, tables_dir, "toxic").where(fold(F.col("doc_id"), 5) != 0)
+    labelled = _labelled(spark, tables_dir, "toxic", fold(F.col("doc_id"), 5) != 0)
     return score_toxicity(docs, labelled).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
@@ -41,7 +41,7 @@ def language_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality of every document, learned from three quarters of the labelled ones."""
     docs = read_documents(spark, tables_dir).select("doc_id", (fold(F.col("doc_id"), 4) == 2).alias("held_out"), "text")
-    labelled = _labelled(spark, tables_dir, "quality").where(fold(F.col("doc_id"), 4) != 2)
+    labelled = _labelled(spark, tables_dir, "quality", fold(F.col("doc_id"), 4) != 2)
     return score_quality(docs, labelled).withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
 
 

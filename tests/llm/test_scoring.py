@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shapecast.llm import language, quality, toxicity
+from shapecast.llm.models import labelled_texts
 from shapecast.llm.queries import language_labels, quality_scores, toxicity_scores
 
 ODD = [(1, None), (2, ""), (3, "12 !?"), (4, "word " * 40_000), (None, "plain words"), (5, "plain words"), (5, "plain words")]
@@ -45,3 +46,14 @@ def test_odd_texts_have_defined_scores(spark):
         assert len(score(docs, labelled.limit(0)).collect()) == len(ODD)
     kept = language.keep_known_languages(docs.union(labelled.select(F.lit(9).cast("long"), "text")).withColumn("lang", F.lit("x")), labelled)
     assert kept.columns == ["doc_id", "text", "lang"] and kept.where("doc_id = 9").count() == 60
+
+
+def test_labelled_texts_are_bounded_and_whole_below_the_bound(spark):
+    docs = spark.range(2000).selectExpr("id as doc_id", "concat('text ', id) as text", "'x' as quality")
+    labels = spark.range(2000).selectExpr("id as doc_id", "cast(id < 40 as int) as quality")
+    odd = spark.createDataFrame([(None, 1), (5, None), (3, 1), (99999, 1)], "doc_id long, quality int")
+    found = labelled_texts(docs, labels.union(odd), "doc_id", "quality", 100).collect()
+    assert sorted(r["doc_id"] for r in found if r["quality"] == 1) == list(range(40))
+    assert 50 < sum(r["quality"] == 0 for r in found) < 150
+    assert all(r["text"] == f"text {r['doc_id']}" for r in found)
+    assert labelled_texts(docs, labels.limit(0), "doc_id", "quality").count() == 0
