@@ -141,7 +141,7 @@ def _stretches(docs: pa.Table) -> tuple[_Stretches, bytes]:
             least = _sliding(cores, width, np.minimum)
             padded = np.concatenate((np.zeros(width - 1, np.uint64), least, np.zeros(width - 1, np.uint64)))
             chosen = np.flatnonzero(_sliding(padded, width, np.maximum) == cores)
-            twice = np.unique(cores[chosen[1:]][(np.diff(chosen) < width) & (cores[chosen[1:]] == cores[chosen[:-1]])])
+            twice = np.unique(cores[chosen[1:]][(np.diff(chosen) <= width) & (cores[chosen[1:]] == cores[chosen[:-1]])])
             valid = np.zeros(len(least) + 1, np.int32)
             long = np.flatnonzero(np.diff(texts.bounds) >= LENGTH)
             np.add.at(valid, texts.bounds[long], 1)

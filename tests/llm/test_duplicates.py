@@ -81,6 +81,14 @@ def test_strings_that_occur_again_go(spark, corpus, widest):
     assert remove_repeated_strings(frame.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("period", [100, 101, 102])
+def test_a_line_that_repeats_in_one_text_goes(spark, period):
+    rng = random.Random(period)
+    line = "".join(rng.choice("abcdefgh") for _ in range(period - 1)) + "\n"
+    row = remove_repeated_strings(spark.createDataFrame([(1, line * 4), (2, "other")], SCHEMA)).where("doc_id = 1").first()
+    assert (row["n_bytes"], row["n_removed"]) == (4 * period, 4 * period)
+
+
 def test_suffix_array_finds_all_repeats():
     rng = random.Random(1)
     for letters in (b"a", b"ab\0\xff", b"abc") * 10:
