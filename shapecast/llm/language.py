@@ -1,6 +1,7 @@
 """Language identification with bit-sliced Bloom filters over byte n-grams.
 
-Each slot of the filter holds one bit per language. Looking an n-gram up ANDs the
+Each slot of the filter holds one bit per language, in as many 64-bit words as the
+languages need. Looking an n-gram up ANDs the
 slots of its hashes, which yields every language that contains it in one step. A
 text's n-grams are counted per language, the hits expected from false positives
 are taken off, and the language with the largest corrected share wins.
@@ -45,7 +46,7 @@ def ngrams(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class LanguageFilter:
-    """``slots[s]`` holds a bit for each language that has an n-gram hashing to slot s."""
+    """``slots[w, s]`` holds a bit for each of the languages from 64 w on that has an n-gram hashing to slot s."""
 
     languages: list[str]
     slots: np.ndarray
@@ -56,15 +57,13 @@ class LanguageFilter:
     def fit(cls, samples: list[tuple[bytes, str]], size: int = 4, slots: int = 1 << 19, hashes: int = 2, share: float = 0.25) -> LanguageFilter:
         """Store an n-gram for a language if its frequency there reaches ``share`` of its highest in any language.
 
-        The filter's memory is ``slots`` words of 64 bits, whatever the sample.
+        The filter's memory is ``slots`` words of 64 bits for every 64 languages, whatever the sample.
         """
         by = defaultdict(list)
         for text, language in samples:
             by[language].append(text)
         languages = sorted(by)
-        if len(languages) > 64:
-            raise ValueError("a slot holds at most 64 languages")
-        out = cls(languages, np.zeros(slots, np.uint64), hashes, size)
+        out = cls(languages, np.zeros((-(-len(languages) // 64), slots), np.uint64), hashes, size)
         counts = []
         for language in languages:
             grams = [ngrams(t, size)[0] for t in text_slices(pa.array(by[language], pa.large_binary()))]
@@ -76,27 +75,29 @@ class LanguageFilter:
         for seen, rate in counts:
             at = np.searchsorted(every, seen)
             highest[at] = np.maximum(highest[at], rate)
-        for bit, (seen, rate) in enumerate(counts):
+        for i, (seen, rate) in enumerate(counts):
             stored = seen[rate >= share * highest[np.searchsorted(every, seen)]]
             for k in range(hashes):
-                np.bitwise_or.at(out.slots, out._slot(stored, k), np.uint64(1 << bit))
+                np.bitwise_or.at(out.slots[i // 64], out._slot(stored, k), np.uint64(1 << i % 64))
         return out
 
     def _slot(self, grams: np.ndarray, k: int) -> np.ndarray:
-        return ((grams >> np.uint64(20 * k)) & np.uint64(len(self.slots) - 1)).astype(np.int64)
+        return ((grams >> np.uint64(20 * k)) & np.uint64(self.slots.shape[1] - 1)).astype(np.int64)
 
     def predict(self, texts: Texts) -> dict[str, list]:
         grams, owner = ngrams(texts, self.size)
-        masks = self.slots[self._slot(grams, 0)]
-        for k in range(1, self.hashes):
-            masks &= self.slots[self._slot(grams, k)]
+        at = [self._slot(grams, k) for k in range(self.hashes)]
         total = np.bincount(owner, minlength=len(texts))
         rates = np.zeros((len(self.languages), len(texts)))
-        for bit in range(len(self.languages)):
-            bits = (self.slots >> np.uint64(bit)) & np.uint64(1)
-            false = float(bits.mean()) ** self.hashes
-            hits = np.bincount(owner, ((masks >> np.uint64(bit)) & np.uint64(1)).astype(float), len(texts))
-            rates[bit] = np.clip((hits / np.maximum(total, 1) - false) / max(1 - false, 1e-9), 0, 1)
+        for word, slots in enumerate(self.slots):
+            masks = slots[at[0]]
+            for other in at[1:]:
+                masks &= slots[other]
+            for bit in range(min(64, len(self.languages) - 64 * word)):
+                bits = (slots >> np.uint64(bit)) & np.uint64(1)
+                false = float(bits.mean()) ** self.hashes
+                hits = np.bincount(owner, ((masks >> np.uint64(bit)) & np.uint64(1)).astype(float), len(texts))
+                rates[64 * word + bit] = np.clip((hits / np.maximum(total, 1) - false) / max(1 - false, 1e-9), 0, 1)
         raw = texts.data.tobytes()
         names, scores = [], []
         for i in range(len(texts)):

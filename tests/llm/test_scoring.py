@@ -48,6 +48,15 @@ def test_odd_texts_have_defined_scores(spark):
     assert kept.columns == ["doc_id", "text", "lang"] and kept.where("doc_id = 9").count() == 60
 
 
+def test_more_languages_than_bits_in_a_word_are_told_apart(spark):
+    # Made up for the test: 130 languages of one long word each.
+    words = {f"l{i:03}": "".join(chr(97 + (i * k + k * k) % 26) for k in range(1, 25)) + chr(97 + i // 26) * 5 for i in range(130)}
+    rows = [(name, f"{word} {word}") for name, word in words.items() for _ in range(3)]
+    docs = spark.createDataFrame(rows, "lang string, text string")
+    found = language.identify_languages(docs, docs).collect()
+    assert len(found) == 390 and all(r["lang"] == r["lang_pred"] for r in found)
+
+
 def test_labelled_texts_are_bounded_and_whole_below_the_bound(spark):
     docs = spark.range(2000).selectExpr("id as doc_id", "concat('text ', id) as text", "'x' as quality")
     labels = spark.range(2000).selectExpr("id as doc_id", "cast(id < 40 as int) as quality")
