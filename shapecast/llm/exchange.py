@@ -1,6 +1,7 @@
 """Asking, for many hashes of spans of text, where else they occur.
 
-Documents are cut into parts by ranges of their key. A part asks about each of its
+Documents are dealt to parts by a hash of key and text, so that neither rows without a key
+nor rows that share one pile up. A part asks about each of its
 distinct hashes once: sorted hashes travel to their bucket in one packed row, the bucket
 compares what the parts sent, and one answer per hash travels back. However often a
 span occurs, it costs a bucket at most one entry per part. Parts are sorted the same way
@@ -13,7 +14,6 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -58,20 +58,14 @@ def _sorted(docs: pa.Table) -> pa.Table:
 
 
 def exchange(docs: DataFrame, key: str, buckets_per_partition: float = 1) -> Exchange:
-    """Cut ``docs`` (read as ``key`` and ``text``) into parts that follow the order of ``key``; a null key comes last.
+    """Deal ``docs`` (read as ``key`` and ``text``) to parts; only rows alike in both always share one.
 
     A part sends a row to each bucket, as a task sends a block to each partition of a
     shuffle, so both numbers stay close to the number of shuffle partitions.
     """
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    parts = PARTS_PER_PARTITION * partitions
-    cuts = np.unique(docs.approxQuantile(key, [i / parts for i in range(1, parts)], 0.2 / parts) or [0.0])
-
-    @F.pandas_udf("int")
-    def part_of(keys: pd.Series) -> pd.Series:
-        return pd.Series(np.searchsorted(cuts, keys.fillna(np.inf).to_numpy(float), "right").astype(np.int32))
-
-    rows = docs.select(part_of(F.col(key).cast("double")).alias("part"), F.col(key).cast("long").alias("key"), "text")
+    rows = docs.select(F.col(key).cast("long").alias("key"), "text")
+    rows = rows.select(F.pmod(F.xxhash64("key", "text"), F.lit(PARTS_PER_PARTITION * partitions)).cast("int").alias("part"), "key", "text")
     return Exchange(rows, max(1, round(buckets_per_partition * partitions)))
 
 

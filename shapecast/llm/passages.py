@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from shapecast.llm.exchange import Exchange, answers_for, exchange, hashes_in, questions, resolve, slices
+from shapecast.llm.exchange import Exchange, answers_for, exchange, from_planes, hashes_in, questions, resolve, slices
 from shapecast.llm.texts import Words, prefix_sums, runs_within, span_hashes, words_of
 
 PERIOD, COVER = 7, (0, 1, 3)
@@ -23,67 +23,73 @@ LENGTH = 13
 ANCHOR = LENGTH - PERIOD + 1
 
 
-EARLIER, LATER = 1, 2
-
-
 def in_other_parts(rows: list[dict]) -> list[np.ndarray]:
-    """For each hash, bits that tell whether a part before or after its own asked about it too."""
+    """For each hash, whether another part asked about it too."""
     sizes = [r["size"] for r in rows]
     hashes = np.concatenate([hashes_in(r) for r in rows])
     order = np.argsort(hashes, kind="stable")
     same = hashes[order[1:]] == hashes[order[:-1]]
-    where = np.zeros(len(hashes), np.uint8)
-    where[order[1:]] += np.where(same, EARLIER, 0).astype(np.uint8)
-    where[order[:-1]] += np.where(same, LATER, 0).astype(np.uint8)
-    return np.split(where, np.cumsum(sizes)[:-1])
+    several = np.zeros(len(hashes), bool)
+    several[order[1:]] = same
+    several[order[:-1]] |= same
+    return np.split(several, np.cumsum(sizes)[:-1])
+
+
+def under_smaller_keys(rows: list[dict]) -> list[np.ndarray]:
+    """For each hash, whether another part has it under a smaller key than the smallest of its own part."""
+    sizes = [r["size"] for r in rows]
+    distinct, index = np.unique(np.concatenate([hashes_in(r) for r in rows]), return_inverse=True)
+    keys = np.concatenate([from_planes(r["extra"], np.int64) for r in rows])
+    least = np.full(len(distinct), np.iinfo(np.int64).max)
+    np.minimum.at(least, index, keys)
+    return np.split(keys > least[index], np.cumsum(sizes)[:-1])
 
 
 class _Spans:
-    """Hashes of spans with the document (by rank of its key in the part) and word position of each."""
+    """Hashes of spans with the key of the document and the word position of each, in order of the keys."""
 
     def __init__(self, found: list[tuple[np.ndarray, np.ndarray, np.ndarray]]):
         hashes, self.owner, self.at = (np.concatenate(x) if found else np.zeros(0, np.uint64) for x in (zip(*found, strict=True) if found else ((), (), ())))
         self.distinct, first, self.index = np.unique(hashes, return_index=True, return_inverse=True)
         self.earliest = self.owner[first]
 
-    def repeated(self, where: np.ndarray) -> np.ndarray:
-        """Whether a document with a smaller key has the span, in this part or an earlier one."""
-        return (where[self.index] & EARLIER > 0) | (self.owner > self.earliest[self.index])
+    def repeated(self, elsewhere: np.ndarray) -> np.ndarray:
+        """Whether a document with a smaller key has the span, in this part or ``elsewhere``."""
+        return (elsewhere[self.index] > 0) | (self.owner > self.earliest[self.index])
 
-    def shared(self, where: np.ndarray) -> np.ndarray:
-        """Whether any other document has the span."""
-        several = where > 0
+    def shared(self, elsewhere: np.ndarray) -> np.ndarray:
+        """Whether a document with another key or in another part has the span."""
+        several = elsewhere > 0
         several[self.index[self.owner > self.earliest[self.index]]] = True
         return several[self.index]
 
 
 def _read(docs: pa.Table) -> tuple[np.ndarray, list[tuple[int, Words, np.ndarray]]]:
-    """Ranks of the keys, and for each slice the words and the sums for hashing spans of them."""
+    """The keys, and for each slice the words and the sums for hashing spans of them."""
     keys = docs.column("key").fill_null(np.iinfo(np.int64).max).to_numpy()
-    ranks = np.cumsum(np.diff(keys, prepend=keys[:1]) != 0)
     parts = []
     for texts in slices(docs):
         words = words_of(texts)
         parts.append((texts.first, words, prefix_sums(words.hashes)))
-    return ranks, parts
+    return keys, parts
 
 
-def _anchors(ranks: np.ndarray, parts: list) -> _Spans:
+def _anchors(keys: np.ndarray, parts: list) -> _Spans:
     found, before = [], 0
     for first, words, sums in parts:
         at = runs_within(words.bounds, ANCHOR)
         owner = np.searchsorted(words.bounds, at, "right") - 1
         covered = np.isin((at - words.bounds[owner]) % PERIOD, COVER)
         at, owner = at[covered], owner[covered]
-        found.append((span_hashes(sums, at, at + ANCHOR), ranks[first + owner], at + before))
+        found.append((span_hashes(sums, at, at + ANCHOR), keys[first + owner], at + before))
         before += len(words.hashes)
     return _Spans(found)
 
 
-def _runs(ranks: np.ndarray, parts: list, anchors: _Spans, where: np.ndarray) -> _Spans:
+def _runs(keys: np.ndarray, parts: list, anchors: _Spans, elsewhere: np.ndarray) -> _Spans:
     """The thirteen-word runs that hold an anchor of several documents."""
     near = np.zeros(sum(len(w.hashes) for _, w, _ in parts) + PERIOD, np.int32)
-    near[anchors.at[anchors.shared(where)].astype(np.int64)] = 1
+    near[anchors.at[anchors.shared(elsewhere)].astype(np.int64)] = 1
     near = np.cumsum(near)
     found, before = [], 0
     for first, words, sums in parts:
@@ -91,7 +97,7 @@ def _runs(ranks: np.ndarray, parts: list, anchors: _Spans, where: np.ndarray) ->
         low = at + before
         at = at[near[low + PERIOD - 1] > np.where(low > 0, near[low - 1], 0)]
         owner = np.searchsorted(words.bounds, at, "right") - 1
-        found.append((span_hashes(sums, at, at + LENGTH), ranks[first + owner], at + before))
+        found.append((span_hashes(sums, at, at + LENGTH), keys[first + owner], at + before))
         before += len(words.hashes)
     return _Spans(found)
 
@@ -111,15 +117,15 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id") -> DataFrame:
 
     def ask_runs(docs: pa.Table, found: pa.Table) -> Iterator[dict]:
         if len(docs):
-            ranks, parts = _read(docs)
-            runs = _runs(ranks, parts, _anchors(ranks, parts), answers_for(found, 0))
-            yield questions(docs.column("part")[0].as_py(), 1, runs.distinct, buckets)
+            ids, parts = _read(docs)
+            runs = _runs(ids, parts, _anchors(ids, parts), answers_for(found, 0))
+            yield questions(docs.column("part")[0].as_py(), 1, runs.distinct, buckets, runs.earliest)
 
     def clean(docs: pa.Table, found: pa.Table) -> Iterator[dict]:
         if not len(docs):
             return
-        ranks, parts = _read(docs)
-        runs = _runs(ranks, parts, _anchors(ranks, parts), answers_for(found, 0))
+        ids, parts = _read(docs)
+        runs = _runs(ids, parts, _anchors(ids, parts), answers_for(found, 0))
         edges = np.zeros(sum(len(w.hashes) for _, w, _ in parts) + LENGTH + 1, np.int32)
         at = runs.at[runs.repeated(answers_for(found, 1))].astype(np.int64)
         np.add.at(edges, at, 1)
@@ -136,5 +142,5 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id") -> DataFrame:
             yield {key: keys.slice(first, len(texts)).to_pylist(), "n_words": counts, "n_removed": removed, "kept": [x.decode() for x in left]}
 
     anchors = resolve(shared.ask(ask_anchors), in_other_parts)
-    runs = resolve(shared.ask(ask_runs, anchors), in_other_parts)
+    runs = resolve(shared.ask(ask_runs, anchors), under_smaller_keys)
     return shared.finish(clean, f"`{key}` long, n_words long, n_removed long, kept string", anchors.union(runs))

@@ -9,6 +9,7 @@ import pytest
 
 from shapecast.llm.components import connected_components
 from shapecast.llm.contamination import find_contamination
+from shapecast.llm.exchange import exchange
 from shapecast.llm.passages import remove_repeated_passages
 from shapecast.llm.similarity import similar_groups
 from shapecast.llm.suffixes import remove_repeated_strings, repeated_starts
@@ -64,6 +65,17 @@ def test_passages_of_earlier_documents_go(spark, corpus):
     assert remove_repeated_passages(frame.limit(0)).count() == 0
 
 
+def test_rows_without_a_key_or_with_the_same_one_are_spread(spark):
+    """They fill many parts, and passages still go by key."""
+    rng = random.Random(9)
+    passage = " ".join(f"p{i}" for i in range(20))
+    rows = [(rng.choice((None, None, 5, 5, 3)), f"{passage} own{i}") for i in range(400)]
+    frame = spark.createDataFrame(rows, SCHEMA)
+    assert exchange(frame, "doc_id").docs.groupBy("part").count().agg({"count": "max"}).first()[0] < 80
+    found = sorted((r["doc_id"] or 0, r["n_removed"]) for r in remove_repeated_passages(frame).collect())
+    assert found == sorted((key or 0, 0 if key == 3 else 20) for key, _ in rows)
+
+
 @pytest.mark.parametrize("widest", [256, 1])
 def test_strings_that_occur_again_go(spark, corpus, widest):
     data = {key: (text or "").encode() for key, text in corpus}
