@@ -51,11 +51,11 @@ def bounded_sample(rows: DataFrame, label: str, most: int) -> list[tuple[bytes,
 def score_texts(rows: DataFrame, scorer: Callable[[Texts], dict[str, np.ndarray | list]], fields: str) -> DataFrame:
     """Replace the ``text`` column by the columns that ``scorer`` returns for each slice of texts.
 
-    ``fields`` names them as DDL, e.g. ``"score double"``.
+    ``fields`` names them as DDL, e.g. ``"score double"``. Columns of ``rows`` with these names are replaced.
     """
-    kept = [c for c in rows.columns if c != "text"]
-    schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema if f.name != "text"] + [fields])
     added = [f.split()[0] for f in fields.split(",")]
+    kept = [c for c in rows.columns if c not in ("text", *added)]
+    schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema if f.name in kept] + [fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

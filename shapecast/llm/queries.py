@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shapecast.llm.alignment import align_tokens, rate_links
 from shapecast.llm.contamination import find_contamination
+from shapecast.llm.filters import audit_filters, later_copies, measure_texts
 from shapecast.llm.language import identify_languages
 from shapecast.llm.mixture import mix_sources
 from shapecast.llm.models import fold, labelled_texts, score_texts
@@ -15,7 +19,9 @@ from shapecast.llm.search import search, whole_vectors
 from shapecast.llm.similarity import similar_groups
 from shapecast.llm.suffixes import remove_repeated_strings
 from shapecast.llm.texts import read_documents, word_counts
+from shapecast.llm.token_counts import count_tokens
 from shapecast.llm.toxicity import score_toxicity
+from shapecast.plans.staging import materialize
 
 
 def _labelled(spark: SparkSession, tables_dir: str, label: str, learned: Column) -> DataFrame:
@@ -81,3 +87,38 @@ def string_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near copies of every document, named by its smallest id."""
     return similar_groups(read_documents(spark, tables_dir)).withColumnRenamed("component", "component_id")
+
+
+def token_counts(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Bytes and tokens of every document, and which documents have over 512 tokens."""
+    path = f"{tokenizers or os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
+    counts = count_tokens(read_documents(spark, tables_dir).select("doc_id", "text"), path)
+    return counts.withColumn("over_limit", F.col("n_tokens") > 512)
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five filters remove from each source in every order, and how many good and toxic documents that costs.
+
+    A removes texts of under 200 words, B those with less than half as many distinct words as words, C those with over 2 % capitals,
+    D those with a symbol, E those that a document with a smaller id has too. A document with several labels of a kind counts as 1 if one of them is.
+    """
+    docs = read_documents(spark, tables_dir).select("doc_id", F.coalesce("source", F.lit("")).alias("part"), "text")
+    measured = measure_texts(docs.withColumn("same", F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256))))
+    fails = [F.col("words") < 200, 100 * F.col("distinct_words") < 50 * F.col("words"), 100 * F.col("capitals") > 2 * F.col("points"), F.col("symbols") > 0]
+    bits = sum((f.cast("int") * (1 << i) for i, f in enumerate(fails)), F.lit(0))
+    rows = measured.withColumn("fail", bits).groupBy("doc_id", "part", "same", "fail").agg(F.count("*").alias("n"))
+    labels = spark.read.parquet(f"{tables_dir}/labels.parquet").groupBy("doc_id")
+    labels = labels.agg(*[F.coalesce(F.max(F.col(c) == 1), F.lit(False)).alias(c) for c in ("quality", "toxic")])
+    rows = later_copies(rows.join(labels, "doc_id", "left").fillna(False, ["quality", "toxic"]), "same", "doc_id", "n")
+    counted = [F.when(F.col(c), F.col("n")).otherwise(0).alias(name) for c, name in (("quality", "good"), ("toxic", "toxic"))]
+    return audit_filters(rows.select("part", (F.col("fail") + F.col("copied").cast("int") * 16).alias("fail"), "n", *counted), "ABCDE")
+
+
+def token_alignment(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece tokenizer line up in every document."""
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    pair = f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model"
+    aligned = align_tokens(read_documents(spark, tables_dir).select("doc_id", "text"), *pair)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    aligned = materialize(aligned.select("doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), digest, "links"))
+    return rate_links(aligned, *pair)
