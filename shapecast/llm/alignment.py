@@ -29,6 +29,13 @@ CACHED = 1_000_000
 """Pieces that a worker process keeps for each tokenizer before it starts anew."""
 
 
+ALIGNED = 1 << 18
+"""Text bytes that a task aligns at a time."""
+
+RATED = 250
+"""Documents whose links are looked up at a time."""
+
+
 class TokenCache:
     """Tokens of pieces of text; a piece is encoded when it is first met."""
 
@@ -185,7 +192,7 @@ def align_tokens(docs: DataFrame, left: str, right: str) -> DataFrame:
     """
     a, b = read_file(left).decode(), read_file(right)
     spaced = docs.withColumn("text", F.concat(F.lit(" "), F.coalesce("text", F.lit(""))))
-    return score_texts(spaced, lambda texts: _align(texts, a, b), "n_a long, n_b long, n_groups long, groups string, links array<int>")
+    return score_texts(spaced, lambda texts: _align(texts, a, b), "n_a long, n_b long, n_groups long, groups string, links array<int>", ALIGNED)
 
 
 def link_tokens(left: str, right: str) -> tuple[np.ndarray, np.ndarray]:
@@ -213,11 +220,13 @@ def rate_links(aligned: DataFrame, left: str, right: str) -> DataFrame:
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, best = table.value
-        for batch in batches:
-            links = batch.column("links")
-            ends = np.append(0, np.cumsum(links.value_lengths().to_numpy(zero_copy_only=False)))
-            ids = links.flatten().to_numpy()
-            sums = [np.diff(np.append(0, np.cumsum(x[ids], dtype=np.int64))[ends]) for x in (best, counts)]
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), *map(pa.array, sums)], names=[*kept, "n_best", "count_sum"])
+        for whole in batches:
+            for at in range(0, whole.num_rows, RATED):
+                batch = whole.slice(at, RATED)
+                links = batch.column("links")
+                ends = np.append(0, np.cumsum(links.value_lengths().to_numpy(zero_copy_only=False)))
+                ids = links.flatten().to_numpy()
+                sums = [np.diff(np.append(0, np.cumsum(x[ids], dtype=np.int64))[ends]) for x in (best, counts)]
+                yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), *map(pa.array, sums)], names=[*kept, "n_best", "count_sum"])
 
     return aligned.select(*kept, "links").mapInArrow(rate, schema)

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shapecast.llm.texts import Texts, text_slices
+from shapecast.llm.texts import SLICE_BYTES, Texts, text_slices
 
 
 def fold(key: Column, folds: int) -> Column:
@@ -48,7 +48,7 @@ def bounded_sample(rows: DataFrame, label: str, most: int) -> list[tuple[bytes,
     return sorted(found, key=lambda r: (str(r[1]), r[0]))
 
 
-def score_texts(rows: DataFrame, scorer: Callable[[Texts], dict[str, np.ndarray | list]], fields: str) -> DataFrame:
+def score_texts(rows: DataFrame, scorer: Callable[[Texts], dict[str, np.ndarray | list]], fields: str, slice_bytes: int = SLICE_BYTES) -> DataFrame:
     """Replace the ``text`` column by the columns that ``scorer`` returns for each slice of texts.
 
     ``fields`` names them as DDL, e.g. ``"score double"``. Columns of ``rows`` with these names are replaced.
@@ -59,7 +59,7 @@ def score_texts(rows: DataFrame, scorer: Callable[[Texts], dict[str, np.ndarray
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for texts in text_slices(batch.column("text")):
+            for texts in text_slices(batch.column("text"), slice_bytes):
                 part = batch.slice(texts.first, len(texts))
                 found = scorer(texts)
                 yield pa.RecordBatch.from_arrays([*(part.column(c) for c in kept), *(pa.array(found[c]) for c in added)], names=[*kept, *added])

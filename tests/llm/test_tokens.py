@@ -111,9 +111,7 @@ def test_empty_table_and_readable_groups(spark, folder):
     pair = f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model"
     docs = spark.createDataFrame([("hello",), (None,)], "text string").withColumn("links", F.lit(1))
     rows = alignment.align_tokens(docs, *pair).collect()
-    a = Tokenizer.from_file(pair[0])
-    b = sentencepiece.SentencePieceProcessor(model_file=pair[1])
-    assert [r["groups"] for r in rows] == [f"{a.token_to_id('Ġhello')}|{b.piece_to_id('▁hello')}", ""]
+    assert [r["groups"] for r in rows] == ["23748|6312,28709", ""]  # " hello" against " hell" and "o"
     assert alignment.rate_links(alignment.align_tokens(docs.limit(0), *pair), *pair).collect() == []
 
 
