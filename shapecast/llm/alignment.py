@@ -25,7 +25,7 @@ from shapecast.llm.models import score_texts
 from shapecast.llm.texts import Texts
 from shapecast.llm.tokens import ByteTokenizer, PieceTokenizer, byte_tokenizer, piece_hashes, piece_tokenizer, pieces_at, read_file
 
-CACHED = 1_000_000
+CACHED = 1 << 18
 """Pieces that a worker process keeps for each tokenizer before it starts anew."""
 
 

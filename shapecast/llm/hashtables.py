@@ -32,7 +32,7 @@ class HashTable:
         if 2 * self.used > len(self.hashes):
             old = self.hashes != 0
             hashes, values = np.append(self.hashes[old], hashes), np.append(self.values[old], values)
-            room = 1 << int(4 * self.used).bit_length()
+            room = 1 << int(2 * self.used).bit_length()
             self.hashes, self.values = np.zeros(room, np.uint64), np.zeros(room, np.int32)
         step = 0
         while len(hashes):
