@@ -12,9 +12,38 @@ folder; a local-mode session without one gets a scratch folder of its own.
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+_staged = threading.local()
+
+
+def file_system(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path as it takes it."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller made in this run."""
+    fs, hadoop_path = file_system(spark, path)
+    fs.delete(hadoop_path, True)
+
+
+@contextmanager
+def staged_until_done(spark: SparkSession) -> Iterator[None]:
+    """Removes the tables that this thread stages inside the block when it ends; their results must be written by then."""
+    outer, _staged.folders = getattr(_staged, "folders", None), []
+    try:
+        yield
+    finally:
+        for folder in _staged.folders:
+            remove_folder(spark, folder)
+        _staged.folders = outer
 
 
 def checkpoint_dir(df: DataFrame) -> str:
@@ -43,6 +72,8 @@ def materialize(df: DataFrame) -> DataFrame:
     if df.isStreaming:
         return df
     path = f"{checkpoint_dir(df).rstrip('/')}/stage-{uuid.uuid4().hex}"
+    if getattr(_staged, "folders", None) is not None:
+        _staged.folders.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

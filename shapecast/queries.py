@@ -21,6 +21,13 @@ from shapecast.streaming import jobs
 # The backup time of a run is passed in by the caller; this fixed value keeps runs comparable.
 BACKUP_TIME = dt.datetime(2026, 3, 9, 0, 0, 0)
 
+# Chart shapes that traders watch for, as ten prices in order; only their proportions matter.
+SHAPES = {
+    "double_bottom": (4, 2, 0, 1, 2, 2, 1, 0, 2, 4),
+    "double_top": (0, 2, 4, 3, 2, 2, 3, 4, 2, 0),
+    "head_and_shoulders": (0, 2, 1, 3, 5, 5, 3, 1, 2, 0),
+}
+
 
 def _ticks(spark: SparkSession, d: str) -> DataFrame:
     return read_topic_table(spark, d, "tick_feed")
@@ -282,6 +289,16 @@ def live_forecast_stream(spark, d):
     return jobs.live_forecast_stream(stream_topic_table(spark, d, "tick_feed"), jobs.scratch_location(spark, "live-forecast"))
 
 
+def forecast_outcome_stream(spark, d):
+    """Whether each live forecast's favoured direction came true, published once enough prices have followed."""
+    return jobs.forecast_outcome_stream(stream_topic_table(spark, d, "tick_feed"), jobs.scratch_location(spark, "outcomes"))
+
+
+def shape_alert_stream(spark, d):
+    """Every tick at which an instrument's latest ten prices follow a known chart shape."""
+    return jobs.shape_alert_stream(stream_topic_table(spark, d, "tick_feed"), jobs.scratch_location(spark, "shape-alerts"), SHAPES)
+
+
 def text_passthrough_stream(spark, d):
     """Non-empty payloads of the string topic, read as a stream."""
     stream = jobs.text_passthrough_stream(stream_topic_table(spark, d, "text_feed"))

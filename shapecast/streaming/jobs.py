@@ -11,39 +11,55 @@ stopped job resumes from the same checkpoint without loss or repeats.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shapecast.plans.feeds import BAR_PART_SCHEMA, bar_parts, merge_bars
 from shapecast.plans.forecast import ForecastConfig
-from shapecast.plans.incremental import forecast_increment, run_load, window_increment
+from shapecast.plans.incremental import forecast_increment, keep_ticks, match_shapes, settle_forecasts, take_ticks, window_increment
 from shapecast.plans.reports import forecast_records, write_report
-from shapecast.plans.staging import checkpoint_dir
+from shapecast.plans.staging import checkpoint_dir, staged_until_done
+from shapecast.plans.state import LiveState
 from shapecast.plans.text import non_empty_text
 
 FORECAST_SCHEMA = "stock_id string, partition int, offset bigint, n_matches bigint, pct_up double, pct_down double, avg_up double, avg_down double"
 HISTORY_SCHEMA = "stock_id string, partition int, offset bigint, n_slots bigint, history array<double>"
+OUTCOME_SCHEMA = "stock_id string, partition int, offset bigint, favoured string, outcome string, change double, hit boolean"
+ALERT_SCHEMA = "partition int, offset bigint, shape string, stock_id string, r double"
 LINE_SCHEMA = "path string, line_no bigint, line string"
 
 
-def run_increments(raw: DataFrame, location: str, increment, schema: str) -> DataFrame:
-    """Runs ``increment`` (see ``run_load``) over every available micro-batch of a tick stream; returns all output so far.
+def run_increments(raw: DataFrame, location: str, step: Callable[[DataFrame, LiveState], DataFrame], schema: str) -> DataFrame:
+    """Runs ``step`` over every available micro-batch of a topic stream; returns all output so far.
 
-    Each micro-batch is an ordinary distributed job over the kept tail and the new ticks, so an
-    instrument with very many ticks is spread over tasks like in the batch jobs. A
-    batch repeated after a restart overwrites its own output.
+    ``step`` maps a micro-batch and the state that its predecessor left to an output, and leaves the
+    next state. It is an ordinary distributed job, so an instrument with very many ticks is spread
+    over tasks like in the batch jobs. A batch repeated after a restart overwrites its own output.
     """
-    query = (
-        raw.writeStream.foreachBatch(lambda batch, number: run_load(batch, number, location, increment))
-        .option("checkpointLocation", f"{location}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    follow_loads(raw, location, step).trigger(availableNow=True).start().awaitTermination()
     return read_batches(raw.sparkSession, f"{location}/out", schema)
 
 
+def follow_loads(raw: DataFrame, location: str, step: Callable[[DataFrame, LiveState], DataFrame], publish: Callable[[DataFrame], None] | None = None):
+    """A stream writer that runs ``run_load`` on each micro-batch."""
+    state = LiveState(location)
+    return raw.writeStream.foreachBatch(lambda batch, number: run_load(batch, number, state, step, publish)).option("checkpointLocation", f"{location}/checkpoint")
+
+
+def run_load(load: DataFrame, number: int, state: LiveState, step: Callable[[DataFrame, LiveState], DataFrame], publish: Callable[[DataFrame], None] | None = None) -> None:
+    """Process load ``number`` (rising from 0): store its output, hand it to ``publish``, then let its state count."""
+    with staged_until_done(load.sparkSession):
+        state.begin(load.sparkSession, number)
+        output = step(load, state)
+        folder = f"{state.location}/out/load={number}"
+        output.write.mode("overwrite").parquet(folder)
+        if publish:
+            publish(load.sparkSession.read.schema(output.schema).parquet(folder))
+        state.finish()
+
+
 def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The table that micro-batches store under ``path``; empty when none has run yet."""
     spark.createDataFrame([], f"{schema}, load int").write.mode("append").partitionBy("load").parquet(path)
@@ -53,12 +69,54 @@ def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
 def stream_count_window(raw: DataFrame, location: str, history: int = 2000, step: int = 1) -> DataFrame:
     """The live count window: per instrument, on every S-th tick, its last N prices."""
     ForecastConfig(history=history, step=step)
-    return run_increments(raw, location, lambda load, tail: window_increment(load, tail, history, step), HISTORY_SCHEMA)
+
+    def windows(load: DataFrame, state: LiveState) -> DataFrame:
+        new, kept = take_ticks(load, state, history)
+        keep_ticks(new, state, history)
+        return window_increment(new, kept, history, step)
+
+    return run_increments(raw, location, windows, HISTORY_SCHEMA)
+
+
+def forecast_load(cfg: ForecastConfig) -> Callable[[DataFrame, LiveState], DataFrame]:
+    """The step that forecasts a load's firings."""
+
+    def forecast(load: DataFrame, state: LiveState) -> DataFrame:
+        new, kept = take_ticks(load, state, cfg.history)
+        keep_ticks(new, state, cfg.history)
+        return forecast_increment(new, kept, cfg).drop("query_end")
+
+    return forecast
 
 
 def stream_forecasts(raw: DataFrame, location: str, cfg: ForecastConfig = ForecastConfig()) -> DataFrame:
     """Per firing with a match, the forecast summary."""
-    return run_increments(raw, location, lambda load, tail: forecast_increment(load, tail, cfg), FORECAST_SCHEMA)
+    return run_increments(raw, location, forecast_load(cfg), FORECAST_SCHEMA)
+
+
+def forecast_outcome_stream(raw: DataFrame, location: str, cfg: ForecastConfig = ForecastConfig()) -> DataFrame:
+    """Every forecast whose outcome is known: the favoured direction, what happened H prices later, and whether they agree."""
+
+    def settle(load: DataFrame, state: LiveState) -> DataFrame:
+        new, kept = take_ticks(load, state, cfg.history)
+        keep_ticks(new, state, cfg.history)
+        return settle_forecasts(forecast_increment(new, kept, cfg), new, kept, state, cfg.horizon)
+
+    return run_increments(raw, location, settle, OUTCOME_SCHEMA)
+
+
+def shape_alert_stream(raw: DataFrame, location: str, shapes: dict[str, tuple[float, ...]], threshold: float = 0.7) -> DataFrame:
+    """Every usable price at which its instrument's latest prices follow one of ``shapes``, which have the same length."""
+    length = len(next(iter(shapes.values())))
+    if any(len(s) != length for s in shapes.values()):
+        raise ValueError("shapes must have the same length")
+
+    def match(load: DataFrame, state: LiveState) -> DataFrame:
+        new, kept = take_ticks(load, state, length, usable=True)
+        keep_ticks(new, state, length)
+        return match_shapes(new, kept, shapes, threshold)
+
+    return run_increments(raw, location, match, ALERT_SCHEMA)
 
 
 def live_forecast_stream(raw: DataFrame, location: str, cfg: ForecastConfig = ForecastConfig()) -> DataFrame:
@@ -109,13 +167,11 @@ def publish_forecasts(raw: DataFrame, location: str, servers: str, topic: str, c
     keyed by instrument, with the firing tick's partition and offset as headers."""
     from shapecast.sources.topics import position_headers
 
-    def publish(batch: DataFrame, number: int) -> None:
-        run_load(batch, number, location, lambda load, tail: forecast_increment(load, tail, cfg))
-        found = batch.sparkSession.read.schema(FORECAST_SCHEMA).parquet(f"{location}/out/load={number}")
+    def publish(found: DataFrame) -> None:
         records = forecast_records(found, ["partition", "offset"]).select("key", "value", position_headers().alias("headers"))
         records.write.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic).option("includeHeaders", "true").save()
 
-    return raw.writeStream.foreachBatch(publish).option("checkpointLocation", f"{location}/checkpoint").start()
+    return follow_loads(raw, location, forecast_load(cfg), publish).start()
 
 
 def run_updates(stream: DataFrame, location: str, keys: list[str]) -> DataFrame:

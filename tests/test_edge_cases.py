@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shapecast.plans import forecast as fc
 from shapecast.plans import incremental, messages, text, ticks
 from shapecast.plans.files import file_forecast_report
+from shapecast.plans.state import LiveState
 from shapecast.sources.topics import TOPIC_SCHEMA
 from shapecast.streaming import jobs
 from tests import model
@@ -88,8 +89,9 @@ def test_interrupted_merges_and_loads_can_be_repeated(spark, scratch):
     assert {(r["stock_id"], r["offset"]) for r in latest.collect()} == {("a", 9), ("b", 6)}
     cfg = fc.ForecastConfig(history=20, pattern=3, horizon=1)
     raw = _topic(spark, [TICK % (100 + (i * i) % 7) for i in range(40)])
-    for number, load in ((0, "offset < 25"), (1, "offset >= 25"), (1, "offset >= 25")):
-        incremental.run_load(raw.where(load), number, f"{scratch}/loads", lambda new, tail: incremental.forecast_increment(new, tail, cfg))
+    state = LiveState(f"{scratch}/loads")
+    for number, load in ((0, "offset < 25"), (1, "offset >= 20"), (1, "offset >= 20")):
+        jobs.run_load(raw.where(load), number, state, jobs.forecast_load(cfg))
     got = jobs.read_batches(spark, f"{scratch}/loads/out", jobs.FORECAST_SCHEMA)
     assert sorted(r["offset"] for r in got.collect()) == sorted(r["offset"] for r in fc.forecast_ticks(raw, cfg).collect())
 
