@@ -10,17 +10,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shapecast.plans.forecast import ticks_once
+from shapecast.plans.positions import new_records
+from shapecast.plans.staging import materialize
+from shapecast.plans.state import LiveState
 
 _PLACED_PRICE = "struct<ts:timestamp,partition:int,offset:bigint,price:double>"
-BAR_PART_SCHEMA = f"stock_id string, bar_start timestamp, first {_PLACED_PRICE}, last {_PLACED_PRICE}, high double, low double, n_ticks bigint"
+BAR_SCHEMA = f"stock_id string, bar_start timestamp, first {_PLACED_PRICE}, last {_PLACED_PRICE}, high double, low double, n_ticks bigint"
 
 
-def bar_parts(raw: DataFrame, seconds: int = 60) -> DataFrame:
-    """What one load of the topic adds to each instrument's bars; ``merge_bars`` joins the parts of several loads.
+def bar_parts(ticks: DataFrame, seconds: int = 60) -> DataFrame:
+    """What one load of typed ticks adds to each instrument's bars; ``join_parts`` joins the parts of several loads.
 
     Bars are aligned to the epoch. Ticks without a usable price or a timestamp are left out.
     """
-    ticks = ticks_once(raw).filter(F.col("price").isNotNull() & F.col("ts").isNotNull())
+    ticks = ticks.filter(F.col("price").isNotNull() & F.col("ts").isNotNull())
     ticks = ticks.withColumn("bar_start", F.window("ts", f"{seconds} seconds")["start"])
     placed = F.struct("ts", "partition", "offset", "price")
     return ticks.groupBy("stock_id", "bar_start").agg(
@@ -28,11 +31,27 @@ def bar_parts(raw: DataFrame, seconds: int = 60) -> DataFrame:
     )
 
 
-def merge_bars(parts: DataFrame) -> DataFrame:
-    """Open, high, low and close per instrument and bar; a late tick counts in the bar of its own time, whichever load brought it."""
-    bars = parts.groupBy("stock_id", "bar_start").agg(
+def join_parts(parts: DataFrame) -> DataFrame:
+    """One row per instrument and bar; a late tick counts in the bar of its own time, whichever load brought it."""
+    return parts.groupBy("stock_id", "bar_start").agg(
         F.min("first").alias("first"), F.max("last").alias("last"), F.max("high").alias("high"), F.min("low").alias("low"), F.sum("n_ticks").alias("n_ticks")
     )
+
+
+def correct_bars(load: DataFrame, state: LiveState, seconds: int = 60) -> None:
+    """Bring the stored bar table up to date with a load of the topic, in any order; a record seen before adds nothing.
+
+    The table has one row per instrument and bar, stored by hour, and a load writes only the hours it has ticks for.
+    """
+    ticks = ticks_once(load).select("partition", "offset", "ts", "stock_id", "price").filter(F.col("price").isNotNull() & F.col("ts").isNotNull())
+    parts = materialize(bar_parts(new_records(ticks, state), seconds))
+    hour = F.floor(F.unix_seconds("bar_start") / 3600).alias("bucket")
+    touched = [r["bucket"] for r in parts.select(hour).distinct().collect()]
+    state.write("bars", join_parts(state.read("bars", BAR_SCHEMA, touched).unionByName(parts)).withColumn("bucket", hour), touched)
+
+
+def read_bars(bars: DataFrame) -> DataFrame:
+    """Open, high, low and close of stored bars."""
     return bars.select("stock_id", "bar_start", F.col("first.price").alias("open"), "high", "low", F.col("last.price").alias("close"), "n_ticks")
 
 

@@ -95,8 +95,8 @@ def message_quarantine(raw: DataFrame) -> DataFrame:
 
 
 def as_utc(ntz: Column) -> Column:
-    """Reads a zoneless time as UTC, whatever the session time zone."""
-    return F.from_utc_timestamp(ntz.cast("timestamp"), F.current_timezone())
+    """Reads a zoneless time as UTC, whatever the session time zone, also for times that a change of clocks skips there."""
+    return F.expr("timestamp'1970-01-01 00:00:00Z'") + (ntz - F.expr("timestamp_ntz'1970-01-01 00:00:00'"))
 
 
 def message_event_time(messages: DataFrame, bucket: int = DEFAULT_BUCKET) -> DataFrame:
@@ -128,6 +128,17 @@ def backup_messages(messages: DataFrame, backup_timestamp, size: str = "60 secon
     )
 
 
+def archive_backups(backups: DataFrame, path: str) -> DataFrame:
+    """Writes backups under ``path``, by UTC day, and returns those of all days it holds.
+
+    A day that is archived again replaces what was there, so a repeated run adds nothing.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("window_start") / 86400).cast("int"))
+    rows = backups.withColumn("day", day).repartition("day", F.pmod(F.xxhash64("window_start"), F.lit(16)))
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
+    return backups.sparkSession.read.schema(backups.schema).parquet(path)
+
+
 def time_array(ts: Column) -> Column:
     """[year, month, day, hour, minute], then second when second or fraction is not
     zero, then nanoseconds when the fraction is not zero; null stays null."""

@@ -9,6 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shapecast.operators.sequence import DEFAULT_BUCKET
+from shapecast.plans.staging import materialize
+from shapecast.sources.published import publish_records
+from shapecast.sources.topics import position_headers
+
 
 def fixed(x: Column, decimals: int) -> Column:
     """Exactly ``decimals`` decimals, a leading 0 and no grouping: 100.00, 0.2117."""
@@ -81,6 +86,19 @@ def report_lines_vb3(forecasts: DataFrame) -> DataFrame:
     return forecasts.select("partition", "offset", instrument_compact_line().alias("line"))
 
 
+def publish_forecasts(records: DataFrame, topic: str, job: str, number: int = 0) -> None:
+    """Appends keyed forecast records to the topic stored under ``topic``, in tick order, with each firing tick's position as headers."""
+    spans = [F.col("partition"), F.floor(F.col("offset") / DEFAULT_BUCKET)]
+    publish_records(records, topic, job, ["partition", "offset"], spans, number, position_headers())
+
+
+def file_reports(lines: DataFrame, path: str, files: DataFrame) -> DataFrame:
+    """Writes one report per landed file under ``path`` (see ``write_report``) and returns the lines."""
+    lines = materialize(lines)
+    write_report(lines, path, files)
+    return lines
+
+
 def write_report(lines: DataFrame, path: str, files: DataFrame | None = None) -> None:
     """Writes one text file per input path under ``path``, lines in line order.
 

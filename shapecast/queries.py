@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shapecast.plans import feeds, files, forecast, messages, reports, text, ticks, timewindows
 from shapecast.plans.forecast import ForecastConfig
 from shapecast.plans.incremental import upsert_latest
+from shapecast.plans.staging import materialize
 from shapecast.sources.topics import PRICE_CHUNK_SCHEMA, TICK_FILE_SCHEMA, read_table, read_topic_table, stream_table, stream_topic_table
 from shapecast.streaming import jobs
 
@@ -89,7 +90,9 @@ def forecast_full_history(spark, d):
 def forecast_topic_backfill(spark, d):
     """The live forecast over the stored topic as keyed JSON records."""
     fc = forecast.forecast_ticks(_ticks(spark, d), ForecastConfig())
-    return reports.forecast_records(fc, ["partition", "offset"])
+    records = materialize(reports.forecast_records(fc, ["partition", "offset"]))
+    reports.publish_forecasts(records, jobs.scratch_location(spark, "forecasts-out"), "backfill")
+    return records
 
 
 def firing_emit_flags(spark, d):
@@ -185,17 +188,22 @@ def tick_files_to_table(spark, d):
 
 def tick_file_replay(spark, d):
     """Landed lines that can be keyed, as topic records in line order."""
-    return files.tick_file_replay(_files(spark, d))
+    records = materialize(files.tick_file_replay(_files(spark, d)))
+    files.publish_replay(records, jobs.scratch_location(spark, "ticks-in"))
+    return records
 
 
 def file_forecast_report(spark, d):
     """Per landed file: reject reasons and forecast lines over per-instrument full histories."""
-    return files.file_forecast_report(_files(spark, d), ForecastConfig(history=200))
+    landed = _files(spark, d)
+    return reports.file_reports(files.file_forecast_report(landed, ForecastConfig(history=200)), jobs.scratch_location(spark, "reports"), landed)
 
 
 def file_forecast_report_single_series(spark, d):
     """Per landed file: one line per kept line over one full history for the whole file."""
-    return files.file_forecast_report_single_series(_files(spark, d), ForecastConfig(history=3000, threshold=0.95))
+    landed = _files(spark, d)
+    lines = files.file_forecast_report_single_series(landed, ForecastConfig(history=3000, threshold=0.95))
+    return reports.file_reports(lines, jobs.scratch_location(spark, "single-series-reports"), landed)
 
 
 def forecast_single_series(spark, d):
@@ -270,7 +278,8 @@ def message_event_time(spark, d):
 
 def message_backups(spark, d):
     """One backup per one-minute window of messages."""
-    return messages.backup_messages(messages.ingest_messages(read_topic_table(spark, d, "message_feed")), BACKUP_TIME)
+    backups = messages.backup_messages(messages.ingest_messages(read_topic_table(spark, d, "message_feed")), BACKUP_TIME)
+    return messages.archive_backups(backups, jobs.scratch_location(spark, "backups"))
 
 
 def export_backups_json(spark, d):
@@ -294,6 +303,16 @@ def forecast_outcome_stream(spark, d):
     return jobs.forecast_outcome_stream(stream_topic_table(spark, d, "tick_feed"), jobs.scratch_location(spark, "outcomes"))
 
 
+def late_window_update_stream(spark, d):
+    """Each instrument's 5-second windows as they close, and again for every row up to 500 ms late, published under myKey."""
+    topic = jobs.scratch_location(spark, "window-traces")
+
+    def publish(emissions: DataFrame, number: int) -> None:
+        timewindows.publish_traces(emissions, topic, number)
+
+    return jobs.late_window_update_stream(stream_topic_table(spark, d, "tick_feed"), jobs.scratch_location(spark, "late-windows"), publish=publish)
+
+
 def shape_alert_stream(spark, d):
     """Every tick at which an instrument's latest ten prices follow a known chart shape."""
     return jobs.shape_alert_stream(stream_topic_table(spark, d, "tick_feed"), jobs.scratch_location(spark, "shape-alerts"), SHAPES)

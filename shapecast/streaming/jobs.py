@@ -16,13 +16,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shapecast.plans.feeds import BAR_PART_SCHEMA, bar_parts, merge_bars
+from shapecast.plans.feeds import BAR_SCHEMA, correct_bars, read_bars
 from shapecast.plans.forecast import ForecastConfig
 from shapecast.plans.incremental import forecast_increment, keep_ticks, match_shapes, settle_forecasts, take_ticks, window_increment
 from shapecast.plans.reports import forecast_records, write_report
 from shapecast.plans.staging import checkpoint_dir, staged_until_done
 from shapecast.plans.state import LiveState
 from shapecast.plans.text import non_empty_text
+from shapecast.plans.timewindows import EMISSION_SCHEMA, update_windows
 
 FORECAST_SCHEMA = "stock_id string, partition int, offset bigint, n_matches bigint, pct_up double, pct_down double, avg_up double, avg_down double"
 HISTORY_SCHEMA = "stock_id string, partition int, offset bigint, n_slots bigint, history array<double>"
@@ -42,21 +43,22 @@ def run_increments(raw: DataFrame, location: str, step: Callable[[DataFrame, Liv
     return read_batches(raw.sparkSession, f"{location}/out", schema)
 
 
-def follow_loads(raw: DataFrame, location: str, step: Callable[[DataFrame, LiveState], DataFrame], publish: Callable[[DataFrame], None] | None = None):
+def follow_loads(raw: DataFrame, location: str, step: Callable[[DataFrame, LiveState], DataFrame | None], publish: Callable[[DataFrame, int], None] | None = None):
     """A stream writer that runs ``run_load`` on each micro-batch."""
     state = LiveState(location)
     return raw.writeStream.foreachBatch(lambda batch, number: run_load(batch, number, state, step, publish)).option("checkpointLocation", f"{location}/checkpoint")
 
 
-def run_load(load: DataFrame, number: int, state: LiveState, step: Callable[[DataFrame, LiveState], DataFrame], publish: Callable[[DataFrame], None] | None = None) -> None:
-    """Process load ``number`` (rising from 0): store its output, hand it to ``publish``, then let its state count."""
+def run_load(load: DataFrame, number: int, state: LiveState, step: Callable[[DataFrame, LiveState], DataFrame | None], publish: Callable[[DataFrame, int], None] | None = None) -> None:
+    """Process load ``number`` (rising from 0): store its output, if it has one, hand that to ``publish`` with the number, then let its state count."""
     with staged_until_done(load.sparkSession):
         state.begin(load.sparkSession, number)
         output = step(load, state)
-        folder = f"{state.location}/out/load={number}"
-        output.write.mode("overwrite").parquet(folder)
-        if publish:
-            publish(load.sparkSession.read.schema(output.schema).parquet(folder))
+        if output is not None:
+            folder = f"{state.location}/out/load={number}"
+            output.write.mode("overwrite").parquet(folder)
+            if publish:
+                publish(load.sparkSession.read.schema(output.schema).parquet(folder), number)
         state.finish()
 
 
@@ -125,13 +127,19 @@ def live_forecast_stream(raw: DataFrame, location: str, cfg: ForecastConfig = Fo
 
 
 def price_bar_stream(raw: DataFrame, location: str, seconds: int = 60) -> DataFrame:
-    """Price bars of everything that has arrived; each micro-batch stores what it adds to the bars, late ticks included."""
+    """The table of price bars of everything that has arrived, corrected where late ticks came in."""
+    follow_loads(raw, location, lambda load, state: correct_bars(load, state, seconds)).trigger(availableNow=True).start().awaitTermination()
+    return read_bars(LiveState(location).resume(raw.sparkSession).read("bars", BAR_SCHEMA))
 
-    def store(batch: DataFrame, number: int) -> None:
-        bar_parts(batch, seconds).write.mode("overwrite").parquet(f"{location}/out/load={number}")
 
-    raw.writeStream.foreachBatch(store).option("checkpointLocation", f"{location}/checkpoint").trigger(availableNow=True).start().awaitTermination()
-    return merge_bars(read_batches(raw.sparkSession, f"{location}/out", BAR_PART_SCHEMA))
+def late_window_update_stream(raw: DataFrame, location: str, size: int = 5, lateness_ms: int = 500, publish: Callable[[DataFrame, int], None] | None = None) -> DataFrame:
+    """Each instrument window when it closes, and again for every late row within the allowed lateness.
+
+    ``publish`` gets the new emissions of each micro-batch.
+    """
+    step = follow_loads(raw, location, lambda load, state: update_windows(load, state, size, lateness_ms), publish)
+    step.trigger(availableNow=True).start().awaitTermination()
+    return read_batches(raw.sparkSession, f"{location}/out", EMISSION_SCHEMA)
 
 
 def text_passthrough_stream(raw: DataFrame) -> DataFrame:
@@ -167,7 +175,7 @@ def publish_forecasts(raw: DataFrame, location: str, servers: str, topic: str, c
     keyed by instrument, with the firing tick's partition and offset as headers."""
     from shapecast.sources.topics import position_headers
 
-    def publish(found: DataFrame) -> None:
+    def publish(found: DataFrame, number: int) -> None:
         records = forecast_records(found, ["partition", "offset"]).select("key", "value", position_headers().alias("headers"))
         records.write.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic).option("includeHeaders", "true").save()
 

@@ -32,9 +32,9 @@ def test_bars_of_a_stopped_stream_equal_model(spark, data_dir, scratch):
         prices = [r[3] for r in sorted(rows)]
         want[key] = (prices[0], max(prices), min(prices), prices[-1], len(prices))
     raw = read_topic_table(spark, str(folder), "tick_feed")
-    # Even offsets arrive first, so that the second run corrects bars already written.
+    # Even offsets arrive first, so that the second run corrects bars already written; it reads some of them again.
     for k in (0, 1):
-        raw.filter(f"offset % 2 = {k}").coalesce(1).write.parquet(f"{scratch}/landing/part{k}")
+        raw.filter(f"offset % 2 = {k} or offset % 6 = 0").coalesce(1).write.parquet(f"{scratch}/landing/part{k}")
         stream = spark.readStream.schema(TOPIC_SCHEMA).parquet(f"{scratch}/landing/part*")
         got = jobs.price_bar_stream(stream, f"{scratch}/bars")
     assert {(r[0], r[1]): tuple(r)[2:] for r in got.collect()} == want

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import random
 from collections import Counter, defaultdict
 from pathlib import Path
 
@@ -9,13 +11,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from shapecast import queries as q
-from shapecast.plans import forecast, incremental
+from shapecast.plans import forecast, incremental, timewindows
 from shapecast.plans import ticks as tk
 from shapecast.plans.state import LiveState
 from shapecast.sources.topics import TOPIC_SCHEMA, read_topic_table
 from shapecast.streaming import jobs
 from tests import model
 from tests.test_feeds import stored_ticks
+from tests.test_windows_messages import T0, topic
 
 
 def run_in_parts(spark, raw, scratch, job, parts, again=0.0):
@@ -114,3 +117,25 @@ def test_state_stays_small(spark, scratch):
     ticks = state.read("ticks", incremental.TICK_SCHEMA)
     assert ticks.filter("stock_id = 'busy'").agg(F.max("slot")).first()[0] == incremental.MOST_PARTS + 3
     assert ticks.select("stock_id").distinct().count() == 51 + incremental.MOST_PARTS + 2 and 0 in kept
+
+
+@pytest.mark.parametrize(("parts", "again"), [(1, 0), (4, 0.3)])
+def test_late_windows_fire_as_in_one_run(spark, scratch, parts, again):
+    draw, rows = random.Random(7), []
+    for i in range(600):
+        # Every second, one tick of one of four instruments, some of them late by up to 15 s.
+        time = T0 + dt.timedelta(seconds=i // 2 - draw.choice([0, 0, 0, 1, 6, 15]))
+        value = f'{{"StockID":"{"abcd"[i % 4]}","price":"{10 ** draw.randrange(9)}"}}' if i % 29 else "no tick"
+        rows.append((i % 2, 3 * i, value, time if i % 31 else None))
+    raw = topic(spark, rows)
+    columns = ["key", "window_start", "firing", "trace"]
+    size, lateness = 5, 8000
+    got = rows_of(run_in_parts(spark, raw, scratch, lambda stream, at: jobs.late_window_update_stream(stream, at, size, lateness), parts, again), columns)
+    # Windows that no row of their partition has reached the end of are still open on the stream.
+    reached = defaultdict(int)
+    for partition, time in ((r["partition"], r["event_time"]) for r in tk.broker_event_time(raw).collect()):
+        reached[partition] = max(reached[partition], time.timestamp())
+    home = {(r["key"], r["window_start"]): r["partition"] for r in timewindows.late_window_labels(raw, f"{size} seconds").collect()}
+    want = rows_of(timewindows.late_window_updates(raw, f"{size} seconds", lateness), columns)
+    assert got == Counter({r: n for r, n in want.items() if reached[home[r[:2]]] >= r[1].timestamp() + size})
+    assert max(r[2] for r in got) > 2 and 0 < len(want) - len(got) < 5
