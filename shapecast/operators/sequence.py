@@ -218,3 +218,14 @@ def running_max(
     inside = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
     joined = tagged.join(carried, on=keys)
     return joined.select(*df.columns, F.greatest(F.col("_carry"), F.max(value).over(inside)).alias(out))
+
+
+def join_text(rows: DataFrame, group: Sequence[str], order: Sequence[str], span: Column, text: str, out: str) -> DataFrame:
+    """Joins the ``text`` of each group's rows in ``order``, without a separator.
+
+    ``span`` never decreases along ``order``. Each span of a group is joined first, so a large group is sorted
+    in many tasks and the last one only strings the spans together. Null texts count as empty.
+    """
+    spans = rows.withColumn("_span", span).groupBy(*group, "_span").agg(F.array_sort(F.collect_list(F.struct(*order, text))).alias("_rows"))
+    spans = spans.select(*group, F.struct("_span", F.array_join(F.transform("_rows", lambda r: r[text]), "").alias("text")).alias("_part"))
+    return spans.groupBy(*group).agg(F.array_join(F.transform(F.array_sort(F.collect_list("_part")), lambda p: p["text"]), "").alias(out))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shapecast.functions.ticks import field, json_object
-from shapecast.operators.sequence import DEFAULT_BUCKET, running_max
+from shapecast.operators.sequence import DEFAULT_BUCKET, number_rows, running_max
 from shapecast.plans.staging import materialize, spread_input
 
 MESSAGE_FIELDS = ["sender", "recipient", "sentAt", "message"]
@@ -166,6 +166,21 @@ def export_backups_json(backups: DataFrame) -> DataFrame:
     return backups.select("window_start", "backup_timestamp", "uuid", F.to_json(body, {"ignoreNullFields": "false"}).alias("json"))
 
 
+def conversations(messages: DataFrame) -> DataFrame:
+    """Every message between the same two people, in either direction, in order of ``sent_at``.
+
+    Sends of one message (equal in sender, recipient, time and text) count once, at the first place where it was sent,
+    which also orders messages of the same time. Messages without a sender, recipient or time are left out. A long
+    conversation is numbered day by day, so it does not end up in one task.
+    """
+    known = messages.filter(F.col("sender").isNotNull() & F.col("recipient").isNotNull() & F.col("sent_at").isNotNull())
+    once = known.groupBy("sender", "recipient", "sent_at", "message").agg(F.min(F.struct("partition", "offset")).alias("first"))
+    people = [F.least("sender", "recipient").alias("person_a"), F.greatest("sender", "recipient").alias("person_b")]
+    rows = once.select(*people, "sender", "sent_at", "message", "first")
+    numbered = number_rows(rows, ["person_a", "person_b"], ["sent_at", "first"], [F.to_date("sent_at")], rank="position")
+    return numbered.select("person_a", "person_b", "position", "sender", "sent_at", "message")
+
+
 def restore_messages(records: DataFrame) -> DataFrame:
     """The messages in backup records (column ``json``), typed, with their minute and their place in its backup."""
     entries = records.select(F.posexplode(F.from_json("json", BACKUP_FIELDS)["inputMessages"]).alias("place", "m"))

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shapecast.operators.sequence import DEFAULT_BUCKET, running_max
+from shapecast.operators.sequence import DEFAULT_BUCKET, join_text, running_max
 from shapecast.plans.forecast import typed_ticks
 from shapecast.plans.staging import materialize
 from shapecast.plans.state import LiveState, bucket_of
@@ -31,6 +31,11 @@ EMISSION_SCHEMA = "key string, window_start timestamp, firing bigint, trace stri
 WINDOW_SCHEMA = "key string, window_start timestamp, partition int, fired bigint, trace string"
 
 
+def _offset_span() -> Column:
+    """Ranges of a topic's offsets, in order, whose rows a task can join."""
+    return F.struct("partition", F.floor(F.col("offset") / (1 << 16)))
+
+
 def window_concat(text: DataFrame, size: str = "5 seconds") -> DataFrame:
     """Per tumbling window of the record time: all non-null payloads joined in order.
 
@@ -39,12 +44,9 @@ def window_concat(text: DataFrame, size: str = "5 seconds") -> DataFrame:
     """
     rows = text.filter(F.col("value").isNotNull() & F.col("timestamp").isNotNull())
     rows = rows.select(F.window("timestamp", size).alias("w"), "timestamp", "partition", "offset", F.col("value").cast("string").alias("value"))
-    grouped = rows.groupBy("w").agg(F.array_sort(F.collect_list(F.struct("timestamp", "partition", "offset", "value"))).alias("items"))
-    return grouped.select(
-        F.col("w.start").alias("window_start"),
-        F.col("w.end").alias("window_end"),
-        F.array_join(F.transform("items", lambda s: s["value"]), "").alias("value"),
-    )
+    tenth = F.floor(F.unix_micros("timestamp") / 100_000)
+    joined = join_text(rows, ["w"], ["timestamp", "partition", "offset"], tenth, "value", "value")
+    return joined.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "value")
 
 
 def window_concat_records(windows: DataFrame, key: str = "myKey") -> DataFrame:
@@ -79,9 +81,8 @@ def windowed_ticks(typed: DataFrame, size: str = "5 seconds", bucket: int = DEFA
 
 def window_length_trace(raw: DataFrame, size: str = "5 seconds") -> DataFrame:
     """Per instrument and window, payload lengths (UTF-16 units) joined as text."""
-    rows = windowed_ticks(typed_ticks(raw), size).select("key", "w", "partition", "offset", "len")
-    grouped = rows.groupBy("key", "w").agg(F.array_sort(F.collect_list(F.struct("partition", "offset", "len"))).alias("items"))
-    return grouped.select("key", F.col("w.start").alias("window_start"), F.array_join(F.transform("items", lambda s: s["len"].cast("string")), "").alias("trace"))
+    rows = windowed_ticks(typed_ticks(raw), size).select("key", F.col("w.start").alias("window_start"), "partition", "offset", F.col("len").cast("string").alias("len"))
+    return join_text(rows, ["key", "window_start"], ["partition", "offset"], _offset_span(), "len", "trace")
 
 
 def _labelled(typed: DataFrame, size: str, lateness_ms: int, reached: Column | None = None) -> DataFrame:
@@ -98,16 +99,12 @@ def late_window_labels(raw: DataFrame, size: str = "5 seconds", lateness_ms: int
     return _labelled(typed_ticks(raw), size, lateness_ms).select("partition", "offset", "key", F.col("w.start").alias("window_start"), "label")
 
 
-def _traces(labelled: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The on-time rows' trace per window, and for each late row the trace of its window's late rows up to it."""
+def _traces(labelled: DataFrame, *also: str) -> tuple[DataFrame, DataFrame]:
+    """The on-time rows' trace per window (and the columns in ``also``), and for each late row the trace of its window's late rows up to it."""
     rows = labelled.filter(F.col("label") != DROPPED)
     rows = rows.select("key", F.col("w.start").alias("window_start"), "partition", "offset", "label", F.col("len").cast("string").alias("len"))
-    on_time = (
-        rows.filter(F.col("label") == ON_TIME)
-        .groupBy("key", "window_start")
-        .agg(F.min("partition").alias("partition"), F.array_sort(F.collect_list(F.struct("partition", "offset", "len"))).alias("items"))
-        .select("key", "window_start", "partition", F.array_join(F.transform("items", lambda s: s["len"]), "").alias("on_time_trace"))
-    )
+    on_time = rows.filter(F.col("label") == ON_TIME)
+    on_time = join_text(on_time, ["key", "window_start", *also], ["partition", "offset"], _offset_span(), "len", "on_time_trace")
     w = Window.partitionBy("key", "window_start").orderBy("partition", "offset").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     late = rows.filter(F.col("label") == LATE).select(
         "key",
@@ -157,7 +154,7 @@ def update_windows(load: DataFrame, state: LiveState, size: int = 5, lateness_ms
         pairs = [F.lit(x) for p, t in found.items() for x in (int(p), t)]
         return F.timestamp_micros(F.create_map(*pairs)[F.col("partition")] if pairs else F.lit(None).cast("long"))
 
-    on_time, late = map(materialize, _traces(_labelled(typed, f"{size} seconds", lateness_ms, of_partition(reached))))
+    on_time, late = map(materialize, _traces(_labelled(typed, f"{size} seconds", lateness_ms, of_partition(reached)), "partition"))
     keys = ["key", "window_start"]
     waiting = state.read("windows", WINDOW_SCHEMA).withColumnsRenamed({"partition": "p", "trace": "before"})
     open_windows = waiting.join(on_time, keys, "full").select(

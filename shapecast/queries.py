@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shapecast.plans import feeds, files, forecast, messages, reports, text, ticks, timewindows
+from shapecast.plans import catalogue, companions, feeds, files, forecast, messages, reports, text, ticks, timewindows
 from shapecast.plans.forecast import ForecastConfig
 from shapecast.plans.incremental import upsert_latest
 from shapecast.plans.staging import materialize
@@ -388,3 +388,18 @@ def pattern_search_across_instruments(spark, d):
 def message_backup_restore(spark, d):
     """The messages in the published backup records, as a typed table."""
     return messages.restore_messages(export_backups_json(spark, d))
+
+
+def message_conversations(spark, d):
+    """Everything two people wrote to each other, in order and without resends."""
+    return messages.conversations(messages.ingest_messages(read_topic_table(spark, d, "message_feed")))
+
+
+def instruments_moving_together(spark, d):
+    """The five instruments whose hourly moves are most like each instrument's own."""
+    return companions.closest_companions(_ticks(spark, d))
+
+
+def price_shape_catalogue(spark, d):
+    """Twenty typical price shapes and what followed them, stored as a table that later runs can read."""
+    return materialize(catalogue.learn_shapes(_ticks(spark, d), 20, ForecastConfig()))

@@ -8,7 +8,7 @@ in Parquet, so every job takes a DataFrame of that shape and does not care which
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BinaryType,
@@ -20,6 +20,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from shapecast.plans.staging import materialize
+
 # Columns of a record as a Kafka source returns it.
 TOPIC_SCHEMA = StructType(
     [
@@ -112,24 +114,6 @@ def read_kafka(spark: SparkSession, servers: str, topic: str, starting: str = "l
     )
 
 
-def topic_records(df: DataFrame) -> DataFrame:
-    """Payload text, broker time and position of each record; the key is dropped.
-
-    ``value`` is the payload read as UTF-8: null stays null, empty stays empty.
-    """
-    return df.select(
-        "partition",
-        "offset",
-        F.col("value").cast("string").alias("value"),
-        F.col("timestamp").alias("ts"),
-    )
-
-
-def text_records(df: DataFrame) -> DataFrame:
-    """Only the payload as text, with the position that orders it."""
-    return df.select("partition", "offset", F.col("value").cast("string").alias("value"))
-
-
 def write_kafka(df: DataFrame, servers: str, topic: str, checkpoint: str | None = None):
     """Publishes ``key`` (optional), ``value`` and ``headers`` (optional) to a topic.
 
@@ -160,16 +144,23 @@ def position_headers(partition: str = "partition", offset: str = "offset"):
 def read_landed_files(spark: SparkSession, path: str) -> DataFrame:
     """Landed text files as ``path, line_no, line``, line numbers from 1.
 
-    Each file is read whole (a file holds one trading session, so it is bounded)
-    and split on ``\\n``; a trailing carriage return stays on its line, and the
-    empty piece after a final newline is not a line.
+    Lines end with ``\\n``; a trailing carriage return stays on its line, and the empty piece after a
+    final newline is not a line. Large files are read in several splits. Lines are stored once with
+    their place in their split, and a running total over the splits' line counts gives the numbers.
     """
-    whole = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("path"), F.col("value").alias("text")
-    )
-    body = F.regexp_replace(F.col("text"), "\\n\\z", "")
-    lines = whole.filter(F.col("text") != "").select("path", F.posexplode(F.split(body, "\\n", -1)).alias("i", "line"))
-    return lines.select("path", (F.col("i") + 1).cast("long").alias("line_no"), "line")
+    names = {"file_path": "path", "file_block_start": "split", "file_size": "size"}
+    read = spark.read.option("lineSep", "\n").text(path).select(F.struct(*[F.col(f"_metadata.{k}").alias(v) for k, v in names.items()]).alias("file"), "value")
+    lines = materialize(read.select("file.*", F.monotonically_increasing_id().alias("id"), F.col("value").alias("line")))
+    # A task reads a split's lines in a row, so their ids are consecutive.
+    splits = lines.groupBy("path", "split", "size").agg(F.min("id").alias("first"), F.count("*").alias("n"), F.sum(F.octet_length("line") + 1).alias("bytes"))
+    whole = Window.partitionBy("path")
+    before = F.sum("n").over(whole.orderBy("split").rowsBetween(Window.unboundedPreceding, -1))
+    # The reader drops the three bytes of a leading byte-order mark, which is put back; a final newline may be missing.
+    marked = F.col("size") - F.sum("bytes").over(whole) > 1
+    splits = splits.select("path", "split", (F.coalesce(before, F.lit(0)) - F.col("first") + 1).alias("shift"), marked.alias("marked"))
+    numbered = lines.join(splits, ["path", "split"]).withColumn("line_no", F.col("id") + F.col("shift"))
+    line = F.when(F.col("marked") & (F.col("line_no") == 1), F.concat(F.lit("\ufeff"), "line")).otherwise(F.col("line"))
+    return numbered.select("path", "line_no", line.alias("line"))
 
 
 def stream_landed_files(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:

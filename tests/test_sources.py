@@ -22,6 +22,20 @@ def test_landed_files_keep_line_numbers(spark, scratch):
     ]
 
 
+def test_files_of_several_splits_keep_line_numbers(spark, scratch):
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    texts = {f"{name}.txt": [f"{name}{i * i}\r" if i % 5 else "" for i in range(n)] for name, n in (("a", 700), ("b", 3), ("c", 2500))}
+    for name, lines in texts.items():
+        (scratch / name).write_bytes("\n".join(lines).encode())
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+        rows = read_landed_files(spark, str(scratch)).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    want = {(name, i, line) for name, lines in texts.items() for i, line in enumerate(lines, 1)}
+    assert {(r["path"].rsplit("/", 1)[-1], r["line_no"], r["line"]) for r in rows} == want and len(rows) == len(want)
+
+
 def test_land_ticks_splits_table_and_quarantine(spark, scratch):
     rows = [(None, v, "t", 0, i, None, 0) for i, v in enumerate([b'{"StockID":"A","price":"1"}', b"bad", None])]
     raw = spark.createDataFrame(rows, TOPIC_SCHEMA)
