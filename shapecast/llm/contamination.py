@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from shapecast.llm.models import score_texts
 from shapecast.llm.texts import ALPHANUMERIC, LOWER, byte_class, prefix_sums, runs_within, span_hashes, text_slices, word_counts, words_of
+from shapecast.plans.staging import materialize
 
 WINDOW = 10
 SHINGLE = 3
@@ -25,7 +26,7 @@ FILTER_BITS = 23
 
 
 def _strings(raw: bytes, starts: np.ndarray, ends: np.ndarray) -> list[str]:
-    return [raw[a:b].decode() for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
+    return [raw[a:b].decode("utf-8", "replace") for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
 
 
 def item_windows(items: DataFrame, key: str) -> DataFrame:
@@ -114,17 +115,20 @@ def find_contamination(docs: DataFrame, items: DataFrame, item_key: str = "item_
 
     Words are runs of digits, letters a-z of either case and non-ASCII characters. A word inside
     any occurrence of a window is hit. Null and empty texts have no words, and a
-    null ``items`` text has no window; repeated rows each get the same result.
+    null ``items`` text has no window; repeated rows each get the same result. Columns of ``docs`` under the new names are replaced.
     """
-    key = F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns])
-    rows = docs.withColumn("row", key)
+    docs = docs.drop("n_words", "n_hit", "items")
+    row = "row"
+    while row in docs.columns:
+        row += "_"
+    rows = docs.withColumn(row, F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns]))
     windows = item_windows(items, item_key)
     shingles = windows.select(F.explode("shingles").alias("shingle"))
     counts = count_shingles(docs, shingles)
     listed = windows.select("item", "words", F.posexplode("shingles").alias("offset", "shingle")).join(counts, "shingle", "left")
     rarest = listed.groupBy("item", "words").agg(F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "shingle", "offset")).alias("first"))
-    rarest = rarest.where("first.n > 0").select("item", "words", "first.shingle", "first.offset")
-    found = find_candidates(rows, rarest).join(rarest, "shingle")
+    rarest = materialize(rarest.where("first.n > 0").select("item", "words", "first.shingle", "first.offset"))
+    found = find_candidates(rows.select(F.col(row).alias("row"), "text"), rarest).join(rarest, "shingle")
     start, length = F.col("at") - F.col("offset"), F.size("words")
     inside = (start >= 0) & (start + length <= F.col("total")) & (F.col("left") >= F.col("offset"))
     same = F.slice("near", (F.col("left") - F.col("offset") + 1).cast("int"), length) == F.col("words")
@@ -133,4 +137,5 @@ def find_contamination(docs: DataFrame, items: DataFrame, item_key: str = "item_
         F.size(F.array_distinct(F.flatten(F.collect_set(F.sequence("start", F.col("end") - 1))))).cast("long").alias("n_hit"),
         F.array_sort(F.collect_set(F.col("item").cast("string"))).alias("items"),
     )
-    return score_texts(rows, lambda texts: {"n_words": word_counts(texts, MEMBERS)}, "n_words long").join(by_row, "row", "left").drop("row").fillna({"n_hit": 0}).withColumn("items", F.coalesce("items", F.array().cast("array<string>")))
+    counted = score_texts(rows, lambda texts: {"n_words": word_counts(texts, MEMBERS)}, "n_words long").join(by_row.withColumnRenamed("row", row), row, "left")
+    return counted.drop(row).fillna({"n_hit": 0}).withColumn("items", F.coalesce("items", F.array().cast("array<string>")))

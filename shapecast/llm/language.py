@@ -22,7 +22,12 @@ from shapecast.llm.models import bounded_sample, score_texts
 from shapecast.llm.texts import ALPHANUMERIC, BYTE_VALUES, LOWER, Texts, mix, text_slices
 
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
+_MAYBE_LETTER = re.compile(r"[^\W\d_]")
+
+
+def has_letter(text: str) -> bool:
+    """Whether a text has a letter; numerals such as ½ are none."""
+    return any(m.group().isalpha() for m in _MAYBE_LETTER.finditer(text))
 
 
 def ngrams(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -102,7 +107,7 @@ class LanguageFilter:
         names, scores = [], []
         for i in range(len(texts)):
             text = raw[texts.bounds[i] : texts.bounds[i + 1]].decode("utf-8", "replace")
-            if not self.languages or not _LETTER.search(text):
+            if not self.languages or not has_letter(text):
                 names.append(UNKNOWN)
                 scores.append(0.0)
             else:

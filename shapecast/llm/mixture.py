@@ -80,12 +80,12 @@ def mix_sources(docs: DataFrame, sources: str, size: str, weights: tuple = (3, 1
     point order, null last, get ``weights`` in turn. The mix holds ``share`` times all words;
     no source's target and no document exceeds ``repeats`` times its size. Only sums per
     distinct pattern reach the driver, and more than ``MOST_PATTERNS`` of them are an error.
-    Repeated rows are documents of their own; rows alike in every column may trade places.
+    Columns of ``docs`` under the new names are replaced. Repeated rows are documents of their own; rows alike in every column may trade places.
     """
     totals = docs.groupBy(sources).agg(F.sum(size).alias("n")).limit(MOST_PATTERNS + 1).collect()
     if len(totals) > MOST_PATTERNS:
         raise ValueError(f"more than {MOST_PATTERNS} distinct patterns of sources")
-    patterns = {tuple(r[sources]): int(r["n"] or 0) for r in totals}
+    patterns = {tuple(r[0]): int(r[1] or 0) for r in totals}
     names = sorted({s for p in patterns for s in p}, key=lambda s: (s is None, s or ""))
     sizes = {s: sum(n for p, n in patterns.items() if s in p) for s in names}
     turn = dict(zip(names, itertools.cycle(weights), strict=False))
@@ -97,16 +97,15 @@ def mix_sources(docs: DataFrame, sources: str, size: str, weights: tuple = (3, 1
         f"pattern {kind}, source_size long, target double, flow long, pattern_size long",
     ).withColumn("pattern", F.to_json(F.struct("pattern")))
 
-    drawn = docs.withColumn("pattern", F.to_json(F.struct(F.col(sources).alias("pattern"))))
-    drawn = drawn.withColumn("draw", F.xxhash64(F.lit(seed), *[F.col(f"`{c}`") for c in docs.columns]))
-    drawn = drawn.withColumn("bucket", F.pmod("draw", F.lit(BUCKETS)))
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    pattern, draw = F.to_json(F.struct(F.col(sources).alias("pattern"))), F.xxhash64(F.lit(seed), *columns)
+    drawn = docs.select(F.struct(*columns).alias("row"), pattern.alias("pattern"), F.col(size).alias("size"), draw.alias("draw"), F.pmod(draw, F.lit(BUCKETS)).alias("bucket"))
     order = Window.partitionBy("pattern").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    sums = drawn.groupBy("pattern", "bucket").agg(F.sum(size).alias("n"))
+    sums = drawn.groupBy("pattern", "bucket").agg(F.sum("size").alias("n"))
     sums = sums.select("pattern", "bucket", F.coalesce(F.sum("n").over(order), F.lit(0)).alias("before"))
     inside = Window.partitionBy("pattern", "bucket").orderBy("draw").rowsBetween(Window.unboundedPreceding, -1)
     placed = drawn.join(sums, ["pattern", "bucket"]).join(F.broadcast(plan), "pattern")
-    start = F.col("before") + F.coalesce(F.sum(size).over(inside), F.lit(0))
-    rounds = [F.greatest(F.lit(0), F.least(F.col(size), F.col("flow") - k * F.col("pattern_size") - F.col("start"))) for k in range(repeats)]
-    return placed.withColumn("start", start).select(
-        *[F.col(f"`{c}`") for c in docs.columns], "source_size", "target", sum(rounds[1:], rounds[0]).cast("long").alias("taken")
-    )
+    start = F.col("before") + F.coalesce(F.sum("size").over(inside), F.lit(0))
+    rounds = [F.greatest(F.lit(0), F.least(F.col("size"), F.col("flow") - k * F.col("pattern_size") - F.col("start"))) for k in range(repeats)]
+    kept = [F.col("row").getField(c).alias(c) for c in docs.columns if c not in ("source_size", "target", "taken")]
+    return placed.withColumn("start", start).select(*kept, "source_size", "target", sum(rounds[1:], rounds[0]).cast("long").alias("taken"))

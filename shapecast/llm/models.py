@@ -42,7 +42,7 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, key: str, label: str, mos
 
 
 def bounded_sample(rows: DataFrame, label: str, most: int) -> list[tuple[bytes, object]]:
-    """Up to about ``most`` (text, label) rows of each label, chosen by a hash of the text."""
+    """Up to about ``most`` (text, label) rows of each label, chosen by a hash of the text; a text counts once for a label, however many copies it has."""
     rows = rows.where(F.col(label).isNotNull() & F.col("text").isNotNull()).select("text", F.col(label).alias("label"))
     found = [(r["text"].encode(), r["label"]) for r in draw(rows, "label", "text", most).toLocalIterator()]
     return sorted(found, key=lambda r: (str(r[1]), r[0]))

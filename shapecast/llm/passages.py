@@ -107,7 +107,7 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id") -> DataFrame:
 
     Words are separated by ASCII white space and kept as they are, joined by one space.
     Runs are judged on the input. Null and empty texts have no words; rows that share a key are no
-    source for each other; a null key counts as the largest.
+    source for each other; a null key counts as the largest. Bytes that are no UTF-8 are returned as replacement characters.
     """
     shared: Exchange = exchange(docs, key, buckets_per_partition=0.5)
     buckets = shared.buckets
@@ -139,7 +139,7 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id") -> DataFrame:
                 removed.append(len(stay) - int(stay.sum()))
                 left.append(b" ".join(spelled if not removed[-1] else [w for w, s in zip(spelled, stay.tolist(), strict=True) if s]))
             before += len(words.hashes)
-            yield {key: keys.slice(first, len(texts)).to_pylist(), "n_words": counts, "n_removed": removed, "kept": [x.decode() for x in left]}
+            yield {key: keys.slice(first, len(texts)).to_pylist(), "n_words": counts, "n_removed": removed, "kept": [x.decode("utf-8", "replace") for x in left]}
 
     anchors = resolve(shared.ask(ask_anchors), in_other_parts)
     runs = resolve(shared.ask(ask_runs, anchors), under_smaller_keys)

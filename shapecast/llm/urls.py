@@ -35,13 +35,14 @@ def check_captures(captures: DataFrame, entries: DataFrame, url: str = "url", fe
 
     Each distinct host is looked up once and gets its domains' intervals; captures then pick the ones active
     at their own time, so a host with very many captures costs one look-up. A capture without a host
-    or a time has no category. Every capture is returned once.
+    or a time has no category. Every capture is returned once; columns that it has under the new names are replaced.
     """
     placed = captures.withColumn("host", host_of(F.col(url)))
     hosts = placed.select("host").where("host is not null").distinct()
     spans = hosts.select("host", F.explode(domains_of(F.col("host"))).alias("domain")).join(validity_intervals(entries), "domain")
     history = spans.groupBy("host").agg(F.collect_set(F.struct("category", "since", "until")).alias("history"))
-    active = F.filter("history", lambda x: (x["since"] <= F.col(fetched)) & (x["until"].isNull() | (F.col(fetched) < x["until"])))
+    active = F.filter("listed.history", lambda x: (x["since"] <= F.col(f"capture.`{fetched}`")) & (x["until"].isNull() | (F.col(f"capture.`{fetched}`") < x["until"])))
     names = F.array_sort(F.array_distinct(F.transform(active, lambda x: x["category"])))
-    columns = [F.col(f"`{c}`") for c in placed.columns]
-    return placed.join(history, "host", "left").select(*columns, F.coalesce(names, F.array().cast("array<string>")).alias("categories"))
+    columns = [F.col(f"capture.`{c}`") for c in placed.columns if c != "categories"]
+    joined = placed.alias("capture").join(history.alias("listed"), F.col("capture.host") == F.col("listed.host"), "left")
+    return joined.select(*columns, F.coalesce(names, F.array().cast("array<string>")).alias("categories"))
