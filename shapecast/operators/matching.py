@@ -11,10 +11,17 @@ instrument spreads over many join keys.
 
 Pearson r is written out as plain column arithmetic over precomputed deviations, so
 the whole pair stage stays in whole-stage code generation.
+
+A caller that wants only high correlations says so, and most pairs are then never formed.
+A pattern, scaled to length one, is a point on a sphere, and r is the cosine of the angle between
+two such points. By the triangle inequality, patterns at most acos(T) apart have angles to
+any third shape that differ by at most acos(T). So each pattern gets a cell by its angles to two
+fixed waves, and a firing meets only the cells within its reach.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -77,6 +84,49 @@ def pattern_features(patterns: DataFrame, p: int, prefix: str, single: bool = Fa
     return with_devs.select("*", F.sqrt(ss).alias(f"{prefix}norm"), flat.alias(f"{prefix}flat"))
 
 
+# Below this correlation, a firing reaches so many cells that joining by cell costs more than it saves.
+CELLS_FROM = 0.85
+CELLS = 12
+UNCELLED = -1
+
+
+def _wave_angles(prefix: str, p: int) -> list[Column]:
+    """A pattern's angles to half a cosine wave and to a whole one."""
+    angles = []
+    for halves in (1, min(2, p - 1)):
+        wave = [math.cos(math.pi * halves * (j + 0.5) / p) for j in range(p)]
+        length = math.sqrt(sum(w * w for w in wave))
+        cosine = _left_sum([F.col(f"{prefix}d{j}") * (w / length) for j, w in enumerate(wave, start=1)]) / F.col(f"{prefix}norm")
+        angles.append(F.acos(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), cosine))))
+    return angles
+
+
+def _cell_number(angle: Column) -> Column:
+    return F.greatest(F.lit(0), F.least(F.lit(CELLS - 1), F.floor(angle * (CELLS / math.pi)).cast("int")))
+
+
+def _measurable(prefix: str) -> Column:
+    """Whether squares of the deviations neither vanish nor overflow, so that angles can be trusted."""
+    return F.col(f"{prefix}norm").between(1e-150, 1e150)
+
+
+def own_cell(prefix: str, p: int) -> Column:
+    """The cell of a candidate; those without trustworthy angles share one that every firing meets."""
+    rise, bow = (_cell_number(a) for a in _wave_angles(prefix, p))
+    return F.when(_measurable(prefix), rise * CELLS + bow).otherwise(UNCELLED)
+
+
+def cells_in_reach(prefix: str, p: int, threshold: float) -> Column:
+    """All cells that can hold a candidate with r of at least ``threshold``."""
+    reach = math.acos(threshold) + 1e-6
+    sure = _measurable(prefix)
+    rise, bow = (
+        F.sequence(F.when(sure, _cell_number(a - reach)).otherwise(0), F.when(sure, _cell_number(a + reach)).otherwise(CELLS - 1))
+        for a in _wave_angles(prefix, p)
+    )
+    return F.concat(F.array(F.lit(UNCELLED)), F.flatten(F.transform(rise, lambda i: F.transform(bow, lambda k: i * CELLS + k))))
+
+
 def correlate(
     firings: DataFrame,
     patterns: DataFrame,
@@ -89,8 +139,9 @@ def correlate(
     band_block: int | None = None,
     cand_carry: Sequence[str] = (),
     single: bool = False,
+    at_least: float = 0.0,
 ) -> DataFrame:
-    """Scores every (firing, candidate) pair by Pearson r.
+    """Scores every (firing, candidate) pair by Pearson r; pairs below ``at_least`` may be left out.
 
     ``firings``: group, ``pos`` (position of the query's last price), ``floor`` and the
     ``ids`` columns. A candidate is in a firing's history when its ``start_key`` (a
@@ -108,6 +159,11 @@ def correlate(
     query = pattern_features(patterns.select(*group, "pos", *xcols), p, "q", single).drop(*xcols)
     fired = firings.join(query, on=[*group, "pos"])
     fired = fired.select("*", F.floor(F.col("pos") / band_block).cast("long").alias("_blk"))
+    keys = [*group, "_blk"]
+    by_cell = at_least >= CELLS_FROM and not single
+    if by_cell:
+        keys.append("_cell")
+        fired = fired.filter(~F.col("qflat")).select("*", F.explode(cells_in_reach("q", p, at_least)).alias("_cell"))
 
     cands = patterns.filter(F.col("ahead").isNotNull())
     cands = pattern_features(cands, p, "c", single)
@@ -127,6 +183,7 @@ def correlate(
         direction.alias("direction"),
         change.alias("change"),
         *[F.col(k).alias(f"_cc_{k}") for k in cand_carry],
+        *([own_cell("c", p).alias("_cell")] if by_cell else []),
         F.explode(F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array().cast("array<long>"))).alias("_blk"),
     )
 
@@ -134,11 +191,11 @@ def correlate(
     # the session's shuffle width rather than by its small input, which adaptive
     # execution would otherwise merge into a few tasks.
     width = int(firings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    fired = fired.repartition(width, *group, "_blk")
-    cands = cands.repartition(width, *group, "_blk")
+    fired = fired.repartition(width, *keys)
+    cands = cands.repartition(width, *keys)
     f, c = fired.alias("f"), cands.alias("c")
     in_band = (F.col("c.cand_end") <= F.col("f.pos") - (horizon + 1)) & (F.col("c._start") > F.col("f.floor"))
-    cond = [F.col(f"f.{k}") == F.col(f"c.{k}") for k in [*group, "_blk"]]
+    cond = [F.col(f"f.{k}") == F.col(f"c.{k}") for k in keys]
     cond.append(in_band)
     pairs = f.join(c, on=cond, how="inner")
     products = [F.col(f"f.qd{j}") * F.col(f"c.cd{j}") for j in range(1, p + 1)]

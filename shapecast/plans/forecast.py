@@ -129,8 +129,8 @@ def live_firings(numbered: DataFrame, cfg: ForecastConfig) -> DataFrame:
     return fired.select("stock_id", "partition", "offset", "slot", "pos", (F.col("slot") - cfg.history).alias("floor"))
 
 
-def live_pairs(raw: DataFrame, cfg: ForecastConfig) -> DataFrame:
-    """All scored (firing, candidate) pairs of the live policy."""
+def live_pairs(raw: DataFrame, cfg: ForecastConfig, at_least: float = 0.0) -> DataFrame:
+    """The scored (firing, candidate) pairs of the live policy; those below ``at_least`` may be missing."""
     numbered = number_ticks(raw)
     pats = tick_patterns(numbered, cfg)
     return correlate(
@@ -142,6 +142,7 @@ def live_pairs(raw: DataFrame, cfg: ForecastConfig) -> DataFrame:
         max_history=cfg.history,
         start_key="first_slot",
         ids=["partition", "offset"],
+        at_least=at_least,
     )
 
 
@@ -153,13 +154,13 @@ def pattern_correlations(raw: DataFrame, cfg: ForecastConfig = ForecastConfig())
 
 def pattern_matches(raw: DataFrame, cfg: ForecastConfig = ForecastConfig()) -> DataFrame:
     """Candidates with r >= T and the direction and size of the move H ahead."""
-    pairs = live_pairs(raw, cfg).filter(reaches(cfg.threshold))
+    pairs = live_pairs(raw, cfg, cfg.threshold).filter(reaches(cfg.threshold))
     return pairs.select("stock_id", "partition", "offset", "cand_end", "r", "direction", "change")
 
 
 def forecast_ticks(raw: DataFrame, cfg: ForecastConfig = ForecastConfig()) -> DataFrame:
     """The flagship forecast: one summary row per live firing with a match."""
-    matches = live_pairs(raw, cfg).filter(reaches(cfg.threshold))
+    matches = live_pairs(raw, cfg, cfg.threshold).filter(reaches(cfg.threshold))
     out = summarize(matches, ["stock_id", "_blk", "partition", "offset"])
     return out.select("stock_id", "partition", "offset", *SUMMARY_COLUMNS)
 
@@ -183,6 +184,7 @@ def forecast_full_history(raw: DataFrame, cfg: ForecastConfig = ForecastConfig(h
         max_history=cfg.history + 1,
         start_key="first_pos",
         ids=["partition", "offset"],
+        at_least=cfg.threshold,
     )
     out = summarize(pairs.filter(reaches(cfg.threshold)), ["stock_id", "_blk", "partition", "offset"])
     return out.select("stock_id", "partition", "offset", *SUMMARY_COLUMNS)

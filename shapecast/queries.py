@@ -57,6 +57,11 @@ def pattern_matches(spark, d):
     return forecast.pattern_matches(_ticks(spark, d), ForecastConfig())
 
 
+def close_pattern_matches(spark, d):
+    """Earlier stretches that an instrument's prices repeat almost exactly (r of at least 0.95), with the move that followed."""
+    return forecast.pattern_matches(_ticks(spark, d), ForecastConfig(threshold=0.95))
+
+
 def outcome_summary(spark, d):
     """Per firing, match count, percent up and down, and mean rise and fall."""
     return forecast.forecast_ticks(_ticks(spark, d), ForecastConfig())

@@ -20,8 +20,8 @@ from shapecast.plans.feeds import BAR_SCHEMA, correct_bars, read_bars
 from shapecast.plans.forecast import ForecastConfig
 from shapecast.plans.incremental import forecast_increment, keep_ticks, match_shapes, settle_forecasts, take_ticks, window_increment
 from shapecast.plans.reports import forecast_records, write_report
-from shapecast.plans.staging import checkpoint_dir, staged_until_done
-from shapecast.plans.state import LiveState
+from shapecast.plans.staging import checkpoint_dir, materialize, staged_until_done
+from shapecast.plans.state import LiveState, bucket_of
 from shapecast.plans.text import non_empty_text
 from shapecast.plans.timewindows import EMISSION_SCHEMA, update_windows
 
@@ -273,26 +273,22 @@ def message_backup_stream(raw: DataFrame, backup_timestamp, size: str = "60 seco
 def tick_file_reports(files: DataFrame, location: str, cfg: ForecastConfig = ForecastConfig(history=200)) -> DataFrame:
     """Watches landed tick files and keeps one text report per file under ``location``/reports.
 
-    The lines of each micro-batch are stored, and every file they belong to is reported anew
-    from all of its lines so far. So a file may arrive in several pieces and in any order,
-    and its report is that of the whole file. Returns the reports' lines.
+    Lines are kept in buckets of files. Every file that a micro-batch has lines of is reported anew
+    from all of its lines so far, and only the buckets of such files are read. So a file may arrive in
+    several pieces and in any order, and its report is that of the whole file. Returns the reports' lines.
     """
     from shapecast.plans.files import file_forecast_report
 
-    spark = files.sparkSession
-
-    def report(batch: DataFrame, number: int) -> None:
-        batch.select("path", "line_no", "line").write.mode("overwrite").parquet(f"{location}/lines/load={number}")
-        touched = spark.read.schema(LINE_SCHEMA).parquet(f"{location}/lines/load={number}").select("path").distinct()
-        landed = read_batches(spark, f"{location}/lines", LINE_SCHEMA).join(touched, "path", "left_semi")
-        file_forecast_report(landed, cfg).write.mode("overwrite").parquet(f"{location}/out/load={number}")
-        lines = spark.read.schema(LINE_SCHEMA).parquet(f"{location}/out/load={number}")
+    def report(load: DataFrame, state: LiveState) -> None:
+        new = materialize(load.select("path", "line_no", "line", bucket_of("path").alias("bucket")))
+        touched = new.select("path").distinct()
+        buckets = [r["bucket"] for r in new.select("bucket").distinct().collect()]
+        earlier = state.read("lines", LINE_SCHEMA, buckets).join(touched, "path", "left_semi")
+        lines = materialize(file_forecast_report(new.drop("bucket").unionByName(earlier), cfg))
         write_report(lines, f"{location}/reports", touched)
+        others = state.read("reports", LINE_SCHEMA, buckets).join(touched, "path", "left_anti")
+        state.write("lines", new)
+        state.write("reports", lines.unionByName(others).withColumn("bucket", bucket_of("path")), buckets)
 
-    query = files.writeStream.foreachBatch(report).option("checkpointLocation", f"{location}/checkpoint").trigger(availableNow=True).start()
-    query.awaitTermination()
-    for name in ("lines", "out"):
-        read_batches(spark, f"{location}/{name}", LINE_SCHEMA)
-    numbered = f"{LINE_SCHEMA}, load int"
-    last = spark.read.schema(numbered).parquet(f"{location}/lines").groupBy("path").agg(F.max("load").alias("load"))
-    return spark.read.schema(numbered).parquet(f"{location}/out").join(last, ["path", "load"]).select("path", "line_no", "line")
+    follow_loads(files, location, report).trigger(availableNow=True).start().awaitTermination()
+    return LiveState(location).resume(files.sparkSession).read("reports", LINE_SCHEMA)

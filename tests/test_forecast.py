@@ -141,3 +141,22 @@ def test_config_grid_equals_separate_runs(spark, data_dir):
                     assert math.isclose(row["mean_pct_up"], per[sid]["avg(pct_up)"], rel_tol=1e-9)
                 else:
                     assert row["n_forecasts"] == 0 and row["mean_pct_up"] is None
+
+
+@pytest.mark.parametrize("pattern,threshold", [(2, 0.9), (6, 0.95), (6, 1.0)])
+def test_high_thresholds_lose_no_match(spark, pattern, threshold):
+    # Made-up prices: waves, a flat stretch, exact repeats, and values whose squares vanish or overflow.
+    waves = [100 + 5 * math.sin(i / 3) + (i * i) % 7 / 10 for i in range(150)]
+    prices = waves + [7.0] * 12 + waves[:40] + [x * 1e-170 for x in waves[:30]] + [x * 1e160 for x in waves[:30]] + [x * 1e-158 for x in waves[:30]]
+    raw = topic_rows(spark, ticks("A", [repr(x) for x in prices]))
+    cfg = fc.ForecastConfig(history=250, pattern=pattern, horizon=2, threshold=threshold)
+    scored = {(r["offset"], r["cand_end"]): r["r"] for r in fc.pattern_correlations(raw, cfg).collect()}
+    want = {k: r for k, r in scored.items() if r >= threshold}
+    found = [((r["offset"], r["cand_end"]), r["r"]) for r in fc.pattern_matches(raw, cfg).collect()]
+    assert len(found) == len(want) and dict(found) == want and want
+
+
+def test_high_thresholds_score_fewer_pairs(spark, data_dir):
+    raw = read_topic_table(spark, str(data_dir / "sf0.001"), "tick_feed")
+    cfg = fc.ForecastConfig(history=200, threshold=0.95)
+    assert fc.live_pairs(raw, cfg, cfg.threshold).count() < fc.live_pairs(raw, cfg).count() / 2
