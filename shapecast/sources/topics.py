@@ -141,16 +141,36 @@ def position_headers(partition: str = "partition", offset: str = "offset"):
     )
 
 
+def _split_lines(reader, path: str) -> DataFrame:
+    """Lines of text files (column ``line``), each with its file, the file's size and the split that it was read in."""
+    names = {"file_path": "path", "file_block_start": "split", "file_size": "size"}
+    return reader.option("lineSep", "\n").text(path).select(*[F.col(f"_metadata.{k}").alias(v) for k, v in names.items()], F.col("value").alias("line"))
+
+
 def read_landed_files(spark: SparkSession, path: str) -> DataFrame:
     """Landed text files as ``path, line_no, line``, line numbers from 1.
 
     Lines end with ``\\n``; a trailing carriage return stays on its line, and the empty piece after a
-    final newline is not a line. Large files are read in several splits. Lines are stored once with
-    their place in their split, and a running total over the splits' line counts gives the numbers.
+    final newline is not a line. Large files are read in several splits.
     """
-    names = {"file_path": "path", "file_block_start": "split", "file_size": "size"}
-    read = spark.read.option("lineSep", "\n").text(path).select(F.struct(*[F.col(f"_metadata.{k}").alias(v) for k, v in names.items()]).alias("file"), "value")
-    lines = materialize(read.select("file.*", F.monotonically_increasing_id().alias("id"), F.col("value").alias("line")))
+    return number_lines(_split_lines(spark.read, path))
+
+
+def stream_landed_files(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Text files as they land. A micro-batch holds whole files, read in splits; ``number_lines`` turns it into ``path, line_no, line``."""
+    reader = spark.readStream
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return _split_lines(reader, path)
+
+
+def number_lines(read: DataFrame) -> DataFrame:
+    """Numbers the lines of whole files, as their splits were read.
+
+    Lines are stored once with their place in their split, and a running total over the splits'
+    line counts gives the numbers.
+    """
+    lines = materialize(read.select("path", "split", "size", F.monotonically_increasing_id().alias("id"), "line"))
     # A task reads a split's lines in a row, so their ids are consecutive.
     splits = lines.groupBy("path", "split", "size").agg(F.min("id").alias("first"), F.count("*").alias("n"), F.sum(F.octet_length("line") + 1).alias("bytes"))
     whole = Window.partitionBy("path")
@@ -161,14 +181,3 @@ def read_landed_files(spark: SparkSession, path: str) -> DataFrame:
     numbered = lines.join(splits, ["path", "split"]).withColumn("line_no", F.col("id") + F.col("shift"))
     line = F.when(F.col("marked") & (F.col("line_no") == 1), F.concat(F.lit("\ufeff"), "line")).otherwise(F.col("line"))
     return numbered.select("path", "line_no", line.alias("line"))
-
-
-def stream_landed_files(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
-    """Landed text files as a stream of whole files: ``path, line_no, line``."""
-    reader = spark.readStream
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    whole = reader.text(path, wholetext=True).select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("text"))
-    body = F.regexp_replace(F.col("text"), "\\n\\z", "")
-    lines = whole.filter(F.col("text") != "").select("path", F.posexplode(F.split(body, "\\n", -1)).alias("i", "line"))
-    return lines.select("path", (F.col("i") + 1).cast("long").alias("line_no"), "line")

@@ -270,16 +270,21 @@ def message_backup_stream(raw: DataFrame, backup_timestamp, size: str = "60 seco
     return export_backups_json(backups)
 
 
-def tick_file_reports(files: DataFrame, location: str, cfg: ForecastConfig = ForecastConfig(history=200)) -> DataFrame:
+def tick_file_reports(
+    files: DataFrame, location: str, cfg: ForecastConfig = ForecastConfig(history=200), lines_of: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """Watches landed tick files and keeps one text report per file under ``location``/reports.
 
     Lines are kept in buckets of files. Every file that a micro-batch has lines of is reported anew
     from all of its lines so far, and only the buckets of such files are read. So a file may arrive in
     several pieces and in any order, and its report is that of the whole file. Returns the reports' lines.
+    ``lines_of`` turns a micro-batch into ``path, line_no, line`` where it has other columns: ``number_lines``
+    for a folder watched with ``stream_landed_files``.
     """
     from shapecast.plans.files import file_forecast_report
 
     def report(load: DataFrame, state: LiveState) -> None:
+        load = lines_of(load) if lines_of else load
         new = materialize(load.select("path", "line_no", "line", bucket_of("path").alias("bucket")))
         touched = new.select("path").distinct()
         buckets = [r["bucket"] for r in new.select("bucket").distinct().collect()]

@@ -12,7 +12,7 @@ from shapecast.plans import forecast as fc
 from shapecast.plans import incremental, messages, text, ticks
 from shapecast.plans.files import file_forecast_report
 from shapecast.plans.state import LiveState
-from shapecast.sources.topics import TOPIC_SCHEMA
+from shapecast.sources.topics import TOPIC_SCHEMA, number_lines, read_landed_files, stream_landed_files
 from shapecast.streaming import jobs
 from tests import model
 
@@ -70,6 +70,27 @@ def test_report_of_a_file_that_arrives_in_pieces(spark, scratch):
         assert part.read_text().splitlines() == [line for p, _, line in sorted(want) if p == name]
 
 
+def test_reports_of_a_watched_folder(spark, scratch):
+    cfg = fc.ForecastConfig(history=20, pattern=4, horizon=2)
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+
+    def land_and_report(name, count):
+        text = "\n".join("" if i % 9 == 4 else TICK % (100 + (i * i) % 17) for i in range(count))
+        (scratch / "landing").mkdir(exist_ok=True)
+        (scratch / "landing" / name).write_text(text)
+        stream = stream_landed_files(spark, f"{scratch}/landing")
+        return sorted(tuple(r) for r in jobs.tick_file_reports(stream, f"{scratch}/run", cfg, number_lines).collect())
+
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+        land_and_report("a.txt", 120)
+        got = land_and_report("b.txt", 60)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    want = file_forecast_report(read_landed_files(spark, f"{scratch}/landing"), cfg)
+    assert got == sorted(tuple(r) for r in want.collect()) and len({p for p, _, _ in got}) == 2
+
+
 def test_message_times_do_not_depend_on_the_session_zone(spark):
     raw = _topic(spark, ['{"sender":"a","recipient":"b","sentAt":"2026-03-04T10:11:12","message":"hi"}', '{"sender":"a","recipient":"b","sentAt":"2026-03-04T10:11:12\\n","message":"hi"}'])
     found = set()
