@@ -14,9 +14,9 @@ Two history policies run on the tick topic:
   instrument has N+1 of them; its history is the last N+1 usable prices.
 
 Ticks are ordered by ``(partition, offset)`` within an instrument. Positions are
-numbered by ``number_rows`` and patterns built by ``subsequences``, neither of which
-puts a whole instrument into one task; pairs are scored by the blocked band join
-in ``correlate``.
+numbered by ``number_rows``, which never puts a whole instrument into one task. Forecasts
+score blocks of positions in ``summarize_firings``; jobs that need the pairs themselves build
+patterns with ``subsequences`` and score them by the blocked band join in ``correlate``.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from shapecast.functions.ticks import utf16_length, with_tick_fields
 from shapecast.plans.staging import materialize, spread_input
 from shapecast.operators.matching import check_params, correlate, pattern_features, pearson, reaches, summarize
+from shapecast.operators.products import summarize_firings
 from shapecast.operators.sequence import DEFAULT_BLOCK, DEFAULT_BUCKET, horizon_outcomes, number_rows, outcome_columns, subsequences
 
 SUMMARY_COLUMNS = ["n_matches", "pct_up", "pct_down", "avg_up", "avg_down"]
@@ -160,9 +161,11 @@ def pattern_matches(raw: DataFrame, cfg: ForecastConfig = ForecastConfig()) -> D
 
 def forecast_ticks(raw: DataFrame, cfg: ForecastConfig = ForecastConfig()) -> DataFrame:
     """The flagship forecast: one summary row per live firing with a match."""
-    matches = live_pairs(raw, cfg, cfg.threshold).filter(reaches(cfg.threshold))
-    out = summarize(matches, ["stock_id", "_blk", "partition", "offset"])
-    return out.select("stock_id", "partition", "offset", *SUMMARY_COLUMNS)
+    numbered = number_ticks(raw)
+    return summarize_firings(
+        live_firings(numbered, cfg), usable_prices(numbered), ["stock_id"], cfg.pattern, cfg.horizon,
+        max_history=cfg.history, start_key="slot", ids=["partition", "offset"], threshold=cfg.threshold,
+    )
 
 
 def full_firings(numbered: DataFrame, history: int) -> DataFrame:
@@ -174,20 +177,10 @@ def full_firings(numbered: DataFrame, history: int) -> DataFrame:
 def forecast_full_history(raw: DataFrame, cfg: ForecastConfig = ForecastConfig(history=200)) -> DataFrame:
     """The full-buffer policy: per instrument, score only histories of N+1 usable prices."""
     numbered = number_ticks(raw)
-    pats = tick_patterns(numbered, cfg)
-    pairs = correlate(
-        full_firings(numbered, cfg.history),
-        pats,
-        ["stock_id"],
-        cfg.pattern,
-        cfg.horizon,
-        max_history=cfg.history + 1,
-        start_key="first_pos",
-        ids=["partition", "offset"],
-        at_least=cfg.threshold,
+    return summarize_firings(
+        full_firings(numbered, cfg.history), usable_prices(numbered), ["stock_id"], cfg.pattern, cfg.horizon,
+        max_history=cfg.history + 1, start_key="pos", ids=["partition", "offset"], threshold=cfg.threshold,
     )
-    out = summarize(pairs.filter(reaches(cfg.threshold)), ["stock_id", "_blk", "partition", "offset"])
-    return out.select("stock_id", "partition", "offset", *SUMMARY_COLUMNS)
 
 
 def history_sizes(numbered: DataFrame, cfg: ForecastConfig) -> DataFrame:

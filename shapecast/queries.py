@@ -92,6 +92,11 @@ def forecast_full_history(spark, d):
     return forecast.forecast_full_history(_ticks(spark, d), ForecastConfig(history=200))
 
 
+def forecast_long_patterns(spark, d):
+    """The live forecast from long shapes: the latest 60 prices, and what followed 15 prices later (N=2000, T=0.7)."""
+    return forecast.forecast_ticks(_ticks(spark, d), ForecastConfig(pattern=60, horizon=15))
+
+
 def forecast_topic_backfill(spark, d):
     """The live forecast over the stored topic as keyed JSON records."""
     fc = forecast.forecast_ticks(_ticks(spark, d), ForecastConfig())
