@@ -57,3 +57,18 @@ def test_search_equals_a_full_sort(spark):
         want = sorted((i for i in range(400) if i != q), key=lambda i: (-scores[i], i))[:5]
         assert found[q] == [(i, scores[i]) for i in want]
     assert len(found) == 8 and search(vectors.limit(0), vectors.limit(0)).count() == 0
+
+
+def test_search_in_many_tiles_moves_narrow_rows(spark, monkeypatch):
+    monkeypatch.setattr("shapecast.llm.search.QUERY_ROWS", 7)
+    data = np.random.default_rng(6).integers(-256, 256, size=(300, 8))
+    vectors = spark.createDataFrame([(i, [int(x) for x in v]) for i, v in enumerate(data)], "id long, vector array<long>")
+    found = search(vectors, vectors.where("id % 5 = 0"), 3)
+    # A row that packs many vectors would make Arrow batches, which are cut by rows, grow with the table.
+    assert "binary" not in found._jdf.queryExecution().analyzed().treeString() and "shard" not in found._jdf.queryExecution().analyzed().treeString()
+    got = {(r["query_id"], r["rank"]): (r["vec_id"], r["score"]) for r in found.collect()}
+    for q in range(0, 300, 5):
+        scores = data @ data[q]
+        want = sorted((i for i in range(300) if i != q), key=lambda i: (-scores[i], i))[:3]
+        assert [got[q, n] for n in (1, 2, 3)] == [(i, scores[i]) for i in want]
+    assert len(got) == 180
