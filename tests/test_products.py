@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from shapecast.operators.matching import correlate, reaches, summarize
-from shapecast.operators.products import summarize_firings
+from shapecast.operators.products import match_firings, summarize_firings, tally_firings
 from shapecast.operators.sequence import subsequences
-from shapecast.plans.forecast import ForecastConfig, forecast_ticks
+from shapecast.plans.forecast import ForecastConfig, forecast_backtest, forecast_config_grid, forecast_hit_rates, forecast_threshold_sweep, forecast_ticks, firing_emit_flags, pattern_matches
+from shapecast.plans.parity import forecast_float32_parity
 from shapecast.sources.topics import read_topic_table
 from tests import model
 from tests.test_forecast import _records, close, summaries
@@ -47,3 +48,31 @@ def test_long_patterns_equal_model(spark, data_dir, folder):
     expected = model.live_forecast(_records(data_dir / folder / "tick_feed.parquet"), 100, 1, 60, 15, 0.7)
     assert expected
     close(got, expected)
+
+
+def test_matches_and_tallies_are_those_of_the_pairs(spark):
+    p, horizons, history, thresholds = 5, (1, 3), 300, (0.5, 0.9)
+    rows = [(name, i, x) for name, xs in series().items() for i, x in enumerate(xs, start=1)]
+    prices = spark.createDataFrame(rows, "name string, pos long, price double")
+    firings = prices.select("name", "pos", (F.col("pos") - history).alias("floor"), F.col("pos").alias("id"))
+    tallies = tally_firings(firings, prices, ["name"], p, horizons, history, "pos", ["id"], thresholds)
+    got = {(r["name"], r["id"], r["horizon"], r["threshold"]): (r["n_matches"], r["n_up"], r["n_down"]) for r in tallies.collect()}
+    want = {}
+    for h in horizons:
+        patterns = subsequences(prices, ["name"], "pos", "price", p, h).withColumn("first_pos", F.col("pos") - (p - 1))
+        pairs = correlate(firings, patterns, ["name"], p, h, history, "first_pos", ["id"])
+        for t in thresholds:
+            columns = ["name", "id", "query_end", "cand_end", "r", "direction", "change"]
+            expected = pairs.filter(reaches(t)).select(columns).collect()
+            found = match_firings(firings, prices, ["name"], p, h, history, "pos", ["id"], t).select(columns).collect()
+            assert expected and sorted(map(str, found)) == sorted(map(str, expected))
+            for r in expected:
+                n, up, down = want.get((r["name"], r["id"], h, t), (0, 0, 0))
+                want[r["name"], r["id"], h, t] = (n + 1, up + (r["direction"] == "up"), down + (r["direction"] == "down"))
+    assert got == want
+
+
+@pytest.mark.parametrize("job", [pattern_matches])
+def test_jobs_shuffle_prices_and_not_patterns(spark, data_dir, job):
+    plan = job(read_topic_table(spark, str(data_dir / "odd"), "tick_feed"))._jdf.queryExecution().analyzed().treeString()
+    assert "_price" in plan and "qnorm" not in plan
