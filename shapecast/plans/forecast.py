@@ -255,50 +255,24 @@ def instruments(numbered: DataFrame) -> DataFrame:
 def forecast_config_grid(raw: DataFrame, patterns=(5, 10, 20), horizons=(1, 5, 10), history: int = 2000, threshold: float = 0.7) -> DataFrame:
     """Per instrument and (P, H): firings with a match, total matches, mean percent up.
 
-    Horizons only narrow the band and change the outcome, so one band join per
-    pattern length, at the shortest horizon, serves every horizon.
+    A horizon only shortens the history and changes the outcome, so the pairs of a pattern
+    length are scored once for every horizon.
     """
     for p in patterns:
         for h in horizons:
             ForecastConfig(history, 1, p, h, threshold)
     numbered = number_ticks(raw)
-    hmin = min(horizons)
+    firings, prices = live_firings(numbered, ForecastConfig(history)), usable_prices(numbered)
     parts = []
     for p in patterns:
-        cfg = ForecastConfig(history, 1, p, hmin, threshold)
-        pats = subsequences(
-            usable_prices(numbered), ["stock_id"], "pos", "price", p, hmin,
-            carry=["partition", "offset"], lag_carry=["slot"], block=max(DEFAULT_BLOCK, p, max(horizons) + 1), extra_leads=horizons,
+        tallies = tally_firings(firings, prices, ["stock_id"], p, horizons, max_history=history, start_key="slot", ids=[], thresholds=[threshold])
+        totals = tallies.groupBy("stock_id", F.lit(p).alias("p"), F.col("horizon").cast("int").alias("h")).agg(
+            F.count(F.lit(1)).alias("n_forecasts"),
+            F.sum("n_matches").alias("total_matches"),
+            F.avg(F.col("n_up") * 100.0 / F.col("n_matches")).alias("mean_pct_up"),
         )
-        pats = materialize(pats)
-        pairs = correlate(
-            live_firings(numbered, cfg), pats, ["stock_id"], p, hmin, max_history=history, start_key="first_slot",
-            ids=["partition", "offset"], cand_carry=[f"x{p}", *[f"ahead_{h}" for h in horizons]],
-        )
-        pairs = pairs.filter(reaches(threshold))
-        in_band = {h: F.col("cand_end") <= F.col("query_end") - (h + 1) for h in horizons}
-        per_firing = pairs.groupBy("stock_id", "_blk", "partition", "offset").agg(
-            *[F.count_if(in_band[h]).alias(f"_n{h}") for h in horizons],
-            *[F.count_if(in_band[h] & (F.col(f"ahead_{h}") > F.col(f"x{p}"))).alias(f"_u{h}") for h in horizons],
-        )
-        per_stock = per_firing.groupBy("stock_id").agg(
-            *[F.count_if(F.col(f"_n{h}") > 0).alias(f"_f{h}") for h in horizons],
-            *[F.sum(f"_n{h}").alias(f"_t{h}") for h in horizons],
-            *[F.avg(F.when(F.col(f"_n{h}") > 0, F.col(f"_u{h}") * 100.0 / F.col(f"_n{h}"))).alias(f"_m{h}") for h in horizons],
-        )
-        stacked = per_stock.select(
-            "stock_id",
-            F.explode(
-                F.array(*[
-                    F.struct(F.lit(h).alias("h"), F.col(f"_f{h}").alias("n_forecasts"), F.col(f"_t{h}").alias("total_matches"), F.col(f"_m{h}").alias("mean_pct_up"))
-                    for h in horizons
-                ])
-            ).alias("s"),
-        )
-        parts.append(stacked.select("stock_id", F.lit(p).alias("p"), "s.h", "s.n_forecasts", "s.total_matches", "s.mean_pct_up"))
-    results = parts[0]
-    for part in parts[1:]:
-        results = results.unionByName(part)
+        parts.append(totals)
+    results = reduce(DataFrame.unionByName, parts)
     settings = F.array(*[F.struct(F.lit(p).alias("p"), F.lit(h).alias("h")) for p in patterns for h in horizons])
     grid = instruments(numbered).select("stock_id", F.explode(settings).alias("s")).select("stock_id", "s.p", "s.h")
     out = grid.join(results, on=["stock_id", "p", "h"], how="left")
