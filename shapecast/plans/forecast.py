@@ -191,25 +191,17 @@ def history_sizes(numbered: DataFrame, cfg: ForecastConfig) -> DataFrame:
     fired = live_firings(numbered, cfg)
     earlier = numbered.select("stock_id", (F.col("slot") + cfg.history).alias("slot"), F.col("pos").alias("_lo"))
     joined = fired.join(earlier, on=["stock_id", "slot"], how="left")
-    return joined.select("stock_id", "partition", "offset", (F.col("pos") - F.coalesce("_lo", F.lit(0))).alias("n_usable"))
+    return joined.select("stock_id", "slot", "partition", "offset", (F.col("pos") - F.coalesce("_lo", F.lit(0))).alias("n_usable"))
 
 
 def firing_emit_flags(raw: DataFrame, cfg: ForecastConfig = ForecastConfig()) -> DataFrame:
     """Every live firing, its usable history size, match count and whether it emits."""
     numbered = number_ticks(raw)
-    sizes = history_sizes(numbered, cfg)
-    pats = tick_patterns(numbered, cfg)
-    pairs = correlate(
-        live_firings(numbered, cfg), pats, ["stock_id"], cfg.pattern, cfg.horizon,
-        max_history=cfg.history, start_key="first_slot", ids=["partition", "offset"],
-    )
-    counts = (
-        pairs.filter(reaches(cfg.threshold))
-        .groupBy("stock_id", "_blk", "partition", "offset")
-        .agg(F.count(F.lit(1)).alias("n_matches"))
-        .drop("_blk")
-    )
-    out = sizes.join(counts, on=["stock_id", "partition", "offset"], how="left")
+    counts = summarize_firings(
+        live_firings(numbered, cfg), usable_prices(numbered), ["stock_id"], cfg.pattern, cfg.horizon,
+        max_history=cfg.history, start_key="slot", ids=["slot"], threshold=cfg.threshold,
+    ).select("stock_id", "slot", "n_matches")
+    out = history_sizes(numbered, cfg).join(counts, on=["stock_id", "slot"], how="left")
     n = F.coalesce(F.col("n_matches"), F.lit(0)).cast("long")
     return out.select("stock_id", "partition", "offset", "n_usable", n.alias("n_matches"), (n > 0).alias("emitted"))
 
