@@ -285,21 +285,15 @@ def forecast_hit_rates(raw: DataFrame, thresholds=(0.5, 0.7, 0.9, 0.95), cfg: Fo
     usable prices have followed. The pairs are scored once for all thresholds.
     """
     numbered = number_ticks(raw)
-    pairs = correlate(
-        live_firings(numbered, cfg), tick_patterns(numbered, cfg), ["stock_id"], cfg.pattern, cfg.horizon,
-        max_history=cfg.history, start_key="first_slot", ids=["partition", "offset"],
-    ).filter(reaches(min(thresholds)))
-    lean = F.when(F.col("direction") == "up", 1).when(F.col("direction") == "down", -1).otherwise(0)
-    fired = pairs.groupBy("stock_id", "_blk", "partition", "offset", "query_end").agg(
-        *[F.count_if(reaches(t)).alias(f"_m{i}") for i, t in enumerate(thresholds)],
-        *[F.sum(F.when(reaches(t), lean)).alias(f"_lean{i}") for i, t in enumerate(thresholds)],
+    tallies = tally_firings(
+        live_firings(numbered, cfg), usable_prices(numbered), ["stock_id"], cfg.pattern, [cfg.horizon],
+        max_history=cfg.history, start_key="slot", ids=["pos"], thresholds=thresholds,
     )
     outcomes = horizon_outcomes(usable_prices(numbered), ["stock_id"], "pos", "price", cfg.horizon).select(
-        "stock_id", F.col("pos").alias("query_end"), F.col("direction").alias("actual")
+        "stock_id", "pos", F.col("direction").alias("actual")
     )
-    levels = [F.struct(F.lit(float(t)).alias("threshold"), F.col(f"_m{i}").alias("m"), F.col(f"_lean{i}").alias("lean")) for i, t in enumerate(thresholds)]
-    scored = fired.join(outcomes, ["stock_id", "query_end"], "left").select("stock_id", "actual", F.inline(F.array(*levels))).filter("m > 0")
-    favoured = F.when(F.col("lean") > 0, "up").when(F.col("lean") < 0, "down")
+    scored = tallies.join(outcomes, ["stock_id", "pos"], "left")
+    favoured = F.when(F.col("n_up") > F.col("n_down"), "up").when(F.col("n_up") < F.col("n_down"), "down")
     totals = scored.groupBy("stock_id", "threshold").agg(
         F.count(F.lit(1)).alias("n_forecasts"),
         F.count_if(favoured.isNotNull() & F.col("actual").isNotNull()).alias("n_scored"),
