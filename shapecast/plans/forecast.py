@@ -209,26 +209,16 @@ def firing_emit_flags(raw: DataFrame, cfg: ForecastConfig = ForecastConfig()) ->
 def forecast_threshold_sweep(raw: DataFrame, thresholds=(0.5, 0.7, 0.9, 0.95), cfg: ForecastConfig = ForecastConfig()) -> DataFrame:
     """Per instrument and threshold: firings with a match and total matches.
 
-    The pairs are scored once; each threshold only filters them, so the sweep costs
-    one band join, not one per threshold.
+    The pairs are scored once for all thresholds.
     """
     for t in thresholds:
         ForecastConfig(cfg.history, cfg.step, cfg.pattern, cfg.horizon, t)
     numbered = number_ticks(raw)
-    pairs = correlate(
-        live_firings(numbered, cfg), tick_patterns(numbered, cfg), ["stock_id"], cfg.pattern, cfg.horizon,
-        max_history=cfg.history, start_key="first_slot", ids=["partition", "offset"],
-    ).filter(F.col("r") >= min(thresholds))
-    per_firing = pairs.groupBy("stock_id", "_blk", "partition", "offset").agg(
-        *[F.count_if(reaches(t)).alias(f"_m{i}") for i, t in enumerate(thresholds)]
-    )
-    stacked = per_firing.select(
-        "stock_id",
-        F.explode(F.array(*[F.struct(F.lit(float(t)).alias("threshold"), F.col(f"_m{i}").alias("m")) for i, t in enumerate(thresholds)])).alias("s"),
-    ).select("stock_id", "s.threshold", "s.m")
-    totals = stacked.groupBy("stock_id", "threshold").agg(
-        F.count_if(F.col("m") > 0).alias("n_forecasts"), F.sum("m").cast("long").alias("total_matches")
+    tallies = tally_firings(
+        live_firings(numbered, cfg), usable_prices(numbered), ["stock_id"], cfg.pattern, [cfg.horizon],
+        max_history=cfg.history, start_key="slot", ids=[], thresholds=thresholds,
     )
+    totals = tallies.groupBy("stock_id", "threshold").agg(F.count(F.lit(1)).alias("n_forecasts"), F.sum("n_matches").alias("total_matches"))
     grid = instruments(numbered).select("stock_id", F.explode(F.array(*[F.lit(float(t)) for t in thresholds])).alias("threshold"))
     out = grid.join(totals, on=["stock_id", "threshold"], how="left")
     return out.select(
