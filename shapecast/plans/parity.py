@@ -4,8 +4,8 @@ Archived forecast records were computed in single precision: prices, pattern
 means, deviations and price changes were 32-bit floats, squared deviations and
 cross products were rounded to 32 bits before being summed in double precision,
 the threshold 0.7 was itself a 32-bit float, and change totals were accumulated
-in 32 bits in candidate order. This job scores the live policy that way, with the
-same band join as the double-precision forecast, so its records can be compared
+in 32 bits in candidate order. This job scores the live policy that way, in the same
+blocks as the double-precision forecast, so its records can be compared
 digit for digit with archived ones.
 """
 
@@ -13,10 +13,9 @@ from __future__ import annotations
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from shapecast.operators.matching import correlate, reaches, summarize_single
-from shapecast.plans.forecast import ForecastConfig, live_firings, number_ticks, tick_patterns
+from shapecast.operators.products import summarize_firings_single
+from shapecast.plans.forecast import ForecastConfig, live_firings, number_ticks, usable_prices
 from shapecast.plans.reports import forecast_records
 
 
@@ -28,15 +27,8 @@ def single_threshold(threshold: float) -> float:
 def forecast_float32_parity(raw: DataFrame, cfg: ForecastConfig = ForecastConfig()) -> DataFrame:
     """Keyed JSON forecast records as the single-precision job printed them."""
     numbered = number_ticks(raw)
-    pats = tick_patterns(numbered, cfg)
-    pairs = correlate(
-        live_firings(numbered, cfg), pats, ["stock_id"], cfg.pattern, cfg.horizon,
-        max_history=cfg.history, start_key="first_slot", ids=["partition", "offset"], single=True,
+    out = summarize_firings_single(
+        live_firings(numbered, cfg), usable_prices(numbered), ["stock_id"], cfg.pattern, cfg.horizon,
+        max_history=cfg.history, start_key="slot", ids=["partition", "offset"], threshold=single_threshold(cfg.threshold),
     )
-    matches = pairs.filter(reaches(single_threshold(cfg.threshold)))
-    out = summarize_single(matches, ["stock_id", "_blk", "partition", "offset"])
-    widened = out.select(
-        "stock_id", "partition", "offset", "n_matches",
-        *[F.col(c).cast("double").alias(c) for c in ["pct_up", "pct_down", "avg_up", "avg_down"]],
-    )
-    return forecast_records(widened, ["partition", "offset"])
+    return forecast_records(out, ["partition", "offset"])

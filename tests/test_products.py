@@ -72,7 +72,7 @@ def test_matches_and_tallies_are_those_of_the_pairs(spark):
     assert got == want
 
 
-@pytest.mark.parametrize("job", [pattern_matches, forecast_config_grid, firing_emit_flags, forecast_backtest, forecast_hit_rates, forecast_threshold_sweep])
+@pytest.mark.parametrize("job", [pattern_matches, firing_emit_flags, forecast_backtest, forecast_hit_rates, forecast_threshold_sweep, forecast_config_grid, forecast_float32_parity])
 def test_jobs_shuffle_prices_and_not_patterns(spark, data_dir, job):
     plan = job(read_topic_table(spark, str(data_dir / "odd"), "tick_feed"))._jdf.queryExecution().analyzed().treeString()
     assert "_price" in plan and "qnorm" not in plan
