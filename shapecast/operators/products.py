@@ -3,7 +3,8 @@
 Positions are cut into blocks. A block's firings and the prices that their histories reach meet in
 one task, which builds the patterns, scales each to length one, and scores many
 firings against many candidates with one matrix product. Only narrow price rows are
-shuffled, whatever the pattern length, and only what a job asks for leaves the task. A hot instrument is
+shuffled, whatever the pattern length, and only what a job asks for leaves the task. What follows the
+matches is added up by a second matrix product, so pairs are never listed. A hot instrument is
 spread over its blocks.
 
 A matrix product adds in an order of its own, so its last digits can differ from those of
@@ -24,8 +25,9 @@ from pyspark.sql.types import DoubleType, LongType, StructType
 
 from shapecast.operators.sequence import outcome_columns
 
-SMALLEST_BLOCK = 256
 PAIRS_PER_PRODUCT = 2**16
+PAIRS_PER_BLOCK = 2**24
+LARGEST_BLOCK = 2**16
 
 
 class Patterns:
@@ -56,36 +58,58 @@ class Patterns:
         length = self.norm[a] * self.norm[b]
         return np.where(self.flat[a] | self.flat[b] | (length == 0), 0.0, total / length)
 
-    def matches(self, query: np.ndarray, first: np.ndarray, last: np.ndarray, thresholds: Sequence[float]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """(firing, candidate, r) of the pairs with r of at least the lowest threshold, in order of firing and candidate.
+    def hits(self, query: np.ndarray, first: np.ndarray, last: np.ndarray, thresholds: Sequence[float]) -> Iterator[tuple[slice, slice, list[np.ndarray]]]:
+        """For stretches of firings and of candidates, a table for each threshold of the pairs that reach it.
 
         Firing i asks with pattern ``query[i]`` and may meet ``first[i]`` to ``last[i] - 1``.
-        r is exact enough to tell on which side of each threshold it lies.
         """
-        least = min(thresholds)
         step = max(1, PAIRS_PER_PRODUCT // max(1, int((last - first).max(initial=0))))
         for start in range(0, len(query), step):
             part = slice(start, start + step)
             low, high = first[part].min(), last[part].max()
             if low >= high:
                 continue
-            r = self.units[:, query[part]].T @ self.units[:, low:high]
-            at = np.flatnonzero(~(r < least - self.doubt))
-            firing, candidate = np.divmod(at, high - low)
-            firing, candidate, r = firing + start, candidate + low, r.ravel()[at]
-            close = np.flatnonzero(reduce(np.logical_or, [~(np.abs(r - t) > self.doubt) for t in thresholds]))
-            r[close] = self.score(query[firing[close]], candidate[close])
-            found = (r >= least) & (candidate >= first[firing]) & (candidate < last[firing])
-            yield firing[found], candidate[found], r[found]
-
-
-def _moves(a: np.ndarray, b: np.ndarray) -> dict[str, np.ndarray]:
-    """For each move from a to b: whether it rises or falls, whether its size is known, and that size in percent."""
+            asks = query[part]
+            r = self.units[:, asks].T @ self.units[:, low:high]
+            for row, begin, end in zip(r, first[part] - low, last[part] - low, strict=True):
+                row[:begin] = row[max(end, 0) :] = -np.inf
+            found = []
+            for t in thresholds:
+                hit = r > t + self.doubt
+                firing, candidate = np.divmod(np.flatnonzero(hit == (r < t - self.doubt)), high - low)
+                hit[firing, candidate] = self.score(asks[firing], candidate + low) >= t
+                found.append(hit)
+            yield part, slice(low, high), found
+
+    def matches(self, query: np.ndarray, first: np.ndarray, last: np.ndarray, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """(firing, candidate) of the pairs that reach ``threshold``, in this order."""
+        for part, candidates, (hit,) in self.hits(query, first, last, [threshold]):
+            firing, candidate = np.nonzero(hit)
+            yield firing + part.start, candidate + candidates.start
+
+
+def _moves(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each move from a to b: 1, whether it rises or falls, the size of its rise or fall in percent, and whether that is unknown.
+
+    Sizes come in two parts, a multiple of 2**-20 and the rest. Multiples add up exactly in any order, so
+    totals do not depend on how positions are cut into blocks.
+    """
     up, down, known = b > a, b < a, a != 0
     change = np.where(up, (b / a - 1.0) * 100.0, (1.0 - b / a) * 100.0)
-    return {"up": up, "down": down} | {
-        f"{kind}_{name}": np.where(which & known, value, 0.0) for kind, which in (("up", up), ("down", down)) for name, value in (("known", 1.0), ("sum", change))
-    }
+    coarse = np.where(np.abs(change) < 2**20, np.rint(change * 2**20) / 2**20, change)
+    rest = np.where(np.isfinite(change), change - coarse, 0.0)
+    sizes = [np.where(which & known, part, 0.0) for part in (coarse, rest) for which in (up, down)]
+    unknown = [] if known.all() else [up & ~known, down & ~known]
+    return np.array([np.ones(len(a)), up, down, *sizes, *unknown]).T
+
+
+def _add_up(hit: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """For each row of ``hit``, the sum of the rows of ``values`` that it marks."""
+    finite = np.isfinite(values)
+    total = hit.astype(np.float64) @ np.where(finite, values, 0.0)
+    for i in np.flatnonzero(~finite.all(axis=1)):
+        total[hit[:, i]] += np.where(finite[i], 0.0, values[i])
+    return total
 
 
 def _score_blocks(
@@ -104,12 +128,12 @@ def _score_blocks(
     ``firings``: group, ``pos`` (position of the query's last price), ``floor`` and the ``ids`` columns.
     ``prices``: group, ``pos`` (rising by one from row to row), ``price`` and ``start_key``, which rises with ``pos``.
     A candidate is in a firing's history when ``start_key`` at its first price is greater than ``floor``.
-    ``max_history`` bounds the number of prices in any history; a task holds the patterns of about
-    five quarters of it.
+    ``max_history`` bounds the number of prices in any history. Every block also needs the prices of one
+    history before it, so short histories get blocks of several times their length.
 
     ``score`` returns the firing of each output row and the columns named in ``results`` (``int`` or ``float``).
     """
-    block = max(SMALLEST_BLOCK, max_history // 4)
+    block = max(max_history // 4, min(LARGEST_BLOCK, PAIRS_PER_BLOCK // max_history))
     reach = max(max_history, p)
     own = F.floor(F.col("pos") / block).cast("long")
     blocks = F.sequence(own, F.floor((F.col("pos") + reach) / block).cast("long"))
@@ -161,18 +185,14 @@ def summarize_firings(
     """
 
     def score(price: np.ndarray, query: np.ndarray, first: np.ndarray, start: int) -> tuple[np.ndarray, list[np.ndarray]]:
-        size = len(query)
         moves = _moves(price[p - 1 : -horizon], price[p - 1 + horizon :])
-        totals = {"n": np.zeros(size)} | {name: np.zeros(size) for name in moves}
-        for firing, candidate, _ in Patterns(price, p).matches(query, first, query - horizon, [threshold]):
-            totals["n"] += np.bincount(firing, minlength=size)
-            for name, values in moves.items():
-                totals[name] += np.bincount(firing, values[candidate], size)
-        some = np.flatnonzero(totals["n"])
-        t = {name: values[some] for name, values in totals.items()}
-        shares = [t[kind] * 100.0 / t["n"] for kind in ("up", "down")]
-        means = [t[f"{kind}_sum"] / np.maximum(t[f"{kind}_known"], 1.0) for kind in ("up", "down")]
-        return some, [t["n"], *shares, *means]
+        totals = np.zeros((len(query), 9))
+        for part, candidates, (hit,) in Patterns(price, p).hits(query, first, query - horizon, [threshold]):
+            totals[part, : moves.shape[1]] = _add_up(hit, moves[candidates])
+        some = np.flatnonzero(totals[:, 0])
+        n, up, down, rise, fall, rise_rest, fall_rest, up_unknown, down_unknown = totals[some].T
+        means = [(rise + rise_rest) / np.maximum(up - up_unknown, 1.0), (fall + fall_rest) / np.maximum(down - down_unknown, 1.0)]
+        return some, [n, up * 100.0 / n, down * 100.0 / n, *means]
 
     return _score_blocks(firings, prices, group, p, max_history, start_key, ids, SUMMARY, score)
 
@@ -201,7 +221,7 @@ def summarize_firings_single(
         n = np.zeros(size)
         count, known = ({kind: np.zeros(size) for kind in kinds} for _ in range(2))
         total = {kind: np.zeros(size, np.float32) for kind in kinds}
-        for firing, candidate, _ in Patterns(price, p).matches(query, first, query - horizon, [threshold]):
+        for firing, candidate in Patterns(price, p).matches(query, first, query - horizon, threshold):
             n += np.bincount(firing, minlength=size)
             for kind, (moved, change) in kinds.items():
                 count[kind] += np.bincount(firing, moved[candidate], size)
@@ -235,17 +255,15 @@ def tally_firings(
     settings = [(h, float(t)) for h in horizons for t in thresholds]
 
     def score(price: np.ndarray, query: np.ndarray, first: np.ndarray, start: int) -> tuple[np.ndarray, list[np.ndarray]]:
-        size, shortest = len(query), min(horizons)
-        totals = np.zeros((len(settings), 3, size))
-        ends = {h: (price[p - 1 : -h], price[p - 1 + h :]) for h in horizons}
-        moves = {h: (b > a, b < a) for h, (a, b) in ends.items()}
-        for firing, candidate, r in Patterns(price, p).matches(query, first, query - shortest, thresholds):
-            for i, (h, t) in enumerate(settings):
-                kept = (r >= t) & (candidate < query[firing] - h)
-                f, c = firing[kept], candidate[kept]
-                totals[i, 0] += np.bincount(f, minlength=size)
-                for k, moved in enumerate(moves[h], start=1):
-                    totals[i, k] += np.bincount(f, moved[c], size)
+        totals = np.zeros((len(settings), 3, len(query)))
+        moves = {h: _moves(price[p - 1 : -h], price[p - 1 + h :])[:, :3] for h in horizons}
+        for part, candidates, hits in Patterns(price, p).hits(query, first, query - min(horizons), thresholds):
+            for h in sorted(horizons):
+                values = moves[h][candidates]
+                for t, hit in zip(thresholds, hits, strict=True):
+                    for row, end in zip(hit, query[part] - h - candidates.start, strict=True):
+                        row[max(end, 0) :] = False
+                    totals[settings.index((h, float(t))), :, part] = _add_up(hit[:, : len(values)], values).T
         setting, some = np.nonzero(totals[:, 0])
         return some, [*np.array(settings)[setting].T, *totals[setting, :, some].T]
 
@@ -272,7 +290,7 @@ def match_firings(
 
     def score(price: np.ndarray, query: np.ndarray, first: np.ndarray, start: int) -> tuple[np.ndarray, list[np.ndarray]]:
         patterns, found = Patterns(price, p), [(np.zeros(0, np.int64),) * 2]
-        found += [pair[:2] for pair in patterns.matches(query, first, query - horizon, [threshold])]
+        found += patterns.matches(query, first, query - horizon, threshold)
         firing, candidate = (np.concatenate(side) for side in zip(*found, strict=True))
         last = candidate + p - 1
         r = patterns.score(query[firing], candidate)

@@ -3,11 +3,12 @@ from __future__ import annotations
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from shapecast.operators.matching import correlate, reaches, summarize
-from shapecast.operators.products import match_firings, summarize_firings, tally_firings
+from shapecast.operators.products import _score_blocks, match_firings, summarize_firings, tally_firings
 from shapecast.operators.sequence import subsequences
 from shapecast.plans.forecast import ForecastConfig, forecast_backtest, forecast_config_grid, forecast_hit_rates, forecast_threshold_sweep, forecast_ticks, firing_emit_flags, pattern_matches
 from shapecast.plans.parity import forecast_float32_parity
@@ -42,6 +43,16 @@ def test_summaries_are_those_of_the_pairs(spark, p, horizon, history, threshold)
         assert all(math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9) or a == b for a, b in zip(got[key], row, strict=True)), (key, got[key], row)
 
 
+def test_few_prices_are_copied_between_blocks(spark):
+    prices = spark.range(1, 40_001).select(F.lit("A").alias("name"), F.col("id").alias("pos"), F.col("id").cast("double").alias("price"))
+
+    def count(price, query, first, start):
+        return np.zeros(1, np.int64), [np.array([len(price)])]
+
+    got = _score_blocks(prices.withColumn("floor", F.lit(0)), prices, ["name"], 10, 2000, "pos", [], {"n": int}, count)
+    assert 40_000 < sum(r["n"] for r in got.collect()) < 60_000
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_long_patterns_equal_model(spark, data_dir, folder):
     got = summaries(forecast_ticks(read_topic_table(spark, str(data_dir / folder), "tick_feed"), ForecastConfig(history=100, pattern=60, horizon=15)))
