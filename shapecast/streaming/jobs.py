@@ -220,13 +220,15 @@ def tick_length_trace_stream(raw: DataFrame, size: str = "5 seconds", lateness:
 
     text = raw.select("partition", "offset", "timestamp", F.col("value").cast("string").alias("value"))
     parsed = text.select("*", json_object(F.col("value")).alias("_obj"))
-    keyed = parsed.select(
+    fields = [
         "partition",
         "offset",
         string_field(F.col("_obj"), "StockID").alias("stock_id"),
         utf16_length(F.col("value")).alias("len"),
         F.coalesce(F.col("timestamp"), F.timestamp_seconds(F.lit(0))).alias("event_time"),
-    ).filter(F.col("stock_id").isNotNull() & (F.col("stock_id") != ""))
+    ]
+    # The one-element array keeps the filter above the parse, which it would repeat.
+    keyed = parsed.select(F.inline(F.array(F.struct(*fields)))).filter(F.col("stock_id").isNotNull() & (F.col("stock_id") != ""))
     windows = keyed.withWatermark("event_time", lateness).groupBy("stock_id", F.window("event_time", size).alias("w"))
     agg = windows.agg(F.array_sort(F.collect_list(F.struct("partition", "offset", "len"))).alias("items"))
     return agg.select(
