@@ -88,7 +88,7 @@ class Patterns:
             yield firing + part.start, candidate + candidates.start
 
 
-def _moves(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+def move_values(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """For each move from a to b: 1, whether it rises or falls, the size of its rise or fall in percent, and whether that is unknown.
 
     Sizes come in two parts, a multiple of 2**-20 and the rest. Multiples add up exactly in any order, so
@@ -103,7 +103,7 @@ def _moves(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.array([np.ones(len(a)), up, down, *sizes, *unknown]).T
 
 
-def _add_up(hit: np.ndarray, values: np.ndarray) -> np.ndarray:
+def add_marked(hit: np.ndarray, values: np.ndarray) -> np.ndarray:
     """For each row of ``hit``, the sum of the rows of ``values`` that it marks."""
     finite = np.isfinite(values)
     total = hit.astype(np.float64) @ np.where(finite, values, 0.0)
@@ -185,10 +185,10 @@ def summarize_firings(
     """
 
     def score(price: np.ndarray, query: np.ndarray, first: np.ndarray, start: int) -> tuple[np.ndarray, list[np.ndarray]]:
-        moves = _moves(price[p - 1 : -horizon], price[p - 1 + horizon :])
+        moves = move_values(price[p - 1 : -horizon], price[p - 1 + horizon :])
         totals = np.zeros((len(query), 9))
         for part, candidates, (hit,) in Patterns(price, p).hits(query, first, query - horizon, [threshold]):
-            totals[part, : moves.shape[1]] = _add_up(hit, moves[candidates])
+            totals[part, : moves.shape[1]] = add_marked(hit, moves[candidates])
         some = np.flatnonzero(totals[:, 0])
         n, up, down, rise, fall, rise_rest, fall_rest, up_unknown, down_unknown = totals[some].T
         means = [(rise + rise_rest) / np.maximum(up - up_unknown, 1.0), (fall + fall_rest) / np.maximum(down - down_unknown, 1.0)]
@@ -256,14 +256,14 @@ def tally_firings(
 
     def score(price: np.ndarray, query: np.ndarray, first: np.ndarray, start: int) -> tuple[np.ndarray, list[np.ndarray]]:
         totals = np.zeros((len(settings), 3, len(query)))
-        moves = {h: _moves(price[p - 1 : -h], price[p - 1 + h :])[:, :3] for h in horizons}
+        moves = {h: move_values(price[p - 1 : -h], price[p - 1 + h :])[:, :3] for h in horizons}
         for part, candidates, hits in Patterns(price, p).hits(query, first, query - min(horizons), thresholds):
             for h in sorted(horizons):
                 values = moves[h][candidates]
                 for t, hit in zip(thresholds, hits, strict=True):
                     for row, end in zip(hit, query[part] - h - candidates.start, strict=True):
                         row[max(end, 0) :] = False
-                    totals[settings.index((h, float(t))), :, part] = _add_up(hit[:, : len(values)], values).T
+                    totals[settings.index((h, float(t))), :, part] = add_marked(hit[:, : len(values)], values).T
         setting, some = np.nonzero(totals[:, 0])
         return some, [*np.array(settings)[setting].T, *totals[setting, :, some].T]
 

@@ -167,6 +167,18 @@ def outcome_columns(a: Column, b: Column) -> tuple[Column, Column]:
     return direction, change
 
 
+def list_blocks(rows: DataFrame, group: Sequence[str], pos: str, value: str, block: int, after: int) -> DataFrame:
+    """The values of each block of positions, and of the ``after`` positions that follow it, in order.
+
+    ``pos`` is 1, 2, ... in each group, without gaps. Output: group, ``_blk`` and ``values``.
+    """
+    if block < after:
+        raise ValueError("block must be at least as long as what follows it")
+    blocks = F.filter(_halo_blocks(F.col(pos), block, 0, after), lambda b: b >= 0)
+    spread = rows.select(*group, F.struct(pos, F.col(value).alias("_value")).alias("_row"), F.explode(blocks).alias("_blk"))
+    return spread.groupBy(*group, "_blk").agg(F.sort_array(F.collect_list("_row"))["_value"].alias("values"))
+
+
 def list_stretches(
     rows: DataFrame,
     group: Sequence[str],

@@ -97,3 +97,18 @@ def test_catalogue_covers_every_pattern(spark, data_dir):
 def test_too_few_prices_give_an_empty_catalogue(spark):
     raw = topic(spark, [(0, i, '{"StockID":"A","price":"5"}', None) for i in range(12)])
     assert catalogue.learn_shapes(raw, 3, ForecastConfig()).collect() == []
+
+
+def test_catalogue_finds_rare_shapes_and_stores_no_row_per_pattern(spark, monkeypatch):
+    # Made-up prices: one instrument hardly ever moves, and then in one of two ways.
+    prices = [5.0] * 3000
+    prices[1000:1004] = [5, 6, 7, 8]
+    prices[2000:2004] = [8, 7, 6, 5]
+    raw, stored = topic(spark, [(0, i, f'{{"StockID":"A","price":"{x}"}}', None) for i, x in enumerate(prices)]), []
+    keep = catalogue.materialize
+    monkeypatch.setattr(catalogue, "materialize", lambda df: stored.append(keep(df)) or stored[-1])
+    monkeypatch.setattr(catalogue, "FIRST_GUESSES", 10)
+    pats = np.array([prices[i : i + 4] for i in range(2997) if len(set(prices[i : i + 4])) > 1])
+    rows = catalogue.learn_shapes(raw, 3, ForecastConfig(pattern=4, horizon=1)).collect()
+    assert sum(r["n_members"] for r in rows) == len(pats) and len(rows) > 1
+    assert stored[0].count() == 1

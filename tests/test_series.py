@@ -42,3 +42,11 @@ def test_global_series_equals_model(spark, data_dir):
     table.sort(key=lambda r: (r["timestamp"] is not None, r["timestamp"] or 0, r["partition"], r["offset"]))
     rows = [((r["partition"], r["offset"]), None if r["value"] is None else r["value"].decode("utf-8", "replace")) for r in table]
     _close(got, model.single_series(rows, 100, 5, 2, 0.7))
+
+
+def test_blocks_hold_what_follows_them(spark):
+    from shapecast.operators.sequence import list_blocks
+
+    rows = spark.createDataFrame([("a", i, float(i)) for i in range(1, 12)] + [("b", 1, 7.0)], "g string, pos long, v double")
+    got = {(r["g"], r["_blk"]): r["values"] for r in list_blocks(rows, ["g"], "pos", "v", 5, 3).collect()}
+    assert got == {("a", 0): [1, 2, 3, 4, 5, 6, 7, 8], ("a", 1): [6, 7, 8, 9, 10, 11], ("a", 2): [11], ("b", 0): [7]}
