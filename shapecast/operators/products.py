@@ -25,7 +25,7 @@ from pyspark.sql.types import DoubleType, LongType, StructType
 
 from shapecast.operators.sequence import outcome_columns
 
-PAIRS_PER_PRODUCT = 2**16
+PAIRS_PER_PRODUCT = 2**17
 PAIRS_PER_BLOCK = 2**24
 LARGEST_BLOCK = 2**16
 
@@ -48,9 +48,9 @@ class Patterns:
         # Squares that vanish or overflow leave no direction; NaN sends such patterns to ``score``.
         edge = 1e-15 if single else 1e-150
         sure = (self.norm > edge) & (self.norm < 1 / edge)
-        self.units = np.where(self.flat, 0.0, self.devs / np.where(sure, self.norm, np.nan))
-        # How far r may be from what ``score`` gives.
-        self.doubt = 1e-6 if single else 1e-14 * p
+        # Single precision halves the work; how far r may then be from what ``score`` gives.
+        self.units = np.where(self.flat, 0.0, self.devs / np.where(sure, self.norm, np.nan)).astype(np.float32)
+        self.doubt = 1.2e-7 * (p + 4) + (1e-6 if single else 0.0)
 
     def score(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Pearson r of pairs, added from the oldest price to the latest; 0 when either side is flat."""
@@ -75,9 +75,10 @@ class Patterns:
                 row[:begin] = row[max(end, 0) :] = -np.inf
             found = []
             for t in thresholds:
-                hit = r > t + self.doubt
-                firing, candidate = np.divmod(np.flatnonzero(hit == (r < t - self.doubt)), high - low)
-                hit[firing, candidate] = self.score(asks[firing], candidate + low) >= t
+                hit = r > np.float32(t + self.doubt)
+                firing, candidate = np.divmod(np.flatnonzero(hit == (r < np.float32(t - self.doubt))), high - low)
+                if len(firing):
+                    hit[firing, candidate] = self.score(asks[firing], candidate + low) >= t
                 found.append(hit)
             yield part, slice(low, high), found
 

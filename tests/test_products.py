@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shapecast.operators.matching import correlate, reaches, summarize
-from shapecast.operators.products import _score_blocks, match_firings, summarize_firings, tally_firings
+from shapecast.operators.products import Patterns, _score_blocks, match_firings, summarize_firings, tally_firings
 from shapecast.operators.sequence import subsequences
 from shapecast.plans.forecast import ForecastConfig, forecast_backtest, forecast_config_grid, forecast_hit_rates, forecast_threshold_sweep, forecast_ticks, firing_emit_flags, pattern_matches
 from shapecast.plans.parity import forecast_float32_parity
@@ -87,3 +87,16 @@ def test_matches_and_tallies_are_those_of_the_pairs(spark):
 def test_jobs_shuffle_prices_and_not_patterns(spark, data_dir, job):
     plan = job(read_topic_table(spark, str(data_dir / "odd"), "tick_feed"))._jdf.queryExecution().analyzed().treeString()
     assert "_price" in plan and "qnorm" not in plan
+
+
+def test_single_precision_finds_the_matches_of_double_precision():
+    price = np.round(100 + np.cumsum(np.random.default_rng(4).normal(size=400)), 2)
+    patterns = Patterns(price, 10)
+    assert patterns.units.dtype == np.float32
+    asks, n = np.arange(patterns.units.shape[1]), patterns.units.shape[1]
+    r = np.array([patterns.score(np.full(n, i), asks) for i in asks])
+    for t in np.sort(r[r > 0.69])[[0, 500, 5000]]:
+        found = np.zeros((n, n), bool)
+        for firing, candidate in patterns.matches(asks, np.zeros(n, np.int64), np.full(n, n), t):
+            found[firing, candidate] = True
+        assert (found == (r >= t)).all()
