@@ -7,10 +7,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shapecast.operators.matching import correlate, reaches, summarize
+from shapecast.operators.matching import correlate, correlate_series, reaches, summarize
 from shapecast.operators.products import Patterns, _score_blocks, match_firings, summarize_firings, tally_firings
 from shapecast.operators.sequence import subsequences
-from shapecast.plans.forecast import ForecastConfig, forecast_backtest, forecast_config_grid, forecast_hit_rates, forecast_threshold_sweep, forecast_ticks, firing_emit_flags, pattern_matches
+from shapecast.plans.forecast import ForecastConfig, forecast_backtest, forecast_config_grid, forecast_hit_rates, forecast_threshold_sweep, forecast_ticks, firing_emit_flags, pattern_correlations, pattern_matches
 from shapecast.plans.parity import forecast_float32_parity
 from shapecast.sources.topics import read_topic_table
 from tests import model
@@ -89,6 +89,26 @@ def test_jobs_shuffle_prices_and_not_patterns(spark, data_dir, job):
     assert "_price" in plan and "qnorm" not in plan
 
 
+@pytest.mark.parametrize("p,horizon,history", [(2, 1, 50), (5, 3, 300), (70, 4, 100)])
+def test_pairs_from_single_prices_are_those_from_patterns(spark, p, horizon, history):
+    rows = [(name, i, x) for name, xs in series().items() for i, x in enumerate(xs, start=1)]
+    prices = spark.createDataFrame(rows, "name string, pos long, price double")
+    # Two firings at each price: ticks without a usable price ask with the last prices before them.
+    firings = prices.select("name", "pos", (F.col("pos") - history).alias("floor"), F.explode(F.array(F.col("pos"), -F.col("pos"))).alias("id"))
+    patterns = subsequences(prices, ["name"], "pos", "price", p, horizon).withColumn("first_pos", F.col("pos") - (p - 1))
+    expected = correlate(firings, patterns, ["name"], p, horizon, history, "first_pos", ["id"])
+    got = correlate_series(firings, prices, ["name"], p, horizon, history, "pos", ["id"]).select(expected.columns)
+    assert got.count() == expected.count() > 0
+    assert got.exceptAll(expected).isEmpty()
+
+
+def test_pairs_are_scored_from_shuffled_prices(spark, data_dir):
+    pairs = pattern_correlations(read_topic_table(spark, str(data_dir / "odd"), "tick_feed"))
+    plan = spark._jvm.PythonSQLUtils.explainString(pairs._jdf.queryExecution(), "formatted")
+    shuffled = [part for part in plan.split("\n\n") if ") Exchange\n" in part and "Input" in part]
+    assert shuffled and not any(column in part for part in shuffled for column in ("x1#", "cd1#", "qd1#"))
+
+
 def test_single_precision_finds_the_matches_of_double_precision():
     price = np.round(100 + np.cumsum(np.random.default_rng(4).normal(size=400)), 2)
     patterns = Patterns(price, 10)
