@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shapecast.operators.matching import correlate, correlate_series, reaches, summarize
 from shapecast.operators.products import Patterns, _score_blocks, match_firings, summarize_firings, tally_firings
 from shapecast.operators.sequence import subsequences
-from shapecast.plans.forecast import ForecastConfig, forecast_backtest, forecast_config_grid, forecast_hit_rates, forecast_threshold_sweep, forecast_ticks, firing_emit_flags, pattern_correlations, pattern_matches
+from shapecast.plans.forecast import ForecastConfig, forecast_backtest, forecast_config_grid, forecast_hit_rates, forecast_threshold_sweep, forecast_ticks, firing_emit_flags, instrument_ticks, pattern_correlations, pattern_matches
 from shapecast.plans.parity import forecast_float32_parity
 from shapecast.sources.topics import read_topic_table
 from tests import model
@@ -120,3 +120,12 @@ def test_single_precision_finds_the_matches_of_double_precision():
         for firing, candidate in patterns.matches(asks, np.zeros(n, np.int64), np.full(n, n), t):
             found[firing, candidate] = True
         assert (found == (r >= t)).all()
+
+
+def test_series_are_made_of_four_columns_of_ticks(spark):
+    # Payloads made up for this test: two ticks, one of them without a usable price, and two records that are no ticks.
+    payloads = ['{"StockID":"A","price":"1.5"}', '{"StockID":"A","price":"x"}', '{"StockID":"","price":"2"}', "none"]
+    raw = spark.createDataFrame([(0, i, None, v) for i, v in enumerate(payloads)], "partition int, offset long, timestamp timestamp, value string")
+    ticks = instrument_ticks(raw)
+    assert ticks.columns == ["stock_id", "partition", "offset", "price"]
+    assert sorted(map(tuple, ticks.collect()), key=lambda r: r[2]) == [("A", 0, 0, 1.5), ("A", 0, 1, None)]
