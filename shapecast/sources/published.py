@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shapecast.operators.sequence import number_rows
-from shapecast.plans.staging import materialize, staged_until_done
+from shapecast.plans.staging import staged_until_done
 from shapecast.plans.state import LiveState
 
 RECORD_SCHEMA = (
@@ -43,8 +43,8 @@ def publish_records(records: DataFrame, path: str, job: str, order: Sequence[str
             home.alias("_home"),
             *[s.alias(f"_span{i}") for i, s in enumerate(spans)],
         )
-        numbered = materialize(number_rows(rows, ["_home"], ["_place"], [F.col(f"_span{i}") for i in range(len(spans))], rank="_rank"))
-        sizes = {str(r["_home"]): r["n"] for r in numbered.groupBy("_home").agg(F.count("*").alias("n")).collect()}
+        numbered = number_rows(rows, ["_home"], ["_place"], [F.col(f"_span{i}") for i in range(len(spans))], rank="_rank")
+        sizes = {str(r["_home"]): r["n"] for r in rows.groupBy("_home").agg(F.count("*").alias("n")).collect()}
         first = F.create_map(*[F.lit(x) for p in range(PARTITIONS) for x in (p, ends.get(str(p), 0))])
         topic = path.rstrip("/").rsplit("/", 1)[-1]
         state.write(
