forecast_incremental: read each load once and number its ticks once

Symptom: every load of the incremental forecast scanned the stored topic five times and stored the same ticks three times before scoring them.
Evidence: over the 0.1-scale topic (254,196 forecasts, three loads) the job read 7,956,183 rows and shuffled 90 MB; separate passes looked for the last offsets, counted tasks by running the load's own join, listed instruments and found each instrument's last ticks.
Fix: parse and store a load first and take its last offsets and instruments from a small table of it; number_rows goes on from the numbers of earlier loads and tells how many ticks follow, so nothing is stored or joined again to shift numbers or to pick the ticks to keep; counting a plan's tasks no longer runs it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1914 -> 1672 s, shuffle 6.65 -> 4.87 GB, spill 0.00 -> 0.00 GB, read 7.44 -> 4.71 GB, longest task 29 -> 26 s, peak JVM execution memory of a task 206 -> 235 MB; at 6 GB of input CPU 7897 -> 6161 s, shuffle 38.85 -> 29.19 GB, spill 0.63 -> 0.00 GB, read 43.51 -> 26.85 GB, longest task 142 -> 138 s, peak JVM execution memory of a task 1409 -> 1443 MB; with hot keys, at 1 GB of input CPU 1976 -> 1476 s, shuffle 6.65 -> 4.87 GB, spill 0.00 -> 0.00 GB, read 7.44 -> 4.71 GB, longest task 26 -> 23 s, peak JVM execution memory of a task 206 -> 235 MB.

@@ -31,6 +31,8 @@ def number_rows(
     bucket: Sequence[Column],
     rank: str = "rank",
     counters: dict[str, Column] | None = None,
+    earlier: DataFrame | None = None,
+    later: str | None = None,
 ) -> DataFrame:
     """Adds the 1-based rank of each row within its group in ``order``.
 
@@ -38,6 +40,10 @@ def number_rows(
     such as ``(partition, offset div R)``; no bucket may hold more rows than a task
     can sort. Each entry of ``counters`` maps an output name to a boolean column;
     the output counts the rows up to and including this one where it is true.
+
+    ``earlier`` has the rank and counters that each group has reached before ``df``, at most
+    one row per group; numbers go on from there. ``later`` names a column for how many rows of
+    the group follow.
     """
     counters = counters or {}
     bcols = [f"_bucket{i}" for i in range(len(bucket))]
@@ -56,13 +62,19 @@ def number_rows(
         *keys,
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_base"),
         *[F.coalesce(F.sum(f"_n{flags[name]}").over(before), F.lit(0)).alias(f"_base{flags[name]}") for name in counters],
+        *([(F.sum("_n").over(Window.partitionBy(*group)) - F.coalesce(F.sum("_n").over(before), F.lit(0))).alias("_rest")] if later else []),
     )
+    if earlier is not None:
+        reached = {"_base": rank} | {f"_base{flags[name]}": name for name in counters}
+        bases = bases.join(earlier.select(*group, *reached.values()), on=list(group), how="left")
+        bases = bases.withColumns({base: F.col(base) + F.coalesce(name, F.lit(0)) for base, name in reached.items()}).drop(*reached.values())
     inside = Window.partitionBy(*keys).orderBy(*order)
     running = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     out = tagged.join(bases, on=keys).select(
         *df.columns,
         (F.col("_base") + F.row_number().over(inside)).alias(rank),
         *[(F.col(f"_base{flags[name]}") + F.sum(flags[name]).over(running)).alias(name) for name in counters],
+        *([(F.col("_rest") - F.row_number().over(inside)).alias(later)] if later else []),
     )
     return out
 

@@ -80,13 +80,15 @@ def ticks_once(raw: DataFrame) -> DataFrame:
     return parse_tick_topic(spread_input(raw)).select(F.inline(F.array(F.struct(*fields))))
 
 
-def instrument_ticks(raw: DataFrame) -> DataFrame:
+def instrument_ticks(raw: DataFrame, others: bool = False) -> DataFrame:
     """The ticks of all instruments with their usable price or null.
 
     A tick is a record whose payload is a JSON object with a non-empty string ``StockID``.
+    With ``others``, all other records are there too, with a null ``stock_id``.
     """
-    parsed = parse_tick_topic(spread_input(raw)).filter(F.col("stock_id").isNotNull() & (F.col("stock_id") != ""))
-    return parsed.select("stock_id", "partition", "offset", "price")
+    parsed = parse_tick_topic(spread_input(raw)).select("stock_id", "partition", "offset", "price")
+    is_tick = F.col("stock_id").isNotNull() & (F.col("stock_id") != "")
+    return parsed.withColumn("stock_id", F.when(is_tick, F.col("stock_id"))) if others else parsed.filter(is_tick)
 
 
 def number_ticks(raw: DataFrame, bucket: int = DEFAULT_BUCKET) -> DataFrame:

@@ -85,6 +85,8 @@ def spread_input(df: DataFrame) -> DataFrame:
     row groups are shuffled round-robin so that costly parsing uses every core.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    # Asking ``df.rdd`` would run the shuffles of a plan that has some.
+    scans = df._jdf.queryExecution().sparkPlan().collectLeaves()
+    if max(scans.apply(i).execute().getNumPartitions() for i in range(scans.size())) < target:
         return df.repartition(target)
     return df

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shapecast import queries as q
 from shapecast.plans import forecast, incremental, timewindows
 from shapecast.plans import ticks as tk
+from shapecast.plans.staging import spread_input
 from shapecast.plans.state import LiveState
 from shapecast.sources.topics import TOPIC_SCHEMA, read_topic_table
 from shapecast.streaming import jobs
@@ -119,6 +120,42 @@ def test_state_stays_small(spark, scratch):
     assert ticks.select("stock_id").distinct().count() == 51 + incremental.MOST_PARTS + 2 and 0 in kept
 
 
+def test_load_is_read_once_and_numbered_after_earlier_ones(spark, scratch):
+    """Also with odd records in it, some twice, and some that the load before had."""
+    # Made-up payloads: A has ticks at 0, 1, 5 and 7, two of them without a usable price; the others are no ticks.
+    values = ['{"StockID":"A","price":"1"}', '{"StockID":"A","price":"x"}', None, "no tick", '{"StockID":"","price":"3"}', '{"StockID":"A","price":"4"}', '{"price":"5"}', '{"StockID":"A"}']
+    rows = [(None, v and v.encode(), "t", 0, i, None, 0) for i, v in enumerate(values)]
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    state, found = LiveState(f"{scratch}/live"), []
+
+    def step(load, state):
+        new, kept = incremental.take_ticks(load, state, 2)
+        incremental.keep_ticks(new, state, 2)
+        found.append([sorted(tuple(r) for r in df.select("stock_id", "offset", "price", "slot", "pos").collect()) for df in (kept, new)])
+
+    for number, part in enumerate([rows[:4] * 2, rows[1:] + rows[5:]]):
+        before = reads.value
+        jobs.run_load(spark.createDataFrame(part, TOPIC_SCHEMA).mapInArrow(counted, TOPIC_SCHEMA), number, state, step)
+        assert reads.value - before == len(part)
+    first = [("A", 0, 1.0, 1, 1), ("A", 1, None, 2, 1)]
+    assert found == [[[], first], [first, [("A", 5, 4.0, 3, 2), ("A", 7, None, 4, 2)]]]
+
+
+def test_planning_a_load_runs_nothing(spark):
+    """A load may be a join, whose shuffles would run if its tasks were counted after them."""
+    load, sc = spark.range(100).join(spark.range(100).groupBy("id").count(), "id"), spark.sparkContext
+    sc.setJobGroup("planning", "")
+    spread_input(load)
+    sc.setLocalProperty("spark.jobGroup.id", None)
+    assert not sc.statusTracker().getJobIdsForGroup("planning")
+
+
 @pytest.mark.parametrize(("parts", "again"), [(1, 0), (4, 0.3)])
 def test_late_windows_fire_as_in_one_run(spark, scratch, parts, again):
     draw, rows = random.Random(7), []
