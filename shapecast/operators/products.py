forecast_outcome_stream: take outcome prices from the task that scores

Symptom: after scoring, the outcome stream read all prices twice more and joined them to the forecasts in two shuffled joins, only to find the price a forecast started from and the one H prices later.
Evidence: over ten times the 0.1-scale topic (2.6 million ticks) four shuffles of 32 to 52 MB fed these two sort-merge joins, while the scoring tasks already held nearly all of the prices.
Fix: summarize_firings can return both prices with each forecast; a block of positions also gets the H prices that follow it. Only forecasts left open by earlier loads, which are few, are still looked up among the new prices.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1542 -> 1190 s, shuffle 4.31 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 4.60 -> 3.38 GB, longest task 32 -> 30 s, peak JVM execution memory of a task 403 -> 306 MB; at 6 GB of input CPU 6655 -> 4999 s, shuffle 26.27 -> 12.40 GB, spill 0.63 -> 0.00 GB, read 27.93 -> 19.88 GB, longest task 45 -> 43 s, peak JVM execution memory of a task 1041 -> 504 MB; with hot keys, at 1 GB of input CPU 1398 -> 1195 s, shuffle 4.31 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 4.60 -> 3.38 GB, longest task 26 -> 29 s, peak JVM execution memory of a task 403 -> 306 MB.

@@ -126,6 +126,7 @@ def _score_blocks(
     ids: Sequence[str],
     results: dict[str, type],
     score: Callable[[np.ndarray, np.ndarray, np.ndarray, int], tuple[np.ndarray, list[np.ndarray]]],
+    ahead: int = 0,
 ) -> DataFrame:
     """Calls ``score`` with each block's prices, its firings' query patterns and first candidates, and the first price's position.
 
@@ -133,14 +134,16 @@ def _score_blocks(
     ``prices``: group, ``pos`` (rising by one from row to row), ``price`` and ``start_key``, which rises with ``pos``.
     A candidate is in a firing's history when ``start_key`` at its first price is greater than ``floor``.
     ``max_history`` bounds the number of prices in any history. Every block also needs the prices of one
-    history before it, so short histories get blocks of several times their length.
+    history before it, so short histories get blocks of several times their length. It also has the ``ahead``
+    prices that follow each of its firings, as far as they are known.
 
     ``score`` returns the firing of each output row and the columns named in ``results`` (``int`` or ``float``).
     """
     block = max(max_history // 4, min(LARGEST_BLOCK, PAIRS_PER_BLOCK // max_history))
     reach = max(max_history, p)
     own = F.floor(F.col("pos") / block).cast("long")
-    blocks = F.sequence(own, F.floor((F.col("pos") + reach) / block).cast("long"))
+    begin = F.floor(F.greatest(F.col("pos") - ahead, F.lit(1)) / block).cast("long")
+    blocks = F.sequence(begin, F.floor((F.col("pos") + reach) / block).cast("long"))
     asks = firings.filter(F.col("pos") >= p).select(*group, *ids, F.col("pos").cast("long").alias("_pos"), F.col("floor").cast("long").alias("_floor"), own.alias("_blk"))
     series = prices.select(*group, F.col("pos").cast("long").alias("_pos"), F.col("price").alias("_price"), F.col(start_key).cast("long").alias("_start"), F.explode(blocks).alias("_blk"))
     named = [*group, *ids]
@@ -181,11 +184,14 @@ def summarize_firings(
     start_key: str,
     ids: Sequence[str],
     threshold: float,
+    outcomes: bool = False,
 ) -> DataFrame:
     """What ``summarize`` gives for the matches of ``correlate``: one row per firing with a match.
 
     The inputs are those of ``_score_blocks``.
     Output: group, ``ids``, ``n_matches``, ``pct_up``, ``pct_down``, ``avg_up``, ``avg_down``.
+    With ``outcomes``, also what the forecast is judged by: ``a``, the last price of the query, and ``b``, the price
+    ``horizon`` positions later, null where it is not known yet.
     """
 
     def score(price: np.ndarray, query: np.ndarray, first: np.ndarray, start: int) -> tuple[np.ndarray, list[np.ndarray]]:
@@ -196,9 +202,16 @@ def summarize_firings(
         some = np.flatnonzero(totals[:, 0])
         n, up, down, rise, fall, rise_rest, fall_rest, up_unknown, down_unknown = totals[some].T
         means = [(rise + rise_rest) / np.maximum(up - up_unknown, 1.0), (fall + fall_rest) / np.maximum(down - down_unknown, 1.0)]
-        return some, [n, up * 100.0 / n, down * 100.0 / n, *means]
-
-    return _score_blocks(firings, prices, group, p, max_history, start_key, ids, SUMMARY, score)
+        columns = [n, up * 100.0 / n, down * 100.0 / n, *means]
+        if outcomes:
+            last = query[some] + p - 1
+            columns += [price[last], np.append(price, np.full(horizon, np.nan))[last + horizon]]
+        return some, columns
+
+    if not outcomes:
+        return _score_blocks(firings, prices, group, p, max_history, start_key, ids, SUMMARY, score)
+    judged = _score_blocks(firings, prices, group, p, max_history, start_key, ids, SUMMARY | {"a": float, "b": float}, score, ahead=horizon)
+    return judged.withColumn("b", F.when(~F.isnan("b"), F.col("b")))
 
 
 def summarize_firings_single(

@@ -107,7 +107,7 @@ def forecast_outcome_stream(raw: DataFrame, location: str, cfg: ForecastConfig =
     def settle(load: DataFrame, state: LiveState) -> DataFrame:
         new, kept = take_ticks(load, state, cfg.history)
         keep_ticks(new, state, cfg.history)
-        return settle_forecasts(forecast_increment(new, kept, cfg), new, kept, state, cfg.horizon)
+        return settle_forecasts(forecast_increment(new, kept, cfg, outcomes=True), new, state, cfg.horizon)
 
     return run_increments(raw, location, settle, OUTCOME_SCHEMA)
 

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shapecast.operators import products
 from shapecast.operators.matching import correlate, correlate_series, reaches, summarize
 from shapecast.operators.products import Patterns, _score_blocks, match_firings, summarize_firings, tally_firings
 from shapecast.operators.sequence import subsequences
@@ -43,6 +44,20 @@ def test_summaries_are_those_of_the_pairs(spark, p, horizon, history, threshold)
         assert all(math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9) or a == b for a, b in zip(got[key], row, strict=True)), (key, got[key], row)
 
 
+def test_summaries_tell_what_came_true(spark, monkeypatch):
+    """Also where the later price lies in another block of positions, or is not known yet."""
+    monkeypatch.setattr(products, "PAIRS_PER_BLOCK", 1)
+    xs, p, horizon, history = series()["walk"], 5, 7, 40
+    prices = spark.createDataFrame([("A", i, x) for i, x in enumerate(xs, start=1)], "name string, pos long, price double")
+    firings = prices.select("name", "pos", (F.col("pos") - history).alias("floor"), F.col("pos").alias("id"))
+    settings = firings, prices, ["name"], p, horizon, history, "pos", ["id"], 0.5
+    got = summarize_firings(*settings, outcomes=True)
+    assert {r["id"]: (r["a"], r["b"]) for r in got.collect()} == {
+        r["id"]: (xs[r["id"] - 1], xs[r["id"] + horizon - 1] if r["id"] + horizon <= len(xs) else None) for r in summarize_firings(*settings).collect()
+    }
+    assert got.filter("b is null").count() > 0
+
+
 def test_few_prices_are_copied_between_blocks(spark):
     prices = spark.range(1, 40_001).select(F.lit("A").alias("name"), F.col("id").alias("pos"), F.col("id").cast("double").alias("price"))
 
