@@ -33,6 +33,7 @@ def number_rows(
     counters: dict[str, Column] | None = None,
     earlier: DataFrame | None = None,
     later: str | None = None,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Adds the 1-based rank of each row within its group in ``order``.
 
@@ -43,20 +44,13 @@ def number_rows(
 
     ``earlier`` has the rank and counters that each group has reached before ``df``, at most
     one row per group; numbers go on from there. ``later`` names a column for how many rows of
-    the group follow.
+    the group follow. ``counts`` is the result of ``count_buckets``, where the caller has it already.
     """
     counters = counters or {}
     bcols = [f"_bucket{i}" for i in range(len(bucket))]
     flags = {name: f"_flag_{name}" for name in counters}
-    tagged = df.select(
-        "*",
-        *[b.alias(n) for b, n in zip(bucket, bcols)],
-        *[F.coalesce(cond, F.lit(False)).cast("long").alias(flags[name]) for name, cond in counters.items()],
-    )
     keys = [*group, *bcols]
-    counts = tagged.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"), *[F.sum(flags[name]).alias(f"_n{flags[name]}") for name in counters]
-    )
+    counts = count_buckets(df, group, bucket, counters) if counts is None else counts
     before = Window.partitionBy(*group).orderBy(*bcols).rowsBetween(Window.unboundedPreceding, -1)
     bases = counts.select(
         *keys,
@@ -70,13 +64,34 @@ def number_rows(
         bases = bases.withColumns({base: F.col(base) + F.coalesce(name, F.lit(0)) for base, name in reached.items()}).drop(*reached.values())
     inside = Window.partitionBy(*keys).orderBy(*order)
     running = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = tagged.join(bases, on=keys).select(
+    # The totals join after the sort, which so holds narrower rows.
+    numbered = _tag_buckets(df, bucket, counters).select(
         *df.columns,
-        (F.col("_base") + F.row_number().over(inside)).alias(rank),
-        *[(F.col(f"_base{flags[name]}") + F.sum(flags[name]).over(running)).alias(name) for name in counters],
-        *([(F.col("_rest") - F.row_number().over(inside)).alias(later)] if later else []),
+        *bcols,
+        F.row_number().over(inside).alias("_row"),
+        *[F.sum(flag).over(running).alias(flag) for flag in flags.values()],
+    )
+    return numbered.join(bases, on=keys).select(
+        *df.columns,
+        (F.col("_base") + F.col("_row")).alias(rank),
+        *[(F.col(f"_base{flags[name]}") + F.col(flags[name])).alias(name) for name in counters],
+        *([(F.col("_rest") - F.col("_row")).alias(later)] if later else []),
+    )
+
+
+def count_buckets(df: DataFrame, group: Sequence[str], bucket: Sequence[Column], counters: dict[str, Column] | None = None) -> DataFrame:
+    """The small table that ``number_rows`` starts from: the number of rows (``_n``) in each bucket of each group, and of those that each counter counts."""
+    counters = counters or {}
+    keys = [*group, *[f"_bucket{i}" for i in range(len(bucket))]]
+    return _tag_buckets(df, bucket, counters).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), *[F.sum(f"_flag_{name}").alias(f"_n_flag_{name}") for name in counters])
+
+
+def _tag_buckets(df: DataFrame, bucket: Sequence[Column], counters: dict[str, Column]) -> DataFrame:
+    return df.select(
+        "*",
+        *[b.alias(f"_bucket{i}") for i, b in enumerate(bucket)],
+        *[F.coalesce(cond, F.lit(False)).cast("long").alias(f"_flag_{name}") for name, cond in counters.items()],
     )
-    return out
 
 
 def _halo_blocks(pos: Column, block: int, before: int, after: int) -> Column:

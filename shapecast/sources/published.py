@@ -11,8 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shapecast.operators.sequence import number_rows
-from shapecast.plans.staging import staged_until_done
+from shapecast.operators.sequence import count_buckets, number_rows
+from shapecast.plans.staging import materialize, staged_until_done
 from shapecast.plans.state import LiveState
 
 RECORD_SCHEMA = (
@@ -26,7 +26,7 @@ def publish_records(records: DataFrame, path: str, job: str, order: Sequence[str
 
     Records with equal keys go to one partition, those without a key to the first, and offsets there follow ``order``.
     ``spans`` are columns that never decrease along ``order``, with few enough rows for a task in each (see ``number_rows``).
-    Batches of a job have rising numbers.
+    Batches of a job have rising numbers. ``headers`` is made of the columns in ``order``.
     """
     spark = records.sparkSession
     state = LiveState(path).resume(spark)
@@ -38,20 +38,23 @@ def publish_records(records: DataFrame, path: str, job: str, order: Sequence[str
         rows = records.select(
             F.col("key").cast("binary").alias("key"),
             F.col("value").cast("binary").alias("value"),
-            (F.lit(None).cast("array<struct<key:string,value:binary>>") if headers is None else headers).alias("headers"),
             F.struct(*order).alias("_place"),
             home.alias("_home"),
             *[s.alias(f"_span{i}") for i, s in enumerate(spans)],
         )
-        numbered = number_rows(rows, ["_home"], ["_place"], [F.col(f"_span{i}") for i in range(len(spans))], rank="_rank")
-        sizes = {str(r["_home"]): r["n"] for r in rows.groupBy("_home").agg(F.count("*").alias("n")).collect()}
+        buckets = [F.col(f"_span{i}") for i in range(len(spans))]
+        counts = materialize(count_buckets(rows, ["_home"], buckets))
+        numbered = number_rows(rows, ["_home"], ["_place"], buckets, rank="_rank", counts=counts)
+        sizes = {str(r["_home"]): r["n"] for r in counts.groupBy("_home").agg(F.sum("_n").alias("n")).collect()}
         first = F.create_map(*[F.lit(x) for p in range(PARTITIONS) for x in (p, ends.get(str(p), 0))])
         topic = path.rstrip("/").rsplit("/", 1)[-1]
+        made = F.lit(None).cast("array<struct<key:string,value:binary>>") if headers is None else headers
         state.write(
             "records",
-            numbered.select(
+            # Headers are made last, so that they are not sorted with the records.
+            numbered.select("key", "value", "_home", "_rank", "_place.*").select(
                 "key", "value", F.lit(topic).alias("topic"), F.col("_home").alias("partition"), (first[F.col("_home")] + F.col("_rank") - 1).cast("long").alias("offset"),
-                F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"), "headers", F.col("_home").alias("bucket"),
+                F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"), made.alias("headers"), F.col("_home").alias("bucket"),
             ),
         )
         done[job] = number

@@ -53,6 +53,26 @@ def test_batches_of_several_jobs_follow_each_other(spark, scratch):
     assert read_published(spark, f"{scratch}/nothing").count() == 0
 
 
+def test_publishing_reads_records_twice(spark, scratch):
+    """Once to count them and once to store them with their offsets; null keys and repeated records are kept."""
+    rows, reads = [("a", "1", 1), (None, "2", 2), ("a", None, 3), ("a", "1", 4), (None, None, 5)], spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    schema = "key string, value string, n int"
+    records = spark.createDataFrame(rows, schema).mapInArrow(counted, schema)
+    place = F.array(F.struct(F.lit("n").alias("key"), F.col("n").cast("string").cast("binary").alias("value")))
+    publish_records(records, f"{scratch}/out", "x", ["n"], [F.floor(F.col("n") / 2)], headers=place)
+    assert reads.value == 2 * len(rows)
+    found = {int(r["headers"][0]["value"]): r for r in read_published(spark, f"{scratch}/out").collect()}
+    assert {n: (r["key"] and r["key"].decode(), r["value"] and r["value"].decode(), n) for n, r in found.items()} == {r[2]: r for r in rows}
+    for home in {r["partition"] for r in found.values()}:
+        assert [r["offset"] for n, r in sorted(found.items()) if r["partition"] == home] == list(range(sum(r["partition"] == home for r in found.values())))
+
+
 def test_both_reports_are_written_per_file(spark, data_dir, scratch):
     landed = read_table(spark, str(data_dir / "odd"), "tick_files", TICK_FILE_SCHEMA)
     cfg = forecast.ForecastConfig(history=30, pattern=4, horizon=2)
